@@ -1,0 +1,56 @@
+"""Compare a Spark result with the same query in DuckDB, as multisets of rows."""
+
+from __future__ import annotations
+
+import math
+from decimal import Decimal
+
+import duckdb
+
+TABLES = ["operations", "tariff_rules", "actual_charges", "customers", "manual_adjustments",
+          "confirmed_incidents", "tariff_base_prices", "tariff_multipliers"]
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6)
+    if isinstance(v, Decimal):
+        return float(round(v, 6))
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _rows(rows) -> list[tuple]:
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
+def assert_same(spark_df, sql: str, data_dir: str, columns: list[str] | None = None) -> int:
+    """Assert the Spark DataFrame and the DuckDB query give equal rows; return the row count."""
+    cols = columns or spark_df.columns
+    got = _rows(spark_df.select(*cols).collect())
+    con = duck(data_dir)
+    rel = con.sql(sql)
+    names = rel.columns
+    idx = [names.index(c) for c in cols]
+    want = _rows([tuple(r[i] for i in idx) for r in rel.fetchall()])
+    assert len(got) == len(want), f"row counts differ: spark {len(got)} duckdb {len(want)}"
+    for g, w in zip(got, want):
+        assert all(close(x, y) for x, y in zip(g, w)), f"rows differ:\n spark  {g}\n duckdb {w}"
+    return len(got)
