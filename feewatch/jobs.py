@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feewatch.operators import control, summaries, tariffs
+from feewatch.operators import control, quality, reviews, summaries, tariffs
+from feewatch.schemas import RAW_TABLES
 from feewatch.sources.tables import control_inputs, read_table
 
 
@@ -183,3 +184,91 @@ def daily_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def control_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.control_status_counts(control_table(spark, data_dir))
+
+
+# --- data quality -------------------------------------------------------------------------------
+
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in RAW_TABLES}
+
+
+def duplicate_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_operations(read_table(spark, data_dir, "operations"))
+
+
+def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_charges(read_table(spark, data_dir, "actual_charges"))
+
+
+def orphan_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_charges(read_table(spark, data_dir, "actual_charges"),
+                                  read_table(spark, data_dir, "operations"))
+
+
+def operations_without_charge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.operations_without_charge(read_table(spark, data_dir, "operations"),
+                                             read_table(spark, data_dir, "actual_charges"))
+
+
+def customer_reference_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.customer_reference_gaps(read_table(spark, data_dir, "operations"),
+                                           read_table(spark, data_dir, "customers"))
+
+
+def segment_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.segment_mismatch(read_table(spark, data_dir, "operations"),
+                                    read_table(spark, data_dir, "customers"))
+
+
+def vocabulary_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = {name: read_table(spark, data_dir, name)
+              for name in ("operations", "tariff_rules", "actual_charges")}
+    return quality.vocabulary_violations(tables)
+
+
+def invalid_product_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.invalid_product_channel(read_table(spark, data_dir, "operations"),
+                                           read_table(spark, data_dir, "tariff_base_prices"))
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.constraint_violations(_raw_tables(spark, data_dir))
+
+
+def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dataset_summary(_raw_tables(spark, data_dir))
+
+
+# --- adjustments and reviews --------------------------------------------------------------------
+
+def incident_rate_by_issue_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.incident_rate_by_issue_type(read_table(spark, data_dir, "confirmed_incidents"))
+
+
+def reopened_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.reopened_incidents(read_table(spark, data_dir, "confirmed_incidents"))
+
+
+def adjustment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.adjustment_reconciliation(read_table(spark, data_dir, "manual_adjustments"),
+                                             control_table(spark, data_dir))
+
+
+def unadjusted_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.unadjusted_deviations(control_table(spark, data_dir),
+                                         read_table(spark, data_dir, "manual_adjustments"))
+
+
+def unapproved_waivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.unapproved_waivers(read_table(spark, data_dir, "manual_adjustments"),
+                                      control_table(spark, data_dir))
+
+
+def incident_loss_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.incident_loss_reconciliation(
+        read_table(spark, data_dir, "confirmed_incidents"), control_table(spark, data_dir))
+
+
+def control_vs_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.control_vs_incidents(read_table(spark, data_dir, "confirmed_incidents"),
+                                        control_table(spark, data_dir))
