@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feewatch.operators import control, quality, reviews, summaries, tariffs
+from feewatch.operators import (control, impact, quality, reviews, schedule, summaries,
+                               tariffs)
 from feewatch.schemas import RAW_TABLES
 from feewatch.sources.tables import control_inputs, read_table
 
@@ -272,3 +273,45 @@ def incident_loss_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 def control_vs_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.control_vs_incidents(read_table(spark, data_dir, "confirmed_incidents"),
                                         control_table(spark, data_dir))
+
+
+# --- tariff schedule and rule health ------------------------------------------------------------
+
+def expand_tariff_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule.expand_tariff_schedule(read_table(spark, data_dir, "tariff_base_prices"),
+                                           read_table(spark, data_dir, "tariff_multipliers"))
+
+
+def tariff_schedule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule.tariff_schedule_drift(read_table(spark, data_dir, "tariff_rules"),
+                                          expand_tariff_schedule(spark, data_dir))
+
+
+def overlapping_tariff_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule.overlapping_tariff_rules(read_table(spark, data_dir, "tariff_rules"))
+
+
+def tariff_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule.tariff_coverage_gaps(read_table(spark, data_dir, "tariff_rules"),
+                                         read_table(spark, data_dir, "operations"))
+
+
+def stamp_rule_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tariffs.stamp_rule_mismatch(read_table(spark, data_dir, "operations"),
+                                       read_table(spark, data_dir, "tariff_rules"))
+
+
+def applied_rule_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    ops, rules, charges = control_inputs(spark, data_dir)
+    return tariffs.applied_rule_mismatch(ops, rules, charges)
+
+
+def tariff_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return impact.tariff_change_impact(read_table(spark, data_dir, "operations"),
+                                       read_table(spark, data_dir, "tariff_rules"))
+
+
+def segment_mismatch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return impact.segment_mismatch_impact(read_table(spark, data_dir, "operations"),
+                                          read_table(spark, data_dir, "customers"),
+                                          read_table(spark, data_dir, "tariff_rules"))

@@ -210,8 +210,42 @@ def rate_by_version(operations: DataFrame, rules: DataFrame, last_day: _dt.date
                         rule_id.alias("expected_tariff_rule_id"), fee.alias("expected_fee"))
 
 
+def stamp_rule_mismatch(operations: DataFrame, rules: DataFrame,
+                        broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Operation rows whose stamped rule is not the rule in force (null-safe comparison)."""
+    ops = operations.select("operation_id", "operation_date", "expected_tariff_rule_id",
+                            *RULE_KEYS)
+    attached = attach_tariff_rules(ops, rules, broadcast_limit=broadcast_limit)
+    return (attached.where(~F.col("expected_tariff_rule_id").eqNullSafe(F.col("tariff_rule_id")))
+            .select("operation_id", "operation_date", "expected_tariff_rule_id", "tariff_rule_id"))
+
+
+def applied_rule_mismatch(operations: DataFrame, rules: DataFrame, charges: DataFrame,
+                          broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Charged rows whose applied rule is not the rule in force for the operation on its date.
+
+    The rule is attached to the operations first (broadcast join, no shuffle); then the charges,
+    cut to ``charged`` rows and three columns, meet them on ``operation_id``.
+    """
+    ops = operations.select("operation_id", "operation_date", *RULE_KEYS)
+    attached = attach_tariff_rules(ops, rules, broadcast_limit=broadcast_limit).select(
+        "operation_id", "operation_date", "tariff_rule_id")
+    charged = charges.where(F.col("charge_status") == "charged").select(
+        "operation_id", "applied_tariff_rule_id", "actual_fee")
+    joined = attached.join(charged, "operation_id", "inner")
+    return (joined.where(~F.col("applied_tariff_rule_id").eqNullSafe(F.col("tariff_rule_id")))
+            .select("operation_id", "operation_date", "tariff_rule_id", "applied_tariff_rule_id",
+                    "actual_fee"))
+
+
+def count_unrated(rated: DataFrame) -> int:
+    """Rows of a ``rate_by_version`` result that found no rule of their version."""
+    return rated.where(F.col("expected_tariff_rule_id").isNull()).count()
+
+
 __all__ = [
     "valid_rules", "tariff_timeline", "attach_tariff_rules", "operations_without_tariff",
     "latest_rule_per_operation", "union_unmatched", "version_stamp", "rules_by_version",
-    "attach_rule_by_version", "rate_by_version",
+    "attach_rule_by_version", "rate_by_version", "stamp_rule_mismatch", "applied_rule_mismatch",
+    "count_unrated",
 ]
