@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feewatch.operators import (control, impact, quality, reviews, schedule, summaries,
+from feewatch.operators import (analytics, control, impact, quality, reviews, schedule,
+                               summaries,
                                tariffs)
 from feewatch.schemas import RAW_TABLES
 from feewatch.sources.tables import control_inputs, read_table
@@ -315,3 +316,25 @@ def segment_mismatch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.segment_mismatch_impact(read_table(spark, data_dir, "operations"),
                                           read_table(spark, data_dir, "customers"),
                                           read_table(spark, data_dir, "tariff_rules"))
+
+
+# --- case numbering, sketches and scores --------------------------------------------------------
+
+def sequential_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.sequential_ids(control_table(spark, data_dir))
+
+
+def approx_distinct_deviating_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_deviating_customers(control_table(spark, data_dir))
+
+
+def approx_fee_diff_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_fee_diff_quantiles(control_table(spark, data_dir))
+
+
+def approx_loss_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_loss_heavy_hitters(control_table(spark, data_dir))
+
+
+def deviation_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.anomaly_scores(control_table(spark, data_dir))
