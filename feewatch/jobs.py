@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feewatch.operators import (analytics, control, impact, quality, reviews, schedule,
-                               summaries,
-                               tariffs)
-from feewatch.schemas import RAW_TABLES
+                               summaries, tariffs)
+from feewatch.plans import reports
+from feewatch.schemas import EXPECTED_ACTUAL, OPERATIONS, RAW_TABLES
+from feewatch.session import fresh_dir
+from feewatch.sources import catalog, files
 from feewatch.sources.tables import control_inputs, read_table
+from feewatch.streaming import control as streaming
 
 
 def control_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,3 +341,60 @@ def approx_loss_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deviation_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.anomaly_scores(control_table(spark, data_dir))
+
+
+# --- files, catalog tables and reports ----------------------------------------------------------
+
+def csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write operations as headed CSV to a fresh shared folder and read it back under its schema."""
+    folder = fresh_dir(spark, "csv", "operations")
+    files.write_csv(read_table(spark, data_dir, "operations"), folder)
+    return files.read_csv_typed(spark, folder, OPERATIONS)
+
+
+def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the operation-level control as ``mart.expected_actual_operation_level``."""
+    return catalog.materialize_table(spark, control_table(spark, data_dir), "mart",
+                                     reports.OPERATION_LEVEL)
+
+
+def mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    ops, rules, charges = control_inputs(spark, data_dir)
+    return reports.build_mart(spark, ops, rules, charges)
+
+
+def control_report_from_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the operation-level table in the mart, then write the six reports from it."""
+    materialize_table(spark, data_dir)
+    return reports.report_from_mart(spark, fresh_dir(spark, "reports"))
+
+
+# --- streaming ----------------------------------------------------------------------------------
+
+def _stream_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    ops = streaming.operations_stream(spark, data_dir, "operations.parquet")
+    return streaming.streaming_control(ops, read_table(spark, data_dir, "tariff_rules"),
+                                       read_table(spark, data_dir, "actual_charges"))
+
+
+def streaming_expected_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming control until all present files are processed; return the sink."""
+    folder = fresh_dir(spark, "streams", "expected_actual")
+    query = streaming.start_control_sink(_stream_control(spark, data_dir), folder + "/table",
+                                         folder + "/checkpoint")
+    query.awaitTermination()
+    return spark.read.schema(EXPECTED_ACTUAL).parquet(folder + "/table")
+
+
+def streaming_deviation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = fresh_dir(spark, "streams", "deviation_summary")
+    state = streaming.product_summary_state(_stream_control(spark, data_dir))
+    streaming.start_table_sink(state, folder + "/table", folder + "/checkpoint").awaitTermination()
+    return spark.read.parquet(folder + "/table")
+
+
+def streaming_weekly_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = fresh_dir(spark, "streams", "weekly_loss")
+    state = streaming.weekly_loss_state(_stream_control(spark, data_dir))
+    streaming.start_table_sink(state, folder + "/table", folder + "/checkpoint").awaitTermination()
+    return spark.read.parquet(folder + "/table")

@@ -1,0 +1,65 @@
+"""Keeping a stored operation-level table current, batch by batch, instead of rebuilding it.
+
+Layout under the store folder (on shared storage):
+
+* ``received/operations/batch=<id>`` and ``received/charges/batch=<id>``: every batch as delivered,
+  overwritten when the same batch is applied again;
+* ``control/<version>``: complete versions of the operation-level table, each committed with a
+  ``_SUCCESS`` marker; readers take the latest committed version.
+
+Applying a batch recomputes the control only for the operation ids the batch touches, over all
+rows received so far, and writes a new version: the previous version without those ids plus their
+fresh rows.  Re-applying a batch, or applying it again after a stop midway, yields the same table:
+an unfinished version has no marker and is never read.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feewatch.operators.control import build_expected_actual
+from feewatch.schemas import EXPECTED_ACTUAL_COLUMNS
+from feewatch.session import run_id
+from feewatch.sources.publish import latest_complete
+
+
+def _check_batch_id(batch_id: str) -> str:
+    if not batch_id.replace("_", "").replace("-", "").isalnum():
+        raise ValueError(f"batch id must be alphanumeric: {batch_id!r}")
+    return batch_id
+
+
+def current_table(spark: SparkSession, store: str) -> DataFrame | None:
+    """The latest committed version of the stored table, or None before the first batch."""
+    version = latest_complete(spark, f"{store.rstrip('/')}/control")
+    return spark.read.parquet(version) if version else None
+
+
+def apply_batch(spark: SparkSession, store: str, batch_id: str, operations: DataFrame,
+                charges: DataFrame, rules: DataFrame) -> DataFrame:
+    """Merge one batch of operations and charges into the stored table; return the new version."""
+    base = store.rstrip("/")
+    batch = _check_batch_id(batch_id)
+    operations.write.mode("overwrite").parquet(f"{base}/received/operations/batch={batch}")
+    charges.write.mode("overwrite").parquet(f"{base}/received/charges/batch={batch}")
+    all_ops = spark.read.parquet(f"{base}/received/operations").drop("batch")
+    all_charges = spark.read.parquet(f"{base}/received/charges").drop("batch")
+
+    batch_ops = spark.read.parquet(f"{base}/received/operations/batch={batch}")
+    batch_charges = spark.read.parquet(f"{base}/received/charges/batch={batch}")
+    touched = (batch_ops.select("operation_id").unionByName(batch_charges.select("operation_id"))
+               .distinct())
+    fresh = build_expected_actual(all_ops.join(touched, "operation_id", "left_semi"), rules,
+                                  all_charges.join(touched, "operation_id", "left_semi"))
+    previous = current_table(spark, base)
+    if previous is None:
+        merged = fresh
+    else:
+        kept = previous.join(touched, "operation_id", "left_anti")
+        merged = kept.unionByName(fresh)
+    version = f"{base}/control/{run_id()}"
+    merged.select(*EXPECTED_ACTUAL_COLUMNS).write.parquet(version)
+    return spark.read.parquet(version)
+
+
+__all__ = ["current_table", "apply_batch"]

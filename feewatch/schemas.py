@@ -18,7 +18,7 @@ MONEY_SUM = T.DecimalType(28, 2)
 _TYPES = {
     "STRING": T.StringType(), "DATE": T.DateType(), "INT": T.IntegerType(),
     "DECIMAL(18,2)": MONEY, "DECIMAL(18,8)": RATE, "DECIMAL(8,4)": T.DecimalType(8, 4),
-    "ARRAY<STRING>": T.ArrayType(T.StringType()),
+    "ARRAY<STRING>": T.ArrayType(T.StringType()), "DOUBLE": T.DoubleType(),
 }
 
 
@@ -94,12 +94,15 @@ RULE_ATTRIBUTES = ["tariff_rule_id", "effective_from", "effective_to", "tariff_v
 OPERATION_COLUMNS = OPERATIONS.fieldNames()
 
 # The operation-level result, in its published column order.
-EXPECTED_ACTUAL_COLUMNS = [
-    "operation_id", "customer_id", "client_segment", "region", "branch_id", "operation_date",
-    "product_type", "operation_type", "channel", "amount", "operation_status", "tariff_rule_id",
-    "expected_fee", "actual_fee", "fee_diff", "abs_fee_diff", "relative_diff", "potential_loss",
-    "overcharge_amount", "control_status", "is_deviation", "priority_amount",
-]
+EXPECTED_ACTUAL = _struct(
+    "operation_id STRING, customer_id STRING, client_segment STRING, region STRING, "
+    "branch_id STRING, operation_date DATE, product_type STRING, operation_type STRING, "
+    "channel STRING, amount DECIMAL(18,2), operation_status STRING, tariff_rule_id STRING, "
+    "expected_fee DECIMAL(18,2), actual_fee DECIMAL(18,2), fee_diff DECIMAL(18,2), "
+    "abs_fee_diff DECIMAL(18,2), relative_diff DOUBLE, potential_loss DECIMAL(18,2), "
+    "overcharge_amount DECIMAL(18,2), control_status STRING, is_deviation INT, "
+    "priority_amount DECIMAL(18,2)")
+EXPECTED_ACTUAL_COLUMNS = EXPECTED_ACTUAL.fieldNames()
 
 # The measures of every grouped summary, in their published order.
 SUMMARY_MEASURES = [

@@ -21,6 +21,7 @@ def spark():
     builder = (SparkSession.builder.master("local[8]").appName("feewatch-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", "8g")
                .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="feewatch-test-")))
     for key, value in SCALE_SETTINGS.items():
