@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feewatch.operators import (analytics, control, impact, quality, reviews, schedule,
                                summaries, tariffs)
+from feewatch import models
 from feewatch.plans import reports
 from feewatch.schemas import EXPECTED_ACTUAL, OPERATIONS, RAW_TABLES
 from feewatch.session import fresh_dir
@@ -398,3 +399,12 @@ def streaming_weekly_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     state = streaming.weekly_loss_state(_stream_control(spark, data_dir))
     streaming.start_table_sink(state, folder + "/table", folder + "/checkpoint").awaitTermination()
     return spark.read.parquet(folder + "/table")
+
+
+# --- learned scores -----------------------------------------------------------------------------
+
+def issue_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on reviewed cases and score every operation id."""
+    return models.issue_risk_scores(control_table(spark, data_dir),
+                                    read_table(spark, data_dir, "customers"),
+                                    read_table(spark, data_dir, "confirmed_incidents"))
