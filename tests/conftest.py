@@ -40,3 +40,9 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf01() -> str:
     return data_root() + "/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return data_root() + "/odd"
