@@ -408,3 +408,14 @@ def issue_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.issue_risk_scores(control_table(spark, data_dir),
                                     read_table(spark, data_dir, "customers"),
                                     read_table(spark, data_dir, "confirmed_incidents"))
+
+
+# --- further billing-side checks ----------------------------------------------------------------
+
+def income_fee_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.income_fee_mismatch(read_table(spark, data_dir, "actual_charges"))
+
+
+def engine_version_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.engine_version_mismatch(read_table(spark, data_dir, "operations"),
+                                           read_table(spark, data_dir, "actual_charges"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feewatch.functions.dates import calculation_version
 from feewatch.operators.sizing import broadcast_if_small
 from feewatch.schemas import OPTIONAL_COLUMNS, RAW_TABLES
 from feewatch.vocabularies import CHECKED_COLUMNS
@@ -124,6 +125,26 @@ def invalid_product_channel(operations: DataFrame, base_prices: DataFrame) -> Da
         "operation_id", "product_type", "operation_type", "channel")
 
 
+def income_fee_mismatch(charges: DataFrame) -> DataFrame:
+    """Charges whose booked income differs from the charged fee (null differs from a value)."""
+    return (charges.where(~F.col("actual_income").eqNullSafe(F.col("actual_fee")))
+            .select("operation_id", "actual_fee", "actual_income", "charge_status"))
+
+
+def engine_version_mismatch(operations: DataFrame, charges: DataFrame) -> DataFrame:
+    """Charges booked under another billing engine version than the operation date implies.
+
+    The charges are cut to the columns needed before they meet the operations on their id.
+    """
+    dated = operations.select("operation_id", "operation_date")
+    booked = charges.select("operation_id", "calculation_version")
+    joined = dated.join(booked, "operation_id", "inner")
+    implied = calculation_version(F.col("operation_date"))
+    return (joined.where(~F.col("calculation_version").eqNullSafe(implied))
+            .select("operation_id", "operation_date", "calculation_version",
+                    implied.alias("implied_version")))
+
+
 def _null_counts(table_name: str, df: DataFrame, required: list[str]) -> DataFrame:
     """One row per required column with its number of null rows, from one aggregate pass."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required])
@@ -181,5 +202,6 @@ def dataset_summary(tables: dict[str, DataFrame]) -> DataFrame:
 __all__ = [
     "duplicate_operations", "duplicate_charges", "orphan_charges", "operations_without_charge",
     "customer_reference_gaps", "segment_mismatch", "vocabulary_violations", "offered_triples",
-    "invalid_product_channel", "constraint_violations", "dataset_summary",
+    "invalid_product_channel", "constraint_violations", "dataset_summary", "income_fee_mismatch",
+    "engine_version_mismatch",
 ]
