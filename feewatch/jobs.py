@@ -15,7 +15,7 @@ from feewatch.operators import (analytics, control, impact, quality, reviews, sc
                                summaries, tariffs)
 from feewatch import models
 from feewatch.plans import reports
-from feewatch.schemas import EXPECTED_ACTUAL, OPERATIONS, RAW_TABLES
+from feewatch.schemas import OPERATIONS, RAW_TABLES
 from feewatch.session import fresh_dir
 from feewatch.sources import catalog, files
 from feewatch.sources.tables import control_inputs, read_table
@@ -372,33 +372,33 @@ def control_report_from_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streaming ----------------------------------------------------------------------------------
 
-def _stream_control(spark: SparkSession, data_dir: str) -> DataFrame:
-    ops = streaming.operations_stream(spark, data_dir, "operations.parquet")
-    return streaming.streaming_control(ops, read_table(spark, data_dir, "tariff_rules"),
-                                       read_table(spark, data_dir, "actual_charges"))
+def _stream_inputs(spark: SparkSession, data_dir: str):
+    return (streaming.operations_stream(spark, data_dir, "operations.parquet"),
+            read_table(spark, data_dir, "tariff_rules"),
+            read_table(spark, data_dir, "actual_charges"))
 
 
 def streaming_expected_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming control until all present files are processed; return the sink."""
     folder = fresh_dir(spark, "streams", "expected_actual")
-    query = streaming.start_control_sink(_stream_control(spark, data_dir), folder + "/table",
+    query = streaming.start_control_sink(*_stream_inputs(spark, data_dir), folder + "/table",
                                          folder + "/checkpoint")
     query.awaitTermination()
-    return spark.read.schema(EXPECTED_ACTUAL).parquet(folder + "/table")
+    return streaming.read_control_sink(spark, folder + "/table")
 
 
 def streaming_deviation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_dir(spark, "streams", "deviation_summary")
-    state = streaming.product_summary_state(_stream_control(spark, data_dir))
-    streaming.start_table_sink(state, folder + "/table", folder + "/checkpoint").awaitTermination()
-    return spark.read.parquet(folder + "/table")
+    streaming.start_product_summary(*_stream_inputs(spark, data_dir), folder + "/totals",
+                                    folder + "/checkpoint").awaitTermination()
+    return streaming.product_summary(streaming.current_totals(spark, folder + "/totals"))
 
 
 def streaming_weekly_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_dir(spark, "streams", "weekly_loss")
-    state = streaming.weekly_loss_state(_stream_control(spark, data_dir))
-    streaming.start_table_sink(state, folder + "/table", folder + "/checkpoint").awaitTermination()
-    return spark.read.parquet(folder + "/table")
+    streaming.start_weekly_loss(*_stream_inputs(spark, data_dir), folder + "/totals",
+                                folder + "/checkpoint").awaitTermination()
+    return streaming.weekly_loss(streaming.current_totals(spark, folder + "/totals"))
 
 
 # --- learned scores -----------------------------------------------------------------------------

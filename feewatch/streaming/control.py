@@ -1,25 +1,37 @@
 """The fee control over operations arriving as a stream.
 
 Operations are read with the file source under their fixed schema, in arrival (file) order; tariff
-rules and charges are static reference tables.  The rule lookup is a stream-static hash join
-against the broadcast tariff timeline, and charges join as a static right side, so each arriving
-row yields exactly its batch rows of the control.
-
-Progress lives in a checkpoint folder on shared storage.  Sinks are chosen so that a restart from
-the checkpoint neither loses nor repeats output: the append sink is the file sink with its own
-commit log; aggregated results are rewritten whole per micro-batch from the checkpointed state.
+rules and charges are reference tables.  Each micro-batch is handled as a small batch job:
+
+* its operation ids are collected into a set that is broadcast once its size is checked, and the
+  charges are cut to those ids by a semi join while they are scanned, so a micro-batch never
+  shuffles the whole charge table;
+* the control of the micro-batch is the batch control over its rows and their charges.
+
+Exactly once.  Progress (offsets) is checkpointed by Structured Streaming in a folder on shared
+storage.  The control rows of micro-batch ``n`` are written to ``table/batch=<n>``, replaced whole
+if that batch is ever replayed, so a restart neither loses nor repeats rows.  Running totals are
+kept as versions ``totals/<n>``: version ``n`` is the last committed version before ``n`` plus the
+micro-batch's partial sums, so a replayed batch rebuilds the same version.  State stays one row per
+group (product, week), so late rows count however late they arrive and nothing has to be dropped
+by a watermark.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feewatch.functions.dates import week_start
 from feewatch.operators.control import build_expected_actual
-from feewatch.operators.summaries import summary_measures
-from feewatch.schemas import MONEY_SUM, OPERATIONS, SUMMARY_MEASURES
+from feewatch.operators.sizing import broadcast_if_small
+from feewatch.schemas import EXPECTED_ACTUAL, MONEY_SUM, OPERATIONS, SUMMARY_MEASURES
+from feewatch.sources.publish import latest_complete
+
+_BATCH_NAME_WIDTH = 12
 
 
 def operations_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -30,56 +42,123 @@ def operations_stream(spark: SparkSession, folder: str, file_glob: str = "*.parq
             .option("pathGlobFilter", file_glob).parquet(folder))
 
 
-def streaming_control(operations: DataFrame, rules: DataFrame, charges: DataFrame) -> DataFrame:
-    """The operation-level control of a stream of operations (append-only)."""
-    return build_expected_actual(operations, rules, charges)
+def control_of_batch(operations: DataFrame, rules: DataFrame, charges: DataFrame) -> DataFrame:
+    """The control of one micro-batch: its charges are cut to its operation ids first."""
+    ids = broadcast_if_small(operations.select("operation_id").distinct())
+    relevant = charges.join(ids, "operation_id", "left_semi")
+    return build_expected_actual(operations, rules, relevant)
 
 
-def _overwrite_each_batch(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+def _batch_name(batch_id: int) -> str:
+    return str(batch_id).zfill(_BATCH_NAME_WIDTH)
 
 
-def start_control_sink(control: DataFrame, sink: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Append the control rows to a Parquet table; exactly once through the file sink's log."""
-    writer = (control.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
+def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
+         available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(sink)
+    return writer.start()
+
 
+def start_control_sink(operations: DataFrame, rules: DataFrame, charges: DataFrame, sink: str,
+                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the control rows of every micro-batch to the Parquet table at ``sink``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        target = f"{sink.rstrip('/')}/batch={_batch_name(batch_id)}"
+        control_of_batch(batch, rules, charges).write.mode("overwrite").parquet(target)
+    return _run(operations, checkpoint, handle, available_now)
 
-def product_summary_state(control: DataFrame) -> DataFrame:
-    """Running per-product measures of a streaming control (one state row per product)."""
-    return control.groupBy("product_type").agg(*summary_measures())
 
+def read_control_sink(spark: SparkSession, sink: str) -> DataFrame:
+    """The control rows a control sink holds, without its batch folder column."""
+    return spark.read.parquet(sink).drop("batch").select(*EXPECTED_ACTUAL.fieldNames())
 
-def weekly_loss_state(control: DataFrame) -> DataFrame:
-    """Running totals per calendar week (Monday start) of operation date; null dates left out.
 
-    Late rows still count however late they arrive: the state holds one row per week, a bounded
-    size, so no watermark has to drop anything.
-    """
-    dated = control.where(F.col("operation_date").isNotNull())
-    return dated.groupBy(week_start(F.col("operation_date")).alias("week_start")).agg(
+def _partial_sums(control: DataFrame, group: F.Column, name: str) -> DataFrame:
+    """Additive per-group sums of one micro-batch (ratios are derived from them on read)."""
+    return control.groupBy(group.alias(name)).agg(
         F.count(F.lit(1)).alias("operations"),
         F.sum("is_deviation").cast("long").alias("deviations"),
-        F.sum("potential_loss").cast(MONEY_SUM).alias("potential_loss"))
-
-
-def start_table_sink(state: DataFrame, table_path: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
-    """Rewrite the whole aggregated result to ``table_path`` after each micro-batch.
-
-    The aggregation state is checkpointed; rewriting the complete (small) result makes a replayed
-    micro-batch produce the same table again.
-    """
-    writer = (state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(_overwrite_each_batch(table_path)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-__all__ = ["operations_stream", "streaming_control", "start_control_sink",
-           "product_summary_state", "weekly_loss_state", "start_table_sink", "SUMMARY_MEASURES"]
+        F.sum("amount").cast(MONEY_SUM).alias("total_amount"),
+        F.sum("expected_fee").cast(MONEY_SUM).alias("total_expected_fee"),
+        F.sum("actual_fee").cast(MONEY_SUM).alias("total_actual_fee"),
+        F.sum("fee_diff").cast(MONEY_SUM).alias("total_fee_diff"),
+        F.sum("potential_loss").cast(MONEY_SUM).alias("total_potential_loss"),
+        F.sum("overcharge_amount").cast(MONEY_SUM).alias("total_overcharge_amount"),
+        F.sum("abs_fee_diff").cast(MONEY_SUM).alias("total_abs_fee_diff"))
+
+
+_ADDITIVE = ["operations", "deviations", "total_amount", "total_expected_fee",
+             "total_actual_fee", "total_fee_diff", "total_potential_loss",
+             "total_overcharge_amount", "total_abs_fee_diff"]
+
+
+def _merge_totals(spark: SparkSession, folder: str, batch_id: int, partial: DataFrame,
+                  name: str) -> None:
+    root = folder.rstrip("/")
+    current = _batch_name(batch_id)
+    previous = latest_complete(spark, root, before=current)
+    parts = partial
+    if previous is not None:
+        parts = spark.read.parquet(previous).unionByName(partial)
+    merged = parts.groupBy(name).agg(*[
+        (F.sum(c).cast("long") if c in ("operations", "deviations") else F.sum(c).cast(MONEY_SUM))
+        .alias(c) for c in _ADDITIVE])
+    merged.write.mode("overwrite").parquet(f"{root}/{current}")
+
+
+def start_totals_sink(operations: DataFrame, rules: DataFrame, charges: DataFrame,
+                      group: F.Column, name: str, folder: str, checkpoint: str,
+                      keep: Callable[[DataFrame], DataFrame] | None = None,
+                      available_now: bool = True) -> StreamingQuery:
+    """Keep running per-group totals of the control in versions under ``folder``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        control = control_of_batch(batch, rules, charges)
+        if keep is not None:
+            control = keep(control)
+        spark = batch.sparkSession
+        _merge_totals(spark, folder, batch_id, _partial_sums(control, group, name), name)
+    return _run(operations, checkpoint, handle, available_now)
+
+
+def current_totals(spark: SparkSession, folder: str) -> DataFrame | None:
+    version = latest_complete(spark, folder)
+    return spark.read.parquet(version) if version else None
+
+
+def product_summary(totals: DataFrame) -> DataFrame:
+    """The per-product control summary from running totals."""
+    rows = F.col("operations").cast("double")
+    return totals.select(
+        "product_type", *[c for c in SUMMARY_MEASURES[:8]],
+        F.try_divide(F.col("total_abs_fee_diff").cast("double"), rows).alias("avg_abs_fee_diff"),
+        F.try_divide(F.col("deviations").cast("double"), rows).alias("deviation_rate"))
+
+
+def weekly_loss(totals: DataFrame) -> DataFrame:
+    """Weekly loss from running totals."""
+    return totals.select("week_start", "operations", "deviations",
+                         F.col("total_potential_loss").alias("potential_loss"))
+
+
+def start_product_summary(operations: DataFrame, rules: DataFrame, charges: DataFrame,
+                          folder: str, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    return start_totals_sink(operations, rules, charges, F.col("product_type"), "product_type",
+                             folder, checkpoint, available_now=available_now)
+
+
+def start_weekly_loss(operations: DataFrame, rules: DataFrame, charges: DataFrame, folder: str,
+                      checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Weekly totals by the Monday starting the operation date's week; null dates left out."""
+    def dated(control: DataFrame) -> DataFrame:
+        return control.where(F.col("operation_date").isNotNull())
+    return start_totals_sink(operations, rules, charges, week_start(F.col("operation_date")),
+                             "week_start", folder, checkpoint, keep=dated,
+                             available_now=available_now)
+
+
+__all__ = ["operations_stream", "control_of_batch", "start_control_sink", "read_control_sink",
+           "start_totals_sink",
+           "current_totals", "product_summary", "weekly_loss", "start_product_summary",
+           "start_weekly_loss"]

@@ -71,9 +71,10 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
 
     def run():
         stream = streaming.operations_stream(spark, source)
-        query = streaming.start_control_sink(
-            streaming.streaming_control(stream, rules, charges), out + "/table", out + "/ck")
-        query.awaitTermination()
+        streaming.start_control_sink(stream, rules, charges, out + "/table",
+                                     out + "/ck").awaitTermination()
+        streaming.start_weekly_loss(streaming.operations_stream(spark, source), rules, charges,
+                                    out + "/weekly", out + "/ck_weekly").awaitTermination()
 
     run()
     run()  # a restart with nothing new adds nothing
@@ -86,3 +87,8 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     assert got == ["OP_1", "OP_2", "OP_3"]
     loss = {r.operation_id: r.potential_loss for r in spark.read.parquet(out + "/table").collect()}
     assert loss["OP_2"] == Decimal("10.00")
+    weeks = {r.week_start.isoformat(): (r.operations, r.potential_loss) for r in
+             streaming.weekly_loss(streaming.current_totals(spark, out + "/weekly")).collect()}
+    # OP_3 arrives last but belongs to the earliest week, and still counts
+    assert weeks == {"2023-12-25": (1, Decimal("0.00")), "2024-01-01": (1, Decimal("0.00")),
+                     "2024-01-08": (1, Decimal("10.00"))}
