@@ -22,6 +22,7 @@ from feewatch.functions.fees import is_posted
 from feewatch.operators.control import deviations_only
 from feewatch.operators.positions import with_positions
 from feewatch.operators.sizing import broadcast_if_small
+from feewatch.session import ensure_checkpoint_dir
 
 
 def sequential_ids(expected_actual: DataFrame, prefix: str = "CASE_", width: int = 7) -> DataFrame:
@@ -57,7 +58,8 @@ def approx_fee_diff_quantiles(expected_actual: DataFrame, accuracy: int = 10_000
 
 
 _SUMMARY_SCHEMA = T.StructType([T.StructField("customer_id", T.StringType()),
-                                T.StructField("weight", T.DoubleType())])
+                                T.StructField("weight", T.DoubleType()),
+                                T.StructField("is_total", T.BooleanType())])
 
 
 def _prune(summary: pd.Series, capacity: int) -> pd.Series:
@@ -71,16 +73,22 @@ def _prune(summary: pd.Series, capacity: int) -> pd.Series:
 
 
 def _partition_summaries(capacity: int):
+    """Per partition: the pruned counters, plus one row with the partition's total weight."""
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="float64")
+        total = 0.0
         for batch in batches:
             batch = batch[batch["weight"] > 0]
             if batch.empty:
                 continue
+            total += float(batch["weight"].sum())
             grouped = batch.groupby("customer_id", dropna=False)["weight"].sum()
             summary = _prune(summary.add(grouped, fill_value=0.0), capacity)
-        yield pd.DataFrame({"customer_id": summary.index.astype(object),
-                            "weight": summary.to_numpy(dtype="float64")})
+        counters = pd.DataFrame({"customer_id": summary.index.astype(object),
+                                 "weight": summary.to_numpy(dtype="float64"),
+                                 "is_total": False})
+        yield pd.concat([counters, pd.DataFrame({"customer_id": [None], "weight": [total],
+                                                 "is_total": [True]})], ignore_index=True)
     return summarize
 
 
@@ -88,27 +96,30 @@ def approx_loss_heavy_hitters(expected_actual: DataFrame, share: float = 0.01,
                               tolerance: float = 0.001) -> DataFrame:
     """Customers carrying at least ``share`` of all potential loss, from mergeable summaries.
 
-    Each partition streams its rows through a weighted Misra-Gries summary of ``k`` counters,
-    where ``k`` is chosen so that the estimate undercounts by at most ``tolerance / 2`` of the
-    total.  Partition summaries are summed per customer and pruned again, which keeps the same
-    bound.  A customer is reported when its estimate reaches ``share - tolerance / 2`` of the
-    total: every customer at ``share`` or above is reported and none below
+    One pass over the control table: each partition streams its rows through a weighted
+    Misra-Gries summary of ``k`` counters, where ``k`` is chosen so that the estimate undercounts by
+    at most ``tolerance / 2`` of the total, and also emits its total weight.  Partition summaries
+    (at most ``k`` rows each) are summed per customer, checkpointed, and pruned again, which keeps
+    the same bound.  A customer is reported when its estimate reaches ``share - tolerance / 2`` of
+    the total: every customer at ``share`` or above is reported and none below
     ``share - tolerance`` is.  Memory per task is ``O(k)`` whatever the data size.
     """
     capacity = int(2.0 / tolerance) + 1
     weights = expected_actual.select(
         F.col("customer_id"), F.col("potential_loss").cast("double").alias("weight"))
     partials = weights.mapInPandas(_partition_summaries(capacity), _SUMMARY_SCHEMA)
-    merged = partials.groupBy("customer_id").agg(F.sum("weight").alias("weight"))
+    ensure_checkpoint_dir(expected_actual.sparkSession)
+    merged = (partials.groupBy("is_total", "customer_id").agg(F.sum("weight").alias("weight"))
+              .checkpoint(eager=True))
+    counters = merged.where(~F.col("is_total"))
+    total = merged.where(F.col("is_total")).agg(F.sum("weight").alias("t")).scalar()
     # Global prune: the (k+1)-th largest merged weight is subtracted from every counter.
-    cut = (merged.orderBy(F.desc("weight")).limit(capacity + 1)
+    cut = (counters.orderBy(F.desc("weight")).limit(capacity + 1)
            .agg(F.when(F.count(F.lit(1)) > capacity, F.min("weight")).otherwise(F.lit(0.0))
-                .alias("cut"))).select("cut").scalar()
-    total = expected_actual.agg(F.sum("potential_loss").cast("double").alias("t")).select(
-        "t").scalar()
+                .alias("cut"))).scalar()
     estimate = F.col("weight") - cut
     threshold = total * F.lit(share - tolerance / 2.0)
-    return (merged.select("customer_id", estimate.alias("est_loss"))
+    return (counters.select("customer_id", estimate.alias("est_loss"))
             .where((F.col("est_loss") > 0) & (F.col("est_loss") >= threshold)))
 
 

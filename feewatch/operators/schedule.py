@@ -132,10 +132,11 @@ def overlapping_tariff_rules(rules: DataFrame) -> DataFrame:
 
 def tariff_coverage_gaps(rules: DataFrame, operations: DataFrame) -> DataFrame:
     """Maximal runs of days, inside the operations' date span, on which a key has no rule."""
-    # The span is one partial aggregate over the operations, read as two scalar subqueries.
-    span = operations.agg(F.unix_date(F.min("operation_date")).alias("span_from"),
-                          F.unix_date(F.max("operation_date")).alias("span_to"))
-    span_from, span_to = span.select("span_from").scalar(), span.select("span_to").scalar()
+    # The span is one partial aggregate over the operations, read as one scalar subquery.
+    span = operations.agg(F.struct(F.unix_date(F.min("operation_date")).alias("start"),
+                                   F.unix_date(F.max("operation_date")).alias("end"))
+                          .alias("span")).scalar()
+    span_from, span_to = span.getField("start"), span.getField("end")
     keys = rules.select(*RULE_KEYS).distinct()
     # Rule ranges clipped to the span, as day numbers (so 9999-12-31 never overflows).
     clipped = (rules.select(
