@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feewatch.operators.skew import join_on_hot_keys
+
 CATEGORICAL = ["control_status", "product_type", "channel", "risk_profile"]
 NUMERIC = ["log_abs_diff", "log_loss", "log_overcharge", "relative_diff_clipped", "is_deviation",
            "segment_differs", "zero_billed", "rows"]
@@ -25,7 +27,7 @@ def operation_features(expected_actual: DataFrame, customers: DataFrame) -> Data
     """One row per operation id with the model's raw features.
 
     An id's several control rows (repeats, re-bills) are combined with partial aggregation; the
-    customer side is joined by id (unique per customer), so no group is gathered into one task.
+    customer side is joined by id with hot customers broadcast, so no group lands in one task.
     """
     per_op = expected_actual.groupBy("operation_id").agg(
         F.count(F.lit(1)).cast("double").alias("rows"),
@@ -37,7 +39,7 @@ def operation_features(expected_actual: DataFrame, customers: DataFrame) -> Data
     profile = customers.select("customer_id",
                                F.col("client_segment").alias("_customer_segment"),
                                "risk_profile")
-    joined = flat.join(profile, "customer_id", "left")
+    joined = join_on_hot_keys(flat, profile, "customer_id", "left")
     return joined.select(
         "operation_id",
         *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CATEGORICAL],

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feewatch.functions.fees import calculate_fee_of, is_posted
 from feewatch.operators.control import expected_fee_column
+from feewatch.operators.skew import join_on_hot_keys
 from feewatch.operators.tariffs import attach_rule_by_version, attach_tariff_rules
 from feewatch.schemas import MONEY, MONEY_SUM, RULE_ATTRIBUTES
 
@@ -25,7 +26,7 @@ def segment_mismatch_impact(operations: DataFrame, customers: DataFrame,
     (same date, other keys and amount), 0 when no rule applies; ``fee_gap`` is their difference.
     """
     segments = customers.select("customer_id", F.col("client_segment").alias("customer_segment"))
-    ops = operations.join(segments, "customer_id", "inner").where(
+    ops = join_on_hot_keys(operations, segments, "customer_id", "inner").where(
         F.col("customer_segment").isNotNull() & is_posted(F.col("operation_status"))
         & ~F.col("client_segment").eqNullSafe(F.col("customer_segment")))
     own = (attach_tariff_rules(ops, rules)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feewatch.functions.dates import calculation_version
 from feewatch.operators.sizing import broadcast_if_small
+from feewatch.operators.skew import join_on_hot_keys
 from feewatch.schemas import OPTIONAL_COLUMNS, RAW_TABLES
 from feewatch.vocabularies import CHECKED_COLUMNS
 
@@ -69,11 +70,11 @@ def customer_reference_gaps(operations: DataFrame, customers: DataFrame) -> Data
 def _with_customer_segment(operations: DataFrame, customers: DataFrame) -> DataFrame:
     """Operations joined to their customer's segment (inner: unknown customers drop out).
 
-    Customers are unique per id, so the join never multiplies rows; the hot merchant's partition is
-    split by adaptive skew-join handling instead of landing in one task.
+    Customers are unique per id, so the join never multiplies rows; customers holding a large
+    share of operations are joined through a broadcast, the rest through a shuffle join.
     """
     segments = customers.select("customer_id", F.col("client_segment").alias("customer_segment"))
-    return operations.join(segments, "customer_id", "inner")
+    return join_on_hot_keys(operations, segments, "customer_id", "inner")
 
 
 def segment_mismatch(operations: DataFrame, customers: DataFrame) -> DataFrame:

@@ -58,3 +58,19 @@ def test_constraint_violations_count_every_copy(spark):
     assert got[("operation_date", "not_null")] == 1
     assert got[("amount", "not_null")] == 0
     assert ("expected_tariff_rule_id", "not_null") not in got
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from feewatch.operators.skew import hot_keys, join_on_hot_keys
+    # made-up facts where one key holds most rows, one key is null and one has no dimension row
+    facts = spark.createDataFrame([("HOT", i) for i in range(500)] + [("A", 1), ("B", 2),
+                                                                      (None, 3), ("GONE", 4)],
+                                  "k string, v int")
+    dim = spark.createDataFrame([("HOT", "x"), ("A", "y"), ("B", "z")], "k string, d string")
+    assert [r.k for r in hot_keys(facts, "k", 0.5).collect()] == ["HOT"]
+    for how in ("inner", "left"):
+        got = sorted(map(tuple, join_on_hot_keys(facts, dim, "k", how, 0.5)
+                         .select("k", "v", "d").collect()), key=str)
+        want = sorted(map(tuple, facts.join(dim, "k", how).select("k", "v", "d").collect()),
+                      key=str)
+        assert got == want
