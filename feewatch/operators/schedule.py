@@ -73,7 +73,7 @@ def expand_tariff_schedule(base_prices: DataFrame, multipliers: DataFrame) -> Da
               * F.col("period.multiplier")).cast(_FACTOR)
     segment_factor = F.col("segment.multiplier").cast(_SEGMENT_FACTOR)
     return expanded.select(
-        F.concat(F.lit("TR_"), F.lpad(number.cast("string"), 5, "0")).alias("tariff_rule_id"),
+        F.format_string("TR_%05d", number).alias("tariff_rule_id"),
         "product_type", "operation_type", "channel",
         F.col("segment.code").alias("client_segment"),
         F.col("period.period_start").alias("effective_from"),
