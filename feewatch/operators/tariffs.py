@@ -117,23 +117,30 @@ def operations_without_tariff(operations: DataFrame, rules: DataFrame,
 
 def latest_rule_per_operation(operations: DataFrame, rules: DataFrame, semantics: str = "sql",
                               broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """The best candidate rule per operation id, by ranking all applying (operation, rule) pairs.
+    """The best candidate rule per operation id, from all applying (operation, rule) pairs.
 
-    Independent of the timeline: candidates come from joining operations to the raw rules, and a
-    ``row_number`` window keeps one per ``operation_id``.  Spark applies the ``rank = 1`` limit per
-    partition before the shuffle, so only one candidate per id and task crosses the network.
+    Independent of the timeline: candidates come from joining operations to the raw rules
+    (broadcast), and one hash aggregation per ``operation_id`` keeps the best of them with
+    ``min_by`` over (latest start, then rule id).  The aggregation is partial: each task keeps one
+    candidate per id before the shuffle, so repeated ids cost no extra network traffic.
     """
+    check_semantics(semantics)
     keyed = valid_rules(rules).select(*_rule_key_prefix("_rule_"),
                                       F.col("effective_from").alias(_SEG_FROM),
                                       F.col("effective_to").alias(_SEG_TO),
                                       "tariff_rule_id", "effective_from")
     keyed = broadcast_if_bounded(keyed, rules.count(), broadcast_limit)
     ops = operations.select("operation_id", *RULE_KEYS, "operation_date")
-    candidates = ops.join(keyed, _match_condition(ops, keyed), "inner").select(
-        "operation_id", "tariff_rule_id", "effective_from")
-    best = Window.partitionBy("operation_id").orderBy(*_winner_order(semantics))
-    return (candidates.withColumn("_rank", F.row_number().over(best))
-            .where(F.col("_rank") == 1).drop("_rank"))
+    candidates = ops.join(keyed, _match_condition(ops, keyed), "inner")
+    chosen = F.struct("tariff_rule_id", "effective_from")
+    if semantics == "sql":
+        best = F.min_by(chosen, F.struct((-F.unix_date("effective_from")).alias("k"),
+                                         F.col("tariff_rule_id")))
+    else:
+        best = F.max_by(chosen, F.struct(F.unix_date("effective_from").alias("k"),
+                                         F.col("tariff_rule_id")))
+    return (candidates.groupBy("operation_id").agg(best.alias("_best"))
+            .select("operation_id", "_best.tariff_rule_id", "_best.effective_from"))
 
 
 def union_unmatched(operations: DataFrame, rules: DataFrame, semantics: str = "sql",
