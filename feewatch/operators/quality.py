@@ -22,11 +22,15 @@ from feewatch.vocabularies import CHECKED_COLUMNS
 
 
 def duplicate_operations(operations: DataFrame) -> DataFrame:
-    """Operation ids delivered more than once: rows, distinct versions and statuses seen."""
-    whole_row = F.struct(*[F.col(c) for c in operations.columns])
-    return (operations.groupBy("operation_id")
-            .agg(F.count(F.lit(1)).alias("row_count"),
-                 F.count_distinct(whole_row).alias("versions"),
+    """Operation ids delivered more than once: rows, distinct versions and statuses seen.
+
+    Two partial aggregations: identical rows collapse first (nulls equal), then versions are
+    counted per id, so no id's rows are gathered whole.
+    """
+    versions = operations.groupBy(*operations.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return (versions.groupBy("operation_id")
+            .agg(F.sum("_copies").alias("row_count"),
+                 F.count(F.lit(1)).alias("versions"),
                  F.array_sort(F.collect_set("operation_status")).alias("statuses"))
             .where(F.col("row_count") > 1))
 
