@@ -2,8 +2,9 @@
 
 Layout under the store folder (on shared storage):
 
-* ``received/operations/batch=<id>`` and ``received/charges/batch=<id>``: every batch as delivered,
-  overwritten when the same batch is applied again;
+* ``received/operations/batch=<id>/attempt=<run>`` and the same for charges: every batch as
+  delivered, one new attempt folder each time it is applied; readers take the latest committed
+  attempt of each batch, so nothing is overwritten or deleted;
 * ``control/<version>``: complete versions of the operation-level table, each committed with a
   ``_SUCCESS`` marker; readers take the latest committed version.
 
@@ -18,9 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feewatch.operators.control import build_expected_actual
-from feewatch.schemas import EXPECTED_ACTUAL_COLUMNS
+from feewatch.schemas import ACTUAL_CHARGES, EXPECTED_ACTUAL_COLUMNS, OPERATIONS
 from feewatch.session import run_id
-from feewatch.sources.publish import latest_complete
+from feewatch.sources.publish import latest_complete, read_committed, write_attempt
 
 
 def _check_batch_id(batch_id: str) -> str:
@@ -40,13 +41,15 @@ def apply_batch(spark: SparkSession, store: str, batch_id: str, operations: Data
     """Merge one batch of operations and charges into the stored table; return the new version."""
     base = store.rstrip("/")
     batch = _check_batch_id(batch_id)
-    operations.write.mode("overwrite").parquet(f"{base}/received/operations/batch={batch}")
-    charges.write.mode("overwrite").parquet(f"{base}/received/charges/batch={batch}")
-    all_ops = spark.read.parquet(f"{base}/received/operations").drop("batch")
-    all_charges = spark.read.parquet(f"{base}/received/charges").drop("batch")
+    ops_path = write_attempt(operations.select(*OPERATIONS.fieldNames()),
+                             f"{base}/received/operations", batch)
+    charges_path = write_attempt(charges.select(*ACTUAL_CHARGES.fieldNames()),
+                                 f"{base}/received/charges", batch)
+    all_ops = read_committed(spark, f"{base}/received/operations", OPERATIONS)
+    all_charges = read_committed(spark, f"{base}/received/charges", ACTUAL_CHARGES)
 
-    batch_ops = spark.read.parquet(f"{base}/received/operations/batch={batch}")
-    batch_charges = spark.read.parquet(f"{base}/received/charges/batch={batch}")
+    batch_ops = spark.read.parquet(ops_path)
+    batch_charges = spark.read.parquet(charges_path)
     touched = (batch_ops.select("operation_id").unionByName(batch_charges.select("operation_id"))
                .distinct())
     fresh = build_expected_actual(all_ops.join(touched, "operation_id", "left_semi"), rules,

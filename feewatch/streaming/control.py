@@ -9,10 +9,11 @@ rules and charges are reference tables.  Each micro-batch is handled as a small
 * the control of the micro-batch is the batch control over its rows and their charges.
 
 Exactly once.  Progress (offsets) is checkpointed by Structured Streaming in a folder on shared
-storage.  The control rows of micro-batch ``n`` are written to ``table/batch=<n>``, replaced whole
-if that batch is ever replayed, so a restart neither loses nor repeats rows.  Running totals are
-kept as versions ``totals/<n>``: version ``n`` is the last committed version before ``n`` plus the
-micro-batch's partial sums, so a replayed batch rebuilds the same version.  State stays one row per
+storage.  The control rows of micro-batch ``n`` are written as a new attempt under
+``table/batch=<n>``; readers take the latest committed attempt of each batch, so a replayed batch
+neither loses nor repeats rows and nothing is overwritten.  Running totals are kept as versions
+``totals/<n>-<attempt>``: version ``n`` is the last committed version of an earlier batch plus the
+micro-batch's partial sums, so a replayed batch rebuilds the same totals.  State stays one row per
 group (product, week), so late rows count however late they arrive and nothing has to be dropped
 by a watermark.
 """
@@ -29,7 +30,8 @@ from feewatch.functions.dates import week_start
 from feewatch.operators.control import build_expected_actual
 from feewatch.operators.sizing import broadcast_if_small
 from feewatch.schemas import EXPECTED_ACTUAL, MONEY_SUM, OPERATIONS, SUMMARY_MEASURES
-from feewatch.sources.publish import latest_complete
+from feewatch.session import run_id
+from feewatch.sources.publish import latest_complete, read_committed, write_attempt
 
 _BATCH_NAME_WIDTH = 12
 
@@ -64,14 +66,13 @@ def start_control_sink(operations: DataFrame, rules: DataFrame, charges: DataFra
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append the control rows of every micro-batch to the Parquet table at ``sink``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target = f"{sink.rstrip('/')}/batch={_batch_name(batch_id)}"
-        control_of_batch(batch, rules, charges).write.mode("overwrite").parquet(target)
+        write_attempt(control_of_batch(batch, rules, charges), sink, _batch_name(batch_id))
     return _run(operations, checkpoint, handle, available_now)
 
 
 def read_control_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """The control rows a control sink holds, without its batch folder column."""
-    return spark.read.parquet(sink).drop("batch").select(*EXPECTED_ACTUAL.fieldNames())
+    """The control rows a control sink holds: the latest committed attempt of every batch."""
+    return read_committed(spark, sink, EXPECTED_ACTUAL)
 
 
 def _partial_sums(control: DataFrame, group: F.Column, name: str) -> DataFrame:
@@ -104,7 +105,7 @@ def _merge_totals(spark: SparkSession, folder: str, batch_id: int, partial: Data
     merged = parts.groupBy(name).agg(*[
         (F.sum(c).cast("long") if c in ("operations", "deviations") else F.sum(c).cast(MONEY_SUM))
         .alias(c) for c in _ADDITIVE])
-    merged.write.mode("overwrite").parquet(f"{root}/{current}")
+    merged.write.parquet(f"{root}/{current}-{run_id()}")
 
 
 def start_totals_sink(operations: DataFrame, rules: DataFrame, charges: DataFrame,
