@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feewatch.operators import (analytics, control, impact, quality, reviews, schedule,
                                summaries, tariffs)
 from feewatch import models
+from feewatch.operators.skew import join_on_hot_keys
 from feewatch.plans import reports
 from feewatch.schemas import OPERATIONS, RAW_TABLES
 from feewatch.session import fresh_dir
@@ -419,3 +420,15 @@ def income_fee_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def engine_version_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.engine_version_mismatch(read_table(spark, data_dir, "operations"),
                                            read_table(spark, data_dir, "actual_charges"))
+
+
+def fee_deviation_by_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control measures per customer risk profile (unknown customers form the null group)."""
+    profiles = read_table(spark, data_dir, "customers").select("customer_id", "risk_profile")
+    with_profile = join_on_hot_keys(control_table(spark, data_dir), profiles, "customer_id",
+                                    "left")
+    return summaries.deviation_summary(with_profile, ["risk_profile"])
+
+
+def top_overcharged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.top_overcharged_customers(control_table(spark, data_dir), 100)

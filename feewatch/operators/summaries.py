@@ -156,6 +156,20 @@ def top_loss_customers(expected_actual: DataFrame, n: int = 100) -> DataFrame:
                          "total_potential_loss")
 
 
+def top_overcharged_customers(expected_actual: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` customers with the largest total overcharge: the customer-impact side of the
+    control, where billing took more than the tariff allows."""
+    per_customer = expected_actual.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("operations"),
+        F.sum("is_deviation").cast("long").alias("deviations"),
+        _sum_money("overcharge_amount").alias("total_overcharge_amount"))
+    order = [F.desc("total_overcharge_amount"), F.asc_nulls_last("customer_id")]
+    top = per_customer.orderBy(*order).limit(n)
+    ranked = small_positions(top, order).withColumn("position", F.col("position").cast("int"))
+    return ranked.select("position", "customer_id", "operations", "deviations",
+                         "total_overcharge_amount")
+
+
 def monthly_loss_trend(expected_actual: DataFrame) -> DataFrame:
     """Loss per month with running total and change from the previous month present."""
     monthly = (expected_actual.where(F.col("operation_date").isNotNull())
