@@ -12,7 +12,11 @@ Sub-packages:
 * ``sources``    readers and writers (parquet tables, CSV, JDBC, catalog tables, publishing)
 * ``plans``      multi-step jobs (report bundles, the SQL mart, raw loads, incremental merge)
 * ``streaming``  Structured Streaming versions of the control
+* ``ledgers``    charge, adjustment and incident ledgers derived from rated operations and labels
+* ``models``     the learned issue-risk score (Spark ML)
+* ``control_sql`` the queries restated in SQL, used by the tests as independent checks
 * ``jobs``       one function per named query, taking ``(spark, data_dir)``
+* ``cli``        command line for scheduled report, mart and raw-load runs
 """
 
 __version__ = "0.1.0"
