@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from feewatch.functions.fees import is_posted
 from feewatch.operators.control import deviations_only
 from feewatch.operators.positions import with_positions
-from feewatch.operators.sizing import broadcast_if_small
+from feewatch.operators.sizing import broadcast_if_bounded
 from feewatch.session import ensure_checkpoint_dir
 
 
@@ -128,14 +128,18 @@ def anomaly_scores(expected_actual: DataFrame, groups: tuple[str, ...] = ("produ
     """z-score of ``relative_diff`` among posted rows of the same product and channel.
 
     Group means and population deviations come from one partial aggregation and are broadcast
-    back (their size is checked), so no group's rows are ever gathered into one task.  ``z`` is
-    null where the group's deviation is 0.
+    back once the number of groups is counted, so no group's rows are ever gathered into one
+    task, however skewed the groups are.  ``z`` is null where the group's deviation is 0.
     """
     posted = expected_actual.where(is_posted(F.col("operation_status")))
     stats = posted.groupBy(*groups).agg(F.avg("relative_diff").alias("_mean"),
                                         F.stddev_pop("relative_diff").alias("_std"))
-    stats = broadcast_if_small(stats.select(*[F.col(g).alias("_g_" + g) for g in groups],
-                                            "_mean", "_std"))
+    # Size check without a second pass over the control: the distinct groups only need the
+    # grouping columns, and Catalyst removes the outer joins that cannot change them, so this
+    # count scans a few columns of the operations.
+    group_count = posted.select(*groups).distinct().count()
+    stats = broadcast_if_bounded(
+        stats.select(*[F.col(g).alias("_g_" + g) for g in groups], "_mean", "_std"), group_count)
     cond = [F.col(g).eqNullSafe(F.col("_g_" + g)) for g in groups]
     joined = posted.join(stats, cond, "inner")
     z = F.when(F.col("_std") != 0, (F.col("relative_diff") - F.col("_mean")) / F.col("_std"))
