@@ -92,3 +92,12 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     # OP_3 arrives last but belongs to the earliest week, and still counts
     assert weeks == {"2023-12-25": (1, Decimal("0.00")), "2024-01-01": (1, Decimal("0.00")),
                      "2024-01-08": (1, Decimal("10.00"))}
+
+
+def test_inferred_read_of_a_plain_file(spark):
+    path = scratch() + "/small.csv"
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("a,b\n1,x\n2,y\n")
+    df = read_csv_inferred(spark, path)
+    assert df.columns == ["a", "b"]
+    assert sorted(tuple(r) for r in df.collect()) == [(1, "x"), (2, "y")]
