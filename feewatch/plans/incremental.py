@@ -1,27 +1,34 @@
 """Keeping a stored operation-level table current, batch by batch, instead of rebuilding it.
 
-Layout under the store folder (on shared storage):
+The stored table is split into ``buckets`` by a hash of ``operation_id``, so all rows of one id
+live in one bucket.  Layout under the store folder (on shared storage):
 
 * ``received/operations/batch=<id>/attempt=<run>`` and the same for charges: every batch as
   delivered, one new attempt folder each time it is applied; readers take the latest committed
-  attempt of each batch, so nothing is overwritten or deleted;
-* ``control/<version>``: complete versions of the operation-level table, each committed with a
-  ``_SUCCESS`` marker; readers take the latest committed version.
+  attempt of each batch;
+* ``control/<version>/data/bucket=<b>``: the buckets a version rewrote;
+* ``control/<version>/manifest``: one row per bucket naming the folder that holds it, committed
+  with a ``_SUCCESS`` marker.  Readers take the latest committed manifest.
 
 Applying a batch recomputes the control only for the operation ids the batch touches, over all
-rows received so far, and writes a new version: the previous version without those ids plus their
-fresh rows.  Re-applying a batch, or applying it again after a stop midway, yields the same table:
-an unfinished version has no marker and is never read.
+rows received so far, and rewrites only the buckets holding those ids (their earlier rows minus the
+touched ids, plus the ids' fresh rows); every other bucket keeps pointing at the folder of an
+earlier version.  Nothing is overwritten or deleted.  Re-applying a batch, or applying it again
+after a stop midway, yields the same table: an unfinished version has no committed manifest and is
+never read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feewatch.operators.control import build_expected_actual
-from feewatch.schemas import ACTUAL_CHARGES, EXPECTED_ACTUAL_COLUMNS, OPERATIONS
+from feewatch.schemas import ACTUAL_CHARGES, EXPECTED_ACTUAL, EXPECTED_ACTUAL_COLUMNS, OPERATIONS
 from feewatch.session import run_id
-from feewatch.sources.publish import latest_complete, read_committed, write_attempt
+from feewatch.sources.publish import read_committed, write_attempt
+
+DEFAULT_BUCKETS = 64
 
 
 def _check_batch_id(batch_id: str) -> str:
@@ -30,15 +37,58 @@ def _check_batch_id(batch_id: str) -> str:
     return batch_id
 
 
+def bucket_of(operation_id: Column, buckets: int) -> Column:
+    """The bucket of an operation id: a stable hash, so one id's rows always share a bucket."""
+    return F.pmod(F.xxhash64(operation_id), F.lit(buckets)).cast("int")
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def _manifest(spark: SparkSession, store: str) -> dict[int, str]:
+    """Bucket -> folder of the latest version with a committed manifest; empty before any."""
+    versions = f"{store.rstrip('/')}/control"
+    fs, root = _fs(spark, versions)
+    if not fs.exists(root):
+        return {}
+    names = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory())
+    for name in reversed(names):
+        manifest = f"{versions}/{name}/manifest"
+        if fs.exists(_fs(spark, f"{manifest}/_SUCCESS")[1]):
+            # The manifest holds at most one row per bucket: a bounded, small read.
+            return {r["bucket"]: r["path"] for r in spark.read.parquet(manifest).collect()}
+    return {}
+
+
 def current_table(spark: SparkSession, store: str) -> DataFrame | None:
     """The latest committed version of the stored table, or None before the first batch."""
-    version = latest_complete(spark, f"{store.rstrip('/')}/control")
-    return spark.read.parquet(version) if version else None
+    manifest = _manifest(spark, store)
+    if not manifest:
+        return None
+    return spark.read.schema(EXPECTED_ACTUAL).parquet(*sorted(manifest.values()))
+
+
+def _written_buckets(spark: SparkSession, folder: str) -> dict[int, str]:
+    fs, root = _fs(spark, folder)
+    if not fs.exists(root):
+        return {}
+    written = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("bucket="):
+            written[int(name.split("=", 1)[1])] = f"{folder}/{name}"
+    return written
 
 
 def apply_batch(spark: SparkSession, store: str, batch_id: str, operations: DataFrame,
-                charges: DataFrame, rules: DataFrame) -> DataFrame:
-    """Merge one batch of operations and charges into the stored table; return the new version."""
+                charges: DataFrame, rules: DataFrame,
+                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Merge one batch of operations and charges into the stored table; return the new version.
+
+    ``buckets`` must stay the same for the life of a store.
+    """
     base = store.rstrip("/")
     batch = _check_batch_id(batch_id)
     ops_path = write_attempt(operations.select(*OPERATIONS.fieldNames()),
@@ -52,17 +102,26 @@ def apply_batch(spark: SparkSession, store: str, batch_id: str, operations: Data
     batch_charges = spark.read.parquet(charges_path)
     touched = (batch_ops.select("operation_id").unionByName(batch_charges.select("operation_id"))
                .distinct())
+    # At most ``buckets`` small integers reach the driver.
+    touched_buckets = sorted(r["b"] for r in touched.select(
+        bucket_of(F.col("operation_id"), buckets).alias("b")).distinct().collect())
     fresh = build_expected_actual(all_ops.join(touched, "operation_id", "left_semi"), rules,
                                   all_charges.join(touched, "operation_id", "left_semi"))
-    previous = current_table(spark, base)
-    if previous is None:
-        merged = fresh
-    else:
-        kept = previous.join(touched, "operation_id", "left_anti")
-        merged = kept.unionByName(fresh)
+    manifest = _manifest(spark, base)
+    earlier = [manifest[b] for b in touched_buckets if b in manifest]
+    merged = fresh.select(*EXPECTED_ACTUAL_COLUMNS)
+    if earlier:
+        kept = (spark.read.schema(EXPECTED_ACTUAL).parquet(*earlier)
+                .join(touched, "operation_id", "left_anti"))
+        merged = kept.select(*EXPECTED_ACTUAL_COLUMNS).unionByName(merged)
     version = f"{base}/control/{run_id()}"
-    merged.select(*EXPECTED_ACTUAL_COLUMNS).write.parquet(version)
-    return spark.read.parquet(version)
+    (merged.withColumn("bucket", bucket_of(F.col("operation_id"), buckets))
+     .write.partitionBy("bucket").parquet(f"{version}/data"))
+    entries = {b: path for b, path in manifest.items() if b not in touched_buckets}
+    entries.update(_written_buckets(spark, f"{version}/data"))
+    (spark.createDataFrame(sorted(entries.items()), "bucket int, path string")
+     .coalesce(1).write.parquet(f"{version}/manifest"))
+    return current_table(spark, base)
 
 
-__all__ = ["current_table", "apply_batch"]
+__all__ = ["DEFAULT_BUCKETS", "bucket_of", "current_table", "apply_batch"]

@@ -101,3 +101,19 @@ def test_inferred_read_of_a_plain_file(spark):
     df = read_csv_inferred(spark, path)
     assert df.columns == ["a", "b"]
     assert sorted(tuple(r) for r in df.collect()) == [(1, "x"), (2, "y")]
+
+
+def test_incremental_merge_rewrites_only_touched_buckets(spark):
+    from feewatch.plans import incremental
+    rules = rules_df(spark, [rule("TR_1", "2024-01-01", "2025-12-31", rate="0.01")])
+    store = scratch()
+    first = ops_df(spark, [operation(f"OP_{i}", "2024-01-01") for i in range(40)])
+    incremental.apply_batch(spark, store, "b1", first, charges_df(spark, []), rules, buckets=16)
+    before = incremental._manifest(spark, store)
+    second = ops_df(spark, [operation("OP_1", "2024-01-02", status="pending")])
+    table = incremental.apply_batch(spark, store, "b2", second, charges_df(spark, []), rules,
+                                    buckets=16)
+    after = incremental._manifest(spark, store)
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) == 1
+    assert table.count() == 41
