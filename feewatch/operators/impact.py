@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from feewatch.functions.fees import calculate_fee_of, is_posted
 from feewatch.operators.control import expected_fee_column
 from feewatch.operators.skew import join_on_hot_keys
-from feewatch.operators.tariffs import attach_rule_by_version, attach_tariff_rules
+from feewatch.operators.tariffs import (attach_rule_by_version, attach_tariff_rules,
+                                       timeline_for_join)
 from feewatch.schemas import MONEY, MONEY_SUM, RULE_ATTRIBUTES
 
 
@@ -29,11 +30,12 @@ def segment_mismatch_impact(operations: DataFrame, customers: DataFrame,
     ops = join_on_hot_keys(operations, segments, "customer_id", "inner").where(
         F.col("customer_segment").isNotNull() & is_posted(F.col("operation_status"))
         & ~F.col("client_segment").eqNullSafe(F.col("customer_segment")))
-    own = (attach_tariff_rules(ops, rules)
+    timeline = timeline_for_join(rules)
+    own = (attach_tariff_rules(ops, rules, timeline=timeline)
            .withColumn("expected_fee", expected_fee_column()).drop(*RULE_ATTRIBUTES))
     swapped = own.withColumn("operation_segment", F.col("client_segment")).withColumn(
         "client_segment", F.col("customer_segment"))
-    other = (attach_tariff_rules(swapped, rules)
+    other = (attach_tariff_rules(swapped, rules, timeline=timeline)
              .withColumn("customer_segment_fee", expected_fee_column()))
     return other.select("operation_id", "operation_segment", "customer_segment", "expected_fee",
                         "customer_segment_fee",

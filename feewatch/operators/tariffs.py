@@ -76,33 +76,43 @@ def tariff_timeline(rules: DataFrame, semantics: str = "sql") -> DataFrame:
                     *RULE_ATTRIBUTES))
 
 
-def _timeline_for_join(rules: DataFrame, semantics: str, broadcast_limit: int) -> DataFrame:
+def timeline_for_join(rules: DataFrame, semantics: str = "sql",
+                      broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The tariff timeline keyed for the lookup join, broadcast when its proven bound allows.
+
+    Build it once and pass it to ``attach_tariff_rules`` when several lookups share the rules.
+    """
     timeline = tariff_timeline(rules, semantics)
     keyed = timeline.select(*_rule_key_prefix("_rule_"), _SEG_FROM, _SEG_TO, *RULE_ATTRIBUTES)
     # Proven bound: a key with n rules has at most 2n - 1 segments.
     return broadcast_if_bounded(keyed, 2 * rules.count(), broadcast_limit)
 
 
-def _match_condition(operations: DataFrame, timeline: DataFrame,
-                     date_col: str = "operation_date") -> Column:
+def _match_condition(date_col: str = "operation_date") -> Column:
+    """Equal keys and the date inside the rule's segment.
+
+    Columns are named, not bound to a DataFrame: the rule side's names all carry a prefix, so the
+    same timeline can serve several lookups in one plan without ambiguous references.
+    """
     cond = None
     for k in RULE_KEYS:
-        part = operations[k] == timeline["_rule_" + k]
+        part = F.col(k) == F.col("_rule_" + k)
         cond = part if cond is None else cond & part
-    return (cond & (operations[date_col] >= timeline[_SEG_FROM])
-            & (operations[date_col] <= timeline[_SEG_TO]))
+    return (cond & (F.col(date_col) >= F.col(_SEG_FROM))
+            & (F.col(date_col) <= F.col(_SEG_TO)))
 
 
 def attach_tariff_rules(operations: DataFrame, rules: DataFrame, semantics: str = "sql",
-                        broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                        broadcast_limit: int = BROADCAST_ROW_LIMIT,
+                        timeline: DataFrame | None = None) -> DataFrame:
     """Every operation row with the nine columns of the rule in force, or nulls.
 
     One output row per input row, repeats kept.  Extra input columns are carried along.
     """
-    timeline = _timeline_for_join(rules, semantics, broadcast_limit)
-    joined = operations.join(timeline, _match_condition(operations, timeline), "left")
-    return joined.select(*[operations[c] for c in operations.columns],
-                         *[timeline[c] for c in RULE_ATTRIBUTES])
+    if timeline is None:
+        timeline = timeline_for_join(rules, semantics, broadcast_limit)
+    joined = operations.join(timeline, _match_condition(), "left")
+    return joined.select(*operations.columns, *RULE_ATTRIBUTES)
 
 
 def operations_without_tariff(operations: DataFrame, rules: DataFrame,
@@ -112,7 +122,7 @@ def operations_without_tariff(operations: DataFrame, rules: DataFrame,
                                       F.col("effective_from").alias(_SEG_FROM),
                                       F.col("effective_to").alias(_SEG_TO))
     keyed = broadcast_if_bounded(keyed, rules.count(), broadcast_limit)
-    return operations.join(keyed, _match_condition(operations, keyed), "left_anti")
+    return operations.join(keyed, _match_condition(), "left_anti")
 
 
 def latest_rule_per_operation(operations: DataFrame, rules: DataFrame, semantics: str = "sql",
@@ -131,7 +141,7 @@ def latest_rule_per_operation(operations: DataFrame, rules: DataFrame, semantics
                                       "tariff_rule_id", "effective_from")
     keyed = broadcast_if_bounded(keyed, rules.count(), broadcast_limit)
     ops = operations.select("operation_id", *RULE_KEYS, "operation_date")
-    candidates = ops.join(keyed, _match_condition(ops, keyed), "inner")
+    candidates = ops.join(keyed, _match_condition(), "inner")
     chosen = F.struct("tariff_rule_id", "effective_from")
     if semantics == "sql":
         best = F.min_by(chosen, F.struct((-F.unix_date("effective_from")).alias("k"),
@@ -146,9 +156,9 @@ def latest_rule_per_operation(operations: DataFrame, rules: DataFrame, semantics
 def union_unmatched(operations: DataFrame, rules: DataFrame, semantics: str = "sql",
                     broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """The rule attachment rebuilt as matched rows plus unmatched rows padded with nulls."""
-    timeline = _timeline_for_join(rules, semantics, broadcast_limit)
-    matched = operations.join(timeline, _match_condition(operations, timeline), "inner").select(
-        *[operations[c] for c in operations.columns], *[timeline[c] for c in RULE_ATTRIBUTES])
+    timeline = timeline_for_join(rules, semantics, broadcast_limit)
+    matched = operations.join(timeline, _match_condition(), "inner").select(
+        *operations.columns, *RULE_ATTRIBUTES)
     unmatched = operations_without_tariff(operations, rules, broadcast_limit)
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
@@ -251,7 +261,8 @@ def count_unrated(rated: DataFrame) -> int:
 
 
 __all__ = [
-    "valid_rules", "tariff_timeline", "attach_tariff_rules", "operations_without_tariff",
+    "valid_rules", "tariff_timeline", "timeline_for_join", "attach_tariff_rules",
+    "operations_without_tariff",
     "latest_rule_per_operation", "union_unmatched", "version_stamp", "rules_by_version",
     "attach_rule_by_version", "rate_by_version", "stamp_rule_mismatch", "applied_rule_mismatch",
     "count_unrated",
