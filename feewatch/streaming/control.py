@@ -66,7 +66,13 @@ def start_control_sink(operations: DataFrame, rules: DataFrame, charges: DataFra
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append the control rows of every micro-batch to the Parquet table at ``sink``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_attempt(control_of_batch(batch, rules, charges), sink, _batch_name(batch_id))
+        # The micro-batch is read three times (id count, charge cut, control): keep it cached
+        # for the length of the handler; a lost executor simply re-reads its source files.
+        batch = batch.persist()
+        try:
+            write_attempt(control_of_batch(batch, rules, charges), sink, _batch_name(batch_id))
+        finally:
+            batch.unpersist()
     return _run(operations, checkpoint, handle, available_now)
 
 
@@ -114,11 +120,15 @@ def start_totals_sink(operations: DataFrame, rules: DataFrame, charges: DataFram
                       available_now: bool = True) -> StreamingQuery:
     """Keep running per-group totals of the control in versions under ``folder``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        control = control_of_batch(batch, rules, charges)
-        if keep is not None:
-            control = keep(control)
-        spark = batch.sparkSession
-        _merge_totals(spark, folder, batch_id, _partial_sums(control, group, name), name)
+        batch = batch.persist()
+        try:
+            control = control_of_batch(batch, rules, charges)
+            if keep is not None:
+                control = keep(control)
+            _merge_totals(batch.sparkSession, folder, batch_id,
+                          _partial_sums(control, group, name), name)
+        finally:
+            batch.unpersist()
     return _run(operations, checkpoint, handle, available_now)
 
 
