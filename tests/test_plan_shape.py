@@ -40,3 +40,13 @@ def test_top_n_per_group_limits_before_the_shuffle(spark, sf001):
 def test_summaries_aggregate_partially(spark, sf001):
     plan = formatted(spark, jobs.top_loss_customers(spark, sf001))
     assert "partial_sum" in plan
+
+
+def test_micro_batch_cuts_charges_with_a_broadcast_id_set(spark, sf001):
+    from feewatch.sources.tables import read_table
+    from feewatch.streaming.control import control_of_batch
+    batch = read_table(spark, sf001, "operations")
+    df = control_of_batch(batch, read_table(spark, sf001, "tariff_rules"),
+                          read_table(spark, sf001, "actual_charges"))
+    plan = formatted(spark, df)
+    assert "LeftSemi" in plan and "BroadcastExchange" in plan
