@@ -25,15 +25,39 @@ SCALE_SETTINGS = {
 }
 
 
+def sizing_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Partition sizes for a run over ``input_bytes`` of Parquet input.
+
+    Scan splits and shuffle partitions both aim at ``partition_bytes`` (256 MiB by default), a size
+    one task sorts or hashes in executor memory without spilling much.  The shuffle partition
+    count is an upper bound: adaptive execution coalesces small partitions at run time and splits
+    skewed ones.  At 100 TB this gives about 400,000 shuffle partitions before coalescing.
+    """
+    partitions = max(8, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(app_name: str = "feewatch", master: str | None = None,
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the library's recommended settings."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """Create or reuse a session with the library's recommended settings.
+
+    With ``input_bytes`` the partition sizes follow ``sizing_settings``; an explicit
+    ``shuffle_partitions`` still wins.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
     for key, value in SCALE_SETTINGS.items():
         builder = builder.config(key, value)
+    for key, value in (sizing_settings(input_bytes) if input_bytes else {}).items():
+        builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
@@ -85,6 +109,6 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
 
 
 __all__ = [
-    "SCALE_SETTINGS", "build_session", "apply_scale_settings", "shared_root",
+    "SCALE_SETTINGS", "sizing_settings", "build_session", "apply_scale_settings", "shared_root",
     "ensure_checkpoint_dir", "run_id", "fresh_dir",
 ]

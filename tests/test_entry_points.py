@@ -36,3 +36,12 @@ def test_cli_report_run(spark):
 def test_cli_requires_input_for_csv():
     with pytest.raises(SystemExit):
         cli.main(["report", "--source", "csv", "--output", tempfile.mkdtemp(prefix="out-")])
+
+
+def test_sizing_settings_scale_with_input():
+    from feewatch.session import sizing_settings
+    small = sizing_settings(10 * 1024 * 1024)
+    large = sizing_settings(100 * 1024 ** 4)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    assert large["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)
