@@ -5,12 +5,17 @@ Every function takes ``(spark, folder)`` and reads ``<folder>/<table>.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feewatch.llm.line_dedup import drop_shared_lines
+from feewatch.llm.packing import pack_documents
 from feewatch.llm.quality_rules import fit_rules, judge_quality
+from feewatch.llm.token_store import read_tokens, write_tokens
 from feewatch.llm.url_filter import UrlModel, judge_urls
+from feewatch.session import fresh_dir
 from feewatch.sources.tables import read_table, read_tables
 
 LINE_BATCHES = 4
@@ -20,6 +25,11 @@ URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"),
              ("block", "net", "/fr/")]
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages to block by their address: ``page_id, host, path, rule, verdict, score``."""
     return judge_urls(read_table(spark, folder, "pages"), URL_RULES, UrlModel.fit(spark))
@@ -44,3 +54,20 @@ def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
                (files[i::LINE_BATCHES] for i in range(LINE_BATCHES)) if part]
     return drop_shared_lines(docs, batches).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to files, read them back and give a digest of each."""
+    path = fresh_dir(spark, "tokens")
+    write_tokens(read_table(spark, folder, "documents"), path,
+                 tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens",
+                                           F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document goes in training sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"),
+                          tokenizer_file("byte_bpe_50k.json"), end_id=0).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+        "sequence_id", "offset")
