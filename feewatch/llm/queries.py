@@ -10,9 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feewatch.llm.decontamination import find_items
+from feewatch.llm.jaccard_join import near_copies
 from feewatch.llm.line_dedup import drop_shared_lines
 from feewatch.llm.packing import pack_documents
 from feewatch.llm.quality_rules import fit_rules, judge_quality
+from feewatch.llm.token_counts import count_tokens
 from feewatch.llm.token_store import read_tokens, write_tokens
 from feewatch.llm.url_filter import UrlModel, judge_urls
 from feewatch.session import fresh_dir
@@ -71,3 +74,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                           tokenizer_file("byte_bpe_50k.json"), end_id=0).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
         "sequence_id", "offset")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of unigram tokens of every document."""
+    return count_tokens(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item, its place and the edits in between."""
+    return find_items(*read_tables(spark, folder, "documents", "benchmark"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the least id of its group of near copies and its number of links."""
+    found = near_copies(read_table(spark, folder, "documents"))
+    first = found.groupBy("class").agg(F.min("doc_id").alias("class_id"))
+    return found.join(first, "class").select("doc_id", "class_id", "n_links")
