@@ -191,3 +191,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2,
         last = search(ready) if ready else docs.sparkSession.createDataFrame([], FOUND)
         found = last if found is None else found.union(last)
     return found
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2) -> DataFrame:
+    """The rows of ``docs`` in which no benchmark item is found."""
+    row = F.xxhash64("doc_id", "text")
+    found = find_items(docs.select(row.alias("doc_id"), "text"), benchmark, most_edits)
+    leaks = found.select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row).join(leaks, "_row", "left_anti").drop("_row")

@@ -181,3 +181,13 @@ def judge_quality(docs: DataFrame, rules: list[Rule], least_words: int = 20,
         keep = keep.when(rule.column(), False)
     return (with_statistics(docs).withColumn("base_failed", base)
             .withColumn("kept", keep.otherwise(True)))
+
+
+def drop_poor(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rows of ``docs`` that are kept, with their own columns."""
+    carried = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    # The row number keeps Spark from copying the statistics into the filter, where it would
+    # compute them anew for every word.
+    judged = judge_quality(carried, rules).select("doc_id", "kept",
+                                                  F.monotonically_increasing_id().alias("_number"))
+    return judged.where("kept and _number >= 0").select("doc_id.*")

@@ -14,14 +14,18 @@ from feewatch.llm.decontamination import find_items
 from feewatch.llm.jaccard_join import near_copies
 from feewatch.llm.line_dedup import drop_shared_lines
 from feewatch.llm.packing import pack_documents
+from feewatch.llm.quality_attention import AttentionModel, score_quality
 from feewatch.llm.quality_rules import fit_rules, judge_quality
+from feewatch.llm.samples import in_fold, labelled_texts
 from feewatch.llm.token_counts import count_tokens
 from feewatch.llm.token_store import read_tokens, write_tokens
+from feewatch.llm.toxicity import ToxicityModel, score_toxicity
 from feewatch.llm.url_filter import UrlModel, judge_urls
 from feewatch.session import fresh_dir
 from feewatch.sources.tables import read_table, read_tables
 
 LINE_BATCHES = 4
+LABELLED_ROWS = 5000  # the most labelled documents that a classifier learns from
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"),
              ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"),
@@ -91,3 +95,24 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     found = near_copies(read_table(spark, folder, "documents"))
     first = found.groupBy("class").agg(F.min("doc_id").alias("class_id"))
     return found.join(first, "class").select("doc_id", "class_id", "n_links")
+
+
+def _scored(spark: SparkSession, folder: str, label: str, folds: int, fold: int, fit,
+            score) -> DataFrame:
+    """Learn ``label`` outside one fold of the documents and score all of them."""
+    docs, labels = read_tables(spark, folder, "documents", "labels")
+    sample = labelled_texts(docs, labels, label, LABELLED_ROWS, ~in_fold(F.col("doc_id"), folds, fold))
+    rows = sorted((r.text, r.label) for r in sample.collect())
+    return score(docs, fit(rows)).select(
+        "doc_id", in_fold(F.col("doc_id"), folds, fold).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; a fifth of them is held out from learning."""
+    return _scored(spark, folder, "toxic", 5, 0, ToxicityModel.fit, score_toxicity)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality; a third of them is held out from learning."""
+    return _scored(spark, folder, "quality", 3, 1, AttentionModel.fit, score_quality)
