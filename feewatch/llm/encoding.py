@@ -9,6 +9,7 @@ makes words ambiguous go to the tokenizer whole, so the ids are the same in ever
 from __future__ import annotations
 
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -20,7 +21,15 @@ ODD_SPACE = re.compile("[\x1c-\x1f]")
 RUN_OF_SPACE = re.compile(r"\s\s|[\x00\x1c-\x1f]")
 # Words that could join the digit put between words, or that need care with letter categories.
 NEEDS_OWN_CALL = re.compile("[\\d\xb2\xb3\xb9\xbc-\xbe]|[^\x00-ɏ]|^$")
-MOST_WORDS = 600_000
+# Words of letters alone, and with one mark after them: letters and marks are never merged.
+LETTERS = re.compile("\0?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
+MARKED = re.compile("(\0?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([.,])")
+# Byte-level vocabularies write a byte as its Latin-1 character where that can be printed, and the
+# others in order from character 256 on.
+PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTED)}
+BLANK = chr(BYTE_CHARS[32])
+MOST_WORDS = 1_000_000
 
 
 class WordEncoder:
@@ -31,6 +40,7 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.spaced, self.known = spaced, {}
         self.mark = self._ids("0")
+        self.marks = {m: self._ids(m) for m in ".,"}
 
     def _ids(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -49,6 +59,22 @@ class WordEncoder:
         return word[1:] if word[:1] == "\0" else " " + word
 
     def _learn(self, words: set[str]) -> None:
+        """Remember new words; those that end in a mark are put together from word and mark."""
+        known, marked = self.known, []
+        for word in words:
+            parts = MARKED.fullmatch(word)
+            if parts:
+                marked.append((word, *parts.groups()))
+        alone = words.difference(w for w, _, _ in marked)
+        alone.update(base for _, base, _ in marked)
+        alone = alone.difference(known)
+        letters = [w for w in alone if LETTERS.fullmatch(w)]
+        self._ask_model(letters)
+        self._ask(alone.difference(letters))
+        for word, base, mark in marked:
+            known[word] = known[base] + self.marks[mark]
+
+    def _ask(self, words: set[str]) -> None:
         plain = [w for w in words if not NEEDS_OWN_CALL.search(w) and "\0" not in w]
         between = "0" if self.spaced else " 0 "
         mark = np.frombuffer(self.mark, "<u4")[0]
@@ -66,21 +92,28 @@ class WordEncoder:
             if word not in self.known:
                 self.known[word] = self._ids(self._as_written(word))
 
+    def _ask_model(self, words: list[str]) -> None:
+        """Words of letters are single pieces, so the merges apply to them directly."""
+        merge, known = self.tokenizer.model.tokenize, self.known
+        for word in words:
+            text = self._as_written(word) if self.spaced else word.lower()
+            if text.isascii():
+                text = text.replace(" ", BLANK)
+            else:
+                text = text.encode().decode("latin-1").translate(BYTE_CHARS)
+            ids = [t.id for t in merge(text)]
+            known[word] = struct.pack(f"<{len(ids)}I", *ids)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, in order."""
-        out = []
-        for text in texts:
-            words = self._words(text)
-            if words is None:
-                out.append(self._ids(text))
-                continue
-            new = set(words).difference(self.known)
-            if new:
-                if len(self.known) + len(new) > MOST_WORDS:
-                    self.known, new = {}, set(words)
-                self._learn(new)
-            out.append(b"".join(map(self.known.__getitem__, words)))
-        return out
+        words = [self._words(text) for text in texts]
+        new = set().union(*(w for w in words if w)).difference(self.known)
+        if len(self.known) + len(new) > MOST_WORDS:
+            self.known, new = {}, set().union(*(w for w in words if w))
+        self._learn(new)
+        known = self.known.__getitem__
+        return [self._ids(text) if some is None else b"".join(map(known, some))
+                for text, some in zip(texts, words)]
 
 
 @lru_cache(maxsize=2)

@@ -63,7 +63,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
                                   max(known, default=None), sum(counts), ids, offsets, counts,
                                   b"".join(frames))], columns=columns)
 
-        for batch in batches:
+        for batch in (b.iloc[at:at + 500] for b in batches for at in range(0, len(b), 500)):
             texts = batch["text"].fillna("").tolist()
             for doc_id, has_id, data in zip(batch["doc_id"].tolist(), batch["doc_id"].notna(),
                                             encode(texts)):
