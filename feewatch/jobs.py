@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feewatch import models
+from feewatch import ledgers, models
 from feewatch.operators import (analytics, control, impact, quality, reviews, schedule,
                                summaries, tariffs)
 from feewatch.operators.skew import join_on_hot_keys
@@ -19,7 +19,7 @@ from feewatch.plans import reports
 from feewatch.schemas import OPERATIONS, RAW_TABLES
 from feewatch.session import fresh_dir
 from feewatch.sources import catalog, files
-from feewatch.sources.tables import control_inputs, read_table
+from feewatch.sources.tables import control_inputs, read_table, table_path
 from feewatch.streaming import control as streaming
 
 
@@ -374,7 +374,7 @@ def control_report_from_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streaming ----------------------------------------------------------------------------------
 
 def _stream_inputs(spark: SparkSession, data_dir: str):
-    return (streaming.operations_stream(spark, data_dir, "operations.parquet"),
+    return (streaming.table_stream(spark, table_path(data_dir, "operations")),
             read_table(spark, data_dir, "tariff_rules"),
             read_table(spark, data_dir, "actual_charges"))
 
@@ -402,6 +402,33 @@ def streaming_weekly_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming.weekly_loss(streaming.current_totals(spark, folder + "/totals"))
 
 
+# --- ledgers ------------------------------------------------------------------------------------
+
+def charge_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One charge per operation: its tariff fee, times the factor that a case label gives."""
+    ops, rules = read_table(spark, data_dir, "operations"), read_table(spark, data_dir, "tariff_rules")
+    rated = ledgers.rate_operations(ledgers.one_row_per_operation(ops), rules)
+    factors = read_table(spark, data_dir, "case_labels").select("operation_id", "fee_factor")
+    return ledgers.charge_ledger(rated.join(factors, "operation_id", "left"),
+                                 ledgers.billed_fee(F.col("fee_factor")))
+
+
+def _operation_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledgers.operation_fees(control_table(spark, data_dir))
+
+
+def adjustment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manual adjustments that follow from the control and the case labels."""
+    labels = ledgers.case_kinds(read_table(spark, data_dir, "case_labels"), "adjustment_lag")
+    return ledgers.adjustment_ledger(_operation_fees(spark, data_dir), labels)
+
+
+def incident_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review incidents that follow from the control and the case labels."""
+    labels = ledgers.case_kinds(read_table(spark, data_dir, "case_labels"), "review_lag")
+    return ledgers.incident_ledger(_operation_fees(spark, data_dir), labels)
+
+
 # --- learned scores -----------------------------------------------------------------------------
 
 def issue_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,6 +438,11 @@ def issue_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
                                     read_table(spark, data_dir, "confirmed_incidents"))
 
 
+def review_lag_by_issue_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.review_lag_by_issue_type(read_table(spark, data_dir, "confirmed_incidents"),
+                                            read_table(spark, data_dir, "operations"))
+
+
 # --- further billing-side checks ----------------------------------------------------------------
 
 def income_fee_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

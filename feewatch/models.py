@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feewatch.operators.skew import join_on_hot_keys
 
 CATEGORICAL = ["control_status", "product_type", "channel", "risk_profile"]
-NUMERIC = ["log_abs_diff", "log_loss", "log_overcharge", "relative_diff_clipped", "is_deviation",
+NUMERIC = ["log_abs_diff", "log_loss", "log_overcharge", "log_relative_diff", "is_deviation",
            "segment_differs", "zero_billed", "rows"]
 
 
@@ -34,7 +34,8 @@ def operation_features(expected_actual: DataFrame, customers: DataFrame) -> Data
         F.max_by(F.struct("customer_id", "client_segment", "product_type", "channel",
                           "control_status", "abs_fee_diff", "potential_loss",
                           "overcharge_amount", "relative_diff", "is_deviation", "actual_fee"),
-                 F.struct("priority_amount", "actual_fee")).alias("_op"))
+                 F.struct(F.coalesce(F.col("operation_status") == "posted", F.lit(False)),
+                          "priority_amount", "actual_fee")).alias("_op"))
     flat = per_op.select("operation_id", "rows", "_op.*")
     profile = customers.select("customer_id",
                                F.col("client_segment").alias("_customer_segment"),
@@ -46,8 +47,7 @@ def operation_features(expected_actual: DataFrame, customers: DataFrame) -> Data
         _log1p("abs_fee_diff").alias("log_abs_diff"),
         _log1p("potential_loss").alias("log_loss"),
         _log1p("overcharge_amount").alias("log_overcharge"),
-        F.greatest(F.least(F.col("relative_diff"), F.lit(5.0)), F.lit(-5.0))
-        .alias("relative_diff_clipped"),
+        (F.signum("relative_diff") * F.log1p(F.abs("relative_diff"))).alias("log_relative_diff"),
         F.col("is_deviation").cast("double").alias("is_deviation"),
         (~F.col("client_segment").eqNullSafe(F.col("_customer_segment"))).cast("double")
         .alias("segment_differs"),

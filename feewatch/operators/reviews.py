@@ -108,3 +108,20 @@ __all__ = [
     "adjustment_reconciliation", "unadjusted_deviations", "unapproved_waivers",
     "incident_loss_reconciliation", "control_vs_incidents",
 ]
+
+
+def review_lag_by_issue_type(incidents: DataFrame, operations: DataFrame) -> DataFrame:
+    """Days from operation to review per issue type: median and 90th percentile of the cases.
+
+    Repeated operations count with their earliest date.  Percentiles are lags that occur; Spark
+    merges counts per lag, so no issue type is gathered in one task.
+    """
+    dates = (operations.where(F.col("operation_date").isNotNull())
+             .join(incidents.select("operation_id").distinct(), "operation_id", "left_semi")
+             .groupBy("operation_id").agg(F.min("operation_date").alias("_date")))
+    lags = incidents.join(dates, "operation_id").select(
+        "issue_type", F.datediff("review_date", "_date").alias("_lag"))
+    return lags.groupBy("issue_type").agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.expr("percentile_disc(0.5) within group (order by _lag)").cast("int").alias("median_days"),
+        F.expr("percentile_disc(0.9) within group (order by _lag)").cast("int").alias("p90_days"))

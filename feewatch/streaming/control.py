@@ -44,6 +44,23 @@ def operations_stream(spark: SparkSession, folder: str, file_glob: str = "*.parq
             .option("pathGlobFilter", file_glob).parquet(folder))
 
 
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Operations of one stored table as a stream: a folder of part files or a single file.
+
+    A path without files fails here instead of giving an empty stream.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        raise FileNotFoundError(f"no operations to stream: {path}")
+    if fs.isFile(jvm_path):
+        folder, name = path.rsplit("/", 1)
+        return operations_stream(spark, folder, name)
+    if not any(f.getPath().getName().endswith(".parquet") for f in fs.listStatus(jvm_path)):
+        raise FileNotFoundError(f"no part files to stream: {path}")
+    return operations_stream(spark, path)
+
+
 def control_of_batch(operations: DataFrame, rules: DataFrame, charges: DataFrame) -> DataFrame:
     """The control of one micro-batch: its charges are cut to its operation ids first."""
     ids = broadcast_if_small(operations.select("operation_id").distinct())
@@ -169,7 +186,7 @@ def start_weekly_loss(operations: DataFrame, rules: DataFrame, charges: DataFram
                              available_now=available_now)
 
 
-__all__ = ["operations_stream", "control_of_batch", "start_control_sink", "read_control_sink",
+__all__ = ["operations_stream", "table_stream", "control_of_batch", "start_control_sink", "read_control_sink",
            "start_totals_sink",
            "current_totals", "product_summary", "weekly_loss", "start_product_summary",
            "start_weekly_loss"]

@@ -36,22 +36,14 @@ def test_published_fees(spark, fee_type, rate, fixed, min_fee, max_fee, amount,
     assert got == D(fee)
 
 
-def test_capped_fee_and_undercharge(spark):
-    rules = rules_df(spark, [rule("TR_1", "2025-01-01", "2025-12-31", rate="0.01", min_fee="100",
-                                  max_fee="5000", product="domestic_transfers",
-                                  op_type="external_transfer", channel="mobile",
-                                  version="v2025")])
-    ops = ops_df(spark, [operation("OP_1", "2025-02-01", amount="100000",
-                                   product="domestic_transfers", op_type="external_transfer",
-                                   channel="mobile")])
-    charges = charges_df(spark, [charge("OP_1", "500", applied="TR_1", version="engine_v2")])
-    row = control.build_expected_actual(ops, rules, charges).first()
-    assert (row.expected_fee, row.actual_fee, row.potential_loss, row.control_status) == (
-        D("1000.00"), D("500.00"), D("500.00"), "undercharged_potential_loss")
-    capped = rules_df(spark, [rule("TR_2", "2025-01-01", "2025-12-31", rate="0.01",
-                                   min_fee="100", max_fee="500", product="domestic_transfers",
-                                   op_type="external_transfer", channel="mobile")])
-    assert control.price_operations(ops, capped).first().expected_fee == D("500.00")
+def test_cap_wins_over_minimum_and_the_rest_is_lost(spark):
+    # 2.5% of 840 is 21, plus 1.50; the minimum raises it to 30 and the cap brings it to 27.
+    rules = rules_df(spark, [rule("TR_7", "2024-03-01", "2024-09-30", rate="0.025", fixed="1.50",
+                                  min_fee="30", max_fee="27")])
+    ops = ops_df(spark, [operation("OP_9", "2024-06-15", amount="840")])
+    row = control.build_expected_actual(ops, rules, charges_df(spark, [charge("OP_9", "12.25")])).first()
+    assert row.expected_fee == D("27.00")
+    assert row.potential_loss == D("14.75") and row.is_deviation == 1
 
 
 @pytest.mark.parametrize("billed, status", [("100.01", "matched"),
