@@ -27,9 +27,14 @@ SHARD = ("part int, shard int, dictionary string, first_doc long, last_doc long,
 
 def train_dictionary(docs: DataFrame, tokenizer: str, spaced: bool, end: bytes,
                      sample_rows: int = 500, size: int = 64 << 10) -> bytes:
-    """A dictionary from at most ``sample_rows`` documents; empty where they are too few to learn."""
+    """A dictionary from at most ``sample_rows`` documents; empty where they are too few to learn.
+
+    Ids are picked first, so that only the picked texts reach the driver.
+    """
+    picked = (docs.where(F.col("doc_id").isNotNull()).select("doc_id")
+              .orderBy(F.xxhash64("doc_id")).limit(sample_rows).distinct())
     rows = (docs.where(F.length("text") > 0).select("doc_id", "text")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).collect())
+            .join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"]).collect())
     samples = [ids + end for ids in encoder(tokenizer, spaced).encode([r.text for r in rows])]
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
