@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from feewatch import ledgers, models
 from feewatch.operators import (analytics, control, impact, quality, reviews, schedule,
                                summaries, tariffs)
-from feewatch.operators.skew import join_on_hot_keys
 from feewatch.plans import reports
 from feewatch.schemas import OPERATIONS, RAW_TABLES
 from feewatch.session import fresh_dir
@@ -257,8 +256,9 @@ def reopened_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjustment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.adjustment_reconciliation(read_table(spark, data_dir, "manual_adjustments"),
-                                             control_table(spark, data_dir))
+    adjustments = read_table(spark, data_dir, "manual_adjustments")
+    return reviews.adjustment_reconciliation(
+        adjustments, control.control_of_ids(adjustments, *control_inputs(spark, data_dir)))
 
 
 def unadjusted_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,18 +267,21 @@ def unadjusted_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unapproved_waivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.unapproved_waivers(read_table(spark, data_dir, "manual_adjustments"),
-                                      control_table(spark, data_dir))
+    waivers = reviews.open_waivers(read_table(spark, data_dir, "manual_adjustments"))
+    return reviews.unapproved_waivers(
+        waivers, control.control_of_ids(waivers, *control_inputs(spark, data_dir)))
 
 
 def incident_loss_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    issues = reviews.real_issues(read_table(spark, data_dir, "confirmed_incidents"))
     return reviews.incident_loss_reconciliation(
-        read_table(spark, data_dir, "confirmed_incidents"), control_table(spark, data_dir))
+        issues, control.control_of_ids(issues, *control_inputs(spark, data_dir)))
 
 
 def control_vs_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.control_vs_incidents(read_table(spark, data_dir, "confirmed_incidents"),
-                                        control_table(spark, data_dir))
+    incidents = read_table(spark, data_dir, "confirmed_incidents")
+    return reviews.control_vs_incidents(
+        incidents, control.control_of_ids(incidents, *control_inputs(spark, data_dir)))
 
 
 # --- tariff schedule and rule health ------------------------------------------------------------
@@ -456,10 +459,9 @@ def engine_version_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fee_deviation_by_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control measures per customer risk profile (unknown customers form the null group)."""
-    profiles = read_table(spark, data_dir, "customers").select("customer_id", "risk_profile")
-    with_profile = join_on_hot_keys(control_table(spark, data_dir), profiles, "customer_id",
-                                    "left")
-    return summaries.deviation_summary(with_profile, ["risk_profile"])
+    return summaries.summary_by_lookup(control_table(spark, data_dir),
+                                       read_table(spark, data_dir, "customers"),
+                                       "customer_id", "risk_profile")
 
 
 def top_overcharged_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,9 @@ def sequential_ids(expected_actual: DataFrame, prefix: str = "CASE_", width: int
     """
     order = [F.asc_nulls_last("operation_date"), F.asc_nulls_first("operation_id"),
              F.asc_nulls_first("actual_fee"), F.asc_nulls_first("operation_status")]
-    numbered = with_positions(deviations_only(expected_actual), order, "_position")
+    cases = deviations_only(expected_actual).select(
+        "operation_id", "operation_date", "operation_status", "actual_fee", "priority_amount")
+    numbered = with_positions(cases, order, "_position")
     case_id = F.concat(F.lit(prefix), F.format_string(f"%0{width}d", F.col("_position")))
     return numbered.select(case_id.alias("case_id"), "operation_id", "operation_date",
                            "actual_fee", "priority_amount")

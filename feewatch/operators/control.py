@@ -123,6 +123,14 @@ def build_expected_actual(operations: DataFrame, rules: DataFrame, charges: Data
     return checked.select(*EXPECTED_ACTUAL_COLUMNS)
 
 
+def control_of_ids(ids: DataFrame, operations: DataFrame, rules: DataFrame, charges: DataFrame
+                   ) -> DataFrame:
+    """The control of the operations that ``ids`` names; both fact tables are cut before they meet."""
+    wanted = ids.select("operation_id")
+    return build_expected_actual(operations.join(wanted, "operation_id", "left_semi"), rules,
+                                 charges.join(wanted, "operation_id", "left_semi"))
+
+
 def deviations_only(expected_actual: DataFrame) -> DataFrame:
     """Rows flagged as deviations: missing rules of any status, posted rows beyond tolerance."""
     return expected_actual.where(F.col("is_deviation") == 1)
@@ -131,5 +139,5 @@ def deviations_only(expected_actual: DataFrame) -> DataFrame:
 __all__ = [
     "DEFAULT_TOLERANCE", "coerce_fee", "coerce_inputs", "expected_fee_column", "price_operations",
     "attach_charges", "add_fee_variance", "add_control_status", "build_expected_actual",
-    "deviations_only",
+    "control_of_ids", "deviations_only",
 ]

@@ -3,10 +3,10 @@
 Adjustments record what staff changed by hand (billed minus tariff fee, as a rule); incidents record
 what reviewers concluded.  These operators line both up with the operation-level control table.
 
-Where a check needs one figure per operation (the largest loss, whether any row deviates), the
-control table is first cut to the operations the small side names (a semi join) and aggregated per
-id with partial aggregation, so no operation's rows are gathered whole and the full control table
-is never shuffled by id only to be thrown away.
+The checks need the control only for operations that an adjustment or incident names, so give them
+``control_of_ids`` of these rows rather than the whole control table.  Where a check needs one figure
+per operation (the largest loss, whether any row deviates), partial aggregation finds it, so no
+operation's rows are gathered whole.
 """
 
 from __future__ import annotations
@@ -24,11 +24,15 @@ def _tol(tolerance) -> F.Column:
     return F.lit(Decimal(str(tolerance))).cast(MONEY)
 
 
-def per_operation(expected_actual: DataFrame, wanted_ids: DataFrame, **aggs) -> DataFrame:
-    """One row per operation id in ``wanted_ids`` that the control table holds, with ``aggs``."""
-    ids = wanted_ids.select("operation_id").distinct()
-    cut = expected_actual.join(ids, "operation_id", "left_semi")
-    return cut.groupBy("operation_id").agg(*[expr.alias(name) for name, expr in aggs.items()])
+def open_waivers(adjustments: DataFrame) -> DataFrame:
+    """Manual waivers that nobody approved."""
+    return adjustments.where((F.col("adjustment_reason") == "manual_waiver")
+                             & (F.col("approved_flag") == 0))
+
+
+def real_issues(incidents: DataFrame) -> DataFrame:
+    """Incidents whose review confirmed an issue."""
+    return incidents.where(F.col("real_issue") == 1)
 
 
 def incident_rate_by_issue_type(incidents: DataFrame) -> DataFrame:
@@ -74,10 +78,9 @@ def unadjusted_deviations(expected_actual: DataFrame, adjustments: DataFrame) ->
 
 def unapproved_waivers(adjustments: DataFrame, expected_actual: DataFrame) -> DataFrame:
     """Unapproved manual waivers with the largest loss the control sees on their operation."""
-    waivers = adjustments.where((F.col("adjustment_reason") == "manual_waiver")
-                                & (F.col("approved_flag") == 0))
-    losses = per_operation(expected_actual, waivers, potential_loss=F.max("potential_loss"))
-    return (waivers.join(losses, "operation_id", "left")
+    losses = expected_actual.groupBy("operation_id").agg(
+        F.max("potential_loss").alias("potential_loss"))
+    return (open_waivers(adjustments).join(losses, "operation_id", "left")
             .select("adjustment_id", "operation_id", "adjustment_date", "adjustment_amount",
                     "potential_loss"))
 
@@ -85,17 +88,18 @@ def unapproved_waivers(adjustments: DataFrame, expected_actual: DataFrame) -> Da
 def incident_loss_reconciliation(incidents: DataFrame, expected_actual: DataFrame,
                                  tolerance=DEFAULT_TOLERANCE) -> DataFrame:
     """Confirmed losses of real issues next to the loss the control computes."""
-    real = incidents.where(F.col("real_issue") == 1)
-    losses = per_operation(expected_actual, real, potential_loss=F.max("potential_loss"))
+    losses = expected_actual.groupBy("operation_id").agg(
+        F.max("potential_loss").alias("potential_loss"))
     gap = (F.col("confirmed_loss") - F.col("potential_loss")).cast(MONEY)
-    return (real.join(losses, "operation_id", "left")
+    return (real_issues(incidents).join(losses, "operation_id", "left")
             .select("case_id", "operation_id", "issue_type", "confirmed_loss", "potential_loss",
                     gap.alias("loss_gap"), (F.abs(gap) <= _tol(tolerance)).alias("agrees")))
 
 
 def control_vs_incidents(incidents: DataFrame, expected_actual: DataFrame) -> DataFrame:
     """Agreement of the deviation flag with reviewers' outcomes, per issue type and flag."""
-    flags = per_operation(expected_actual, incidents, flagged=F.max("is_deviation") == 1)
+    flags = expected_actual.groupBy("operation_id").agg(
+        (F.max("is_deviation") == 1).alias("flagged"))
     cases = incidents.join(flags, "operation_id", "inner")
     return cases.groupBy("issue_type", "flagged").agg(
         F.count(F.lit(1)).alias("cases"),
@@ -104,7 +108,7 @@ def control_vs_incidents(incidents: DataFrame, expected_actual: DataFrame) -> Da
 
 
 __all__ = [
-    "per_operation", "incident_rate_by_issue_type", "reopened_incidents",
+    "open_waivers", "real_issues", "incident_rate_by_issue_type", "reopened_incidents",
     "adjustment_reconciliation", "unadjusted_deviations", "unapproved_waivers",
     "incident_loss_reconciliation", "control_vs_incidents",
 ]

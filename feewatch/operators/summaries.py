@@ -21,9 +21,12 @@ def _sum_money(col: str) -> Column:
     return F.sum(col).cast(MONEY_SUM)
 
 
-def summary_measures() -> list[Column]:
-    """The ten measures over all rows of a group, in published order."""
-    rows = F.count(F.lit(1))
+def summary_measures(rows: Column | None = None) -> list[Column]:
+    """The ten measures over all rows of a group, in published order.
+
+    Over rows that are sums themselves, ``rows`` gives the number of rows behind them.
+    """
+    rows = F.count(F.lit(1)) if rows is None else rows
     deviations = F.sum("is_deviation").cast("long")
     return [
         rows.alias("operations"),
@@ -48,6 +51,21 @@ def deviation_summary(expected_actual: DataFrame, group_cols: list[str | Column]
     return expected_actual.groupBy(*group_cols).agg(*summary_measures())
 
 
+def summary_by_lookup(expected_actual: DataFrame, lookup: DataFrame, key: str, group_col: str
+                      ) -> DataFrame:
+    """The ten measures per ``group_col`` of ``lookup``, which is found by ``key``.
+
+    The rows are summed per key before the join, so a key with many rows crosses it as one row.
+    Keys that the lookup lacks form the null group.
+    """
+    summed = ["is_deviation", "amount", "expected_fee", "actual_fee", "fee_diff", "abs_fee_diff",
+              "potential_loss", "overcharge_amount"]
+    per_key = expected_actual.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"),
+                                               *[F.sum(c).alias(c) for c in summed])
+    return (per_key.join(lookup.select(key, group_col), key, "left").groupBy(group_col)
+            .agg(*summary_measures(F.sum("_rows"))))
+
+
 def fee_deviation_by_month(expected_actual: DataFrame) -> DataFrame:
     return deviation_summary(expected_actual, [month_start(F.col("operation_date")).alias("month")])
 
