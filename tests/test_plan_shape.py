@@ -1,5 +1,7 @@
 """The physical plans keep the properties the library relies on at scale."""
 
+import pytest
+
 from feewatch import jobs
 
 
@@ -42,6 +44,19 @@ def test_summaries_aggregate_partially(spark, sf001):
     assert "partial_sum" in plan
 
 
+@pytest.mark.parametrize("job", [jobs.adjustment_reconciliation, jobs.unapproved_waivers,
+                                 jobs.incident_loss_reconciliation, jobs.control_vs_incidents])
+def test_reviews_cut_operations_and_charges_before_they_meet(spark, sf001, job):
+    lines = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :+-"))
+
+    cuts = [depth(line) for line in lines if "Join LeftSemi" in line]
+    meeting = [depth(line) for line in lines if "_charge_operation_id" in line and "Join" in line]
+    assert len(cuts) == 2 and len(meeting) == 1 and min(cuts) > meeting[0]
+
+
 def test_micro_batch_cuts_charges_with_a_broadcast_id_set(spark, sf001):
     from feewatch.sources.tables import read_table
     from feewatch.streaming.control import control_of_batch
