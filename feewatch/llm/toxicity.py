@@ -128,14 +128,16 @@ class Grammar:
 
 
 def learn_stems(rows: list[tuple[str, int]], sizes: tuple[int, ...] = (4, 5, 6, 7, 8),
-                most: int = 200, least_texts: int = 3, clean_cost: int = 3) -> list[tuple[str, int, str]]:
+                most: int = 200, least_texts: int = 3, clean_cost: int = 3,
+               least_contexts: int = 6) -> list[tuple[str, int, str]]:
     """Word beginnings that set toxic texts apart, by greedy covering.
 
     Each stem, held once or at least twice, must add more toxic texts than ``clean_cost`` times
     the clean texts it also meets.  Covering passes over words that merely stand in copies of
-    texts already explained.
+    texts already explained.  Stems that no clean text holds join as well if they follow at least
+    ``least_contexts`` different words: insults stand anywhere, words of copies in one place.
     """
-    toxic_texts, clean = defaultdict(set), Counter()
+    toxic_texts, clean, contexts = defaultdict(set), Counter(), defaultdict(set)
 
     def held(text: str) -> set[tuple[str, int]]:
         times = Counter()
@@ -149,6 +151,11 @@ def learn_stems(rows: list[tuple[str, int]], sizes: tuple[int, ...] = (4, 5, 6,
         if label:
             for stem in held(text):
                 toxic_texts[stem].add(i)
+            words = _plain(text)[1].split()
+            for before, word in zip(["", *words], words):
+                for size in sizes:
+                    if len(word) >= size:
+                        contexts[word[:size]].add(before)
     toxic_texts = {s: t for s, t in toxic_texts.items() if len(t) >= least_texts}
     for text, label in rows:
         if not label:
@@ -162,6 +169,13 @@ def learn_stems(rows: list[tuple[str, int]], sizes: tuple[int, ...] = (4, 5, 6,
             break
         chosen.append((*best, DOUBTFUL if clean[best] else INSULT))
         left = {s: rest for s, t in left.items() if len(rest := t - covered) > clean_cost * clean[s]}
+    known = {stem for stem, _, _ in chosen}
+    for stem, times in sorted(toxic_texts):
+        if (times == 1 and not clean[stem, 1] and len(toxic_texts[stem, 1]) >= least_contexts
+                and len(contexts[stem]) >= least_contexts
+                and not any(stem[:size] in known for size in sizes)):
+            known.add(stem)
+            chosen.append((stem, 1, INSULT))
     return chosen
 
 

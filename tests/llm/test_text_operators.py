@@ -222,3 +222,15 @@ def test_empty_tables(spark, docs):
     assert jaccard_join.near_copies(none).count() == 0
     assert line_dedup.drop_shared_lines(none).count() == 0
     assert packing.pack_documents(none, tokenizer("byte_bpe_50k.json"), 0).count() == 0
+
+
+def test_insults_are_learned_beside_more_common_ones():
+    """Made-up texts: every toxic one holds the common insult, some a rarer one as well."""
+    rng = random.Random(9)
+    rows = [(" ".join(rng.choices(WORDS, k=30)), 0) for _ in range(60)]
+    for i in range(40):
+        words = rng.choices(WORDS, k=30) + ["dummkopf"] + ["blockhead"] * (i % 4 == 0)
+        rng.shuffle(words)
+        rows.append((" ".join(words), 1))
+    stems = {stem for stem, _, _ in toxicity.learn_stems(rows)}
+    assert any("blockhead".startswith(s) for s in stems) and any("dummkopf".startswith(s) for s in stems)
