@@ -13,8 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feewatch.llm.components import stored
 from feewatch.session import fresh_dir
 
+SHARES = 1000
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -67,22 +69,31 @@ class LineRuns:
             level += 1
 
     def frequent(self, least_docs: int) -> DataFrame:
-        """Keys that at least ``least_docs`` documents of all batches hold."""
+        """``key, docs`` of the keys that at least ``least_docs`` documents of all batches hold."""
         paths = [p for level in self.levels for p in level]
         return (self._read(paths).groupBy("key").agg(F.sum("docs").alias("docs"))
-                .where(F.col("docs") >= least_docs).select("key"))
+                .where(F.col("docs") >= least_docs))
 
     def drop_frequent(self, docs: DataFrame, least_docs: int) -> DataFrame:
         """``docs`` without its frequent lines, plus ``n_lines`` and ``n_dropped``.
 
-        Only hashes of lines meet the runs.  A key that very many documents hold is one row of
-        the runs, and its matches spread over the documents' partitions when they are gathered by
-        row.  A row left without lines keeps the empty text.
+        Only hashes of lines meet the runs.  A key with more than a thousandth of all matches is cut
+        into slices by document, so no task gets more than that share.  There are fewer than
+        ``SHARES`` such keys, which bounds their broadcast.  A row left without lines keeps the
+        empty text.
         """
+        frequent = stored(self.frequent(least_docs), "frequent_lines")
+        share = max(1, (frequent.agg(F.sum("docs")).first()[0] or 0) // SHARES)
+        frequent = frequent.select("key", F.ceil(F.col("docs") / share).alias("slices"))
+        hot = F.broadcast(frequent.where("slices > 1"))
+        slices = frequent.select("key", F.explode(F.sequence(F.lit(1).cast("long"), "slices"))
+                                 .alias("slice"))
         numbered = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
         found = (numbered.select("_row", F.explode(_keys(F.col("text"), self.least_chars))
                                  .alias("key"))
-                 .join(self.frequent(least_docs), "key")
+                 .join(hot, "key", "left")
+                 .withColumn("slice", F.pmod("_row", F.coalesce("slices", F.lit(1))) + 1)
+                 .join(slices, ["key", "slice"])
                  .groupBy("_row").agg(F.collect_set("key").alias("_frequent")))
         lines = _lines(F.col("text"))
         kept = F.when(F.col("_frequent").isNull(), lines).otherwise(F.filter(

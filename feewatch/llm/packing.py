@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from feewatch.llm.encoding import encoder
 from feewatch.session import fresh_dir
 
+BLOCK = 1000  # the most pieces that share a join key
 PIECE = "doc_id long, piece int, start long, length int, ids binary, part int, place long"
 PLAN = "length int, first long, last long, per_sequence long, sequence long, room long"
 
@@ -133,14 +134,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 204
     by_part = stored.groupBy("length", "part").agg(F.count(F.lit(1)).alias("pieces"))
     before = (Window.partitionBy("length").orderBy("part")
               .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = by_part.select("length", "part",
-                           F.coalesce(F.sum("pieces").over(before), F.lit(0)).alias("before"))
+    ranks = (by_part.withColumn("before", F.coalesce(F.sum("pieces").over(before), F.lit(0)))
+             .select("length", "part", "before", F.explode(F.sequence(
+                 F.lit(0).cast("long"), F.floor((F.col("pieces") - 1) / BLOCK))).alias("block")))
     counts = {r.length: r.n for r in by_part.groupBy("length").agg(F.sum("pieces").alias("n"))
               .collect()}  # a row per length, so at most ``size`` rows
     plan = spark.createDataFrame(plan_sequences(counts, size), PLAN)
     rank = F.col("before") + F.col("place")
     order = rank - F.col("first")
-    return (stored.join(ranks, ["length", "part"])
+    return (stored.withColumn("block", F.floor(F.col("place") / BLOCK))
+            .join(ranks, ["length", "part", "block"])
             .join(F.broadcast(plan), "length")  # ranges: about a dozen per length at most
             .where((rank >= F.col("first")) & (rank <= F.col("last")))
             .select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids",
