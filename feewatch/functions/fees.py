@@ -14,7 +14,7 @@ script, and they disagree on edge cases:
 * ``semantics="sql"`` (default): any other fee type prices at 0, and a negative raw fee (a refund)
   is raised to ``min_fee`` even when that is 0.
 * ``semantics="dataframe"``: any other fee type uses the rate formula, and ``min_fee`` only applies
-  when it is above 0, so a refund keeps its negative fee.
+  when it is above 0, so a refund keeps its negative fee.  Null rates and fees count as 0.
 
 The expression stays inside whole-stage code generation: no Python runs per row.
 """
@@ -52,6 +52,10 @@ def calculate_fee(amount: Column, fee_type: Column, rate: Column, fixed_fee: Col
     """Price one operation under one rule; returns DECIMAL(18,2). A null amount counts as 0."""
     check_semantics(semantics)
     amt = F.coalesce(amount, F.lit(Decimal("0.00")))
+    if semantics == "dataframe":
+        zero = F.lit(Decimal("0.00"))
+        rate, fixed_fee, min_fee, max_fee = [F.coalesce(c, zero) for c in (rate, fixed_fee, min_fee,
+                                                                           max_fee)]
     raw = amt * rate + fixed_fee
     if semantics == "sql":
         floored = F.greatest(raw, min_fee)

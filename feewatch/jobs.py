@@ -8,13 +8,15 @@ return what they stored, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feewatch import ledgers, models
-from feewatch.operators import (analytics, control, impact, quality, reviews, schedule,
+from feewatch.operators import (analytics, causes, control, impact, quality, reviews, schedule,
                                summaries, tariffs)
-from feewatch.plans import reports
+from feewatch.plans import guarded, reports
 from feewatch.schemas import OPERATIONS, RAW_TABLES
 from feewatch.session import fresh_dir
 from feewatch.sources import catalog, files
@@ -22,6 +24,9 @@ from feewatch.sources.tables import control_inputs, read_table, table_path
 from feewatch.streaming import control as streaming
 
 
+log = logging.getLogger(__name__)
+
+
 def control_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operation-level control table over the folder's operations, rules and charges."""
     ops, rules, charges = control_inputs(spark, data_dir)
@@ -66,7 +71,9 @@ def expected_fee(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     ops, rules = read_table(spark, data_dir, "operations"), read_table(spark, data_dir, "tariff_rules")
-    return tariffs.rate_by_version(ops, rules)
+    rated = tariffs.rate_by_version(ops, rules)
+    log.info("operations without a rule of their version: %d", tariffs.count_unrated(rated))
+    return rated
 
 
 def version_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,6 +453,30 @@ def review_lag_by_issue_type(spark: SparkSession, data_dir: str) -> DataFrame:
                                             read_table(spark, data_dir, "operations"))
 
 
+# --- causes and what remains lost ---------------------------------------------------------------
+
+def loss_cause_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return causes.loss_cause_attribution(*control_inputs(spark, data_dir))
+
+
+def net_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return causes.net_leakage(control_table(spark, data_dir),
+                              read_table(spark, data_dir, "manual_adjustments"),
+                              read_table(spark, data_dir, "confirmed_incidents"))
+
+
+def rule_in_force_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return causes.rule_in_force_changes(read_table(spark, data_dir, "operations"),
+                                        read_table(spark, data_dir, "tariff_rules"),
+                                        read_table(spark, data_dir, "confirmed_incidents"))
+
+
+def clean_control_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control of rows that the fixed schema accepts; the others go to a quarantine."""
+    return guarded.clean_control(spark, *control_inputs(spark, data_dir),
+                                 fresh_dir(spark, "clean_control"))
+
+
 # --- further billing-side checks ----------------------------------------------------------------
 
 def income_fee_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feewatch.operators.skew import join_on_hot_keys
+from feewatch.sources.tables import stored
 
 CATEGORICAL = ["control_status", "product_type", "channel", "risk_profile"]
 NUMERIC = ["log_abs_diff", "log_loss", "log_overcharge", "log_relative_diff", "is_deviation",
@@ -96,7 +97,7 @@ def score_operations(model: PipelineModel, features: DataFrame,
 def issue_risk_scores(expected_actual: DataFrame, customers: DataFrame,
                       incidents: DataFrame) -> DataFrame:
     """Fit on reviewed operations and score every operation."""
-    features = operation_features(expected_actual, customers)
+    features = stored(operation_features(expected_actual, customers), "issue_features")
     model = fit_issue_model(features, review_labels(incidents))
     return score_operations(model, features)
 

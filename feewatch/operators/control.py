@@ -117,6 +117,11 @@ def build_expected_actual(operations: DataFrame, rules: DataFrame, charges: Data
                           broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """The operation-level fee control table with its 22 published columns."""
     priced = price_operations(operations, rules, semantics, broadcast_limit)
+    return control_of_priced(priced, charges, tolerance)
+
+
+def control_of_priced(priced: DataFrame, charges: DataFrame, tolerance=DEFAULT_TOLERANCE) -> DataFrame:
+    """The control table from operations that carry their rule and ``expected_fee``."""
     priced = priced.select(*[c for c in EXPECTED_ACTUAL_COLUMNS[:12]], "expected_fee")
     charged = attach_charges(priced, charges)
     checked = add_control_status(add_fee_variance(charged, tolerance), tolerance)
@@ -139,5 +144,5 @@ def deviations_only(expected_actual: DataFrame) -> DataFrame:
 __all__ = [
     "DEFAULT_TOLERANCE", "coerce_fee", "coerce_inputs", "expected_fee_column", "price_operations",
     "attach_charges", "add_fee_variance", "add_control_status", "build_expected_actual",
-    "control_of_ids", "deviations_only",
+    "control_of_priced", "control_of_ids", "deviations_only",
 ]

@@ -1,34 +1,38 @@
 """Keeping a stored operation-level table current, batch by batch, instead of rebuilding it.
 
-The stored table is split into ``buckets`` by a hash of ``operation_id``, so all rows of one id
-live in one bucket.  Layout under the store folder (on shared storage):
+The stored table and everything received are split into buckets by a hash of ``operation_id``, so all
+rows of one id live in one bucket.  The first batch sets how many there are, about ``BUCKET_ROWS``
+rows each.  Layout under the store folder (on shared storage):
 
-* ``received/operations/batch=<id>/attempt=<run>`` and the same for charges: every batch as
-  delivered, one new attempt folder each time it is applied; readers take the latest committed
+* ``layout/<run>``: the number of buckets, fixed for the life of the store;
+* ``received/operations/batch=<id>/attempt=<run>/bucket=<b>`` and the same for charges: every batch
+  as delivered, one new attempt folder each time it is applied; readers take the latest committed
   attempt of each batch;
 * ``control/<version>/data/bucket=<b>``: the buckets a version rewrote;
 * ``control/<version>/manifest``: one row per bucket naming the folder that holds it, committed
   with a ``_SUCCESS`` marker.  Readers take the latest committed manifest.
 
-Applying a batch recomputes the control only for the operation ids the batch touches, over all
-rows received so far, and rewrites only the buckets holding those ids (their earlier rows minus the
-touched ids, plus the ids' fresh rows); every other bucket keeps pointing at the folder of an
-earlier version.  Nothing is overwritten or deleted.  Re-applying a batch, or applying it again
+Applying a batch reads and rewrites only the buckets that hold its operation ids (their earlier rows
+minus the batch's ids, plus the ids' fresh rows); every other bucket keeps pointing at the folder of
+an earlier version.  Nothing is overwritten or deleted.  Re-applying a batch, or applying it again
 after a stop midway, yields the same table: an unfinished version has no committed manifest and is
 never read.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from feewatch.operators.control import build_expected_actual
+from feewatch.operators.control import control_of_ids
 from feewatch.schemas import ACTUAL_CHARGES, EXPECTED_ACTUAL, EXPECTED_ACTUAL_COLUMNS, OPERATIONS
 from feewatch.session import run_id
-from feewatch.sources.publish import read_committed, write_attempt
+from feewatch.sources.publish import committed_attempts, latest_complete
 
-DEFAULT_BUCKETS = 64
+BUCKET_ROWS = 100_000
 
 
 def _check_batch_id(batch_id: str) -> str:
@@ -82,46 +86,64 @@ def _written_buckets(spark: SparkSession, folder: str) -> dict[int, str]:
     return written
 
 
+def _bucket_count(spark: SparkSession, base: str, operations: DataFrame, wanted: int | None) -> int:
+    """The store's number of buckets; a new store takes ``wanted`` or sizes them by its first batch."""
+    if latest_complete(spark, f"{base}/layout") is None:
+        count = wanted or -(-operations.count() // BUCKET_ROWS) or 1
+        spark.range(1).select(F.lit(count).alias("buckets")).write.parquet(f"{base}/layout/{run_id()}")
+    return spark.read.parquet(latest_complete(spark, f"{base}/layout")).first()["buckets"]
+
+
+def _write_buckets(df: DataFrame, folder: str, buckets: int) -> None:
+    """One folder and few files per bucket, each bucket written by one task."""
+    (df.withColumn("bucket", bucket_of(F.col("operation_id"), buckets)).repartition("bucket")
+     .write.partitionBy("bucket").parquet(folder))
+
+
+def _receive(df: DataFrame, schema: T.StructType, folder: str, batch: str, buckets: int) -> list[int]:
+    """Store a delivered batch as a new attempt and name the buckets it touches."""
+    attempt = f"{folder}/batch={batch}/attempt={run_id()}"
+    _write_buckets(df.select(*schema.fieldNames()), attempt, buckets)
+    return list(_written_buckets(df.sparkSession, attempt))
+
+
+def received(spark: SparkSession, folder: str, schema: T.StructType, buckets: list[int]) -> DataFrame:
+    """The rows of all committed batches under ``folder`` that lie in ``buckets``."""
+    found = [_written_buckets(spark, attempt) for attempt in committed_attempts(spark, folder)]
+    paths = [written[b] for written in found for b in buckets if b in written]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def apply_batch(spark: SparkSession, store: str, batch_id: str, operations: DataFrame,
-                charges: DataFrame, rules: DataFrame,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                charges: DataFrame, rules: DataFrame, buckets: int | None = None) -> DataFrame:
     """Merge one batch of operations and charges into the stored table; return the new version.
 
-    ``buckets`` must stay the same for the life of a store.
+    ``buckets`` counts only for the first batch of a store.
     """
-    base = store.rstrip("/")
-    batch = _check_batch_id(batch_id)
-    ops_path = write_attempt(operations.select(*OPERATIONS.fieldNames()),
-                             f"{base}/received/operations", batch)
-    charges_path = write_attempt(charges.select(*ACTUAL_CHARGES.fieldNames()),
-                                 f"{base}/received/charges", batch)
-    all_ops = read_committed(spark, f"{base}/received/operations", OPERATIONS)
-    all_charges = read_committed(spark, f"{base}/received/charges", ACTUAL_CHARGES)
-
-    batch_ops = spark.read.parquet(ops_path)
-    batch_charges = spark.read.parquet(charges_path)
-    touched = (batch_ops.select("operation_id").unionByName(batch_charges.select("operation_id"))
-               .distinct())
-    # At most ``buckets`` small integers reach the driver.
-    touched_buckets = sorted(r["b"] for r in touched.select(
-        bucket_of(F.col("operation_id"), buckets).alias("b")).distinct().collect())
-    fresh = build_expected_actual(all_ops.join(touched, "operation_id", "left_semi"), rules,
-                                  all_charges.join(touched, "operation_id", "left_semi"))
+    base, batch = store.rstrip("/"), _check_batch_id(batch_id)
+    count = _bucket_count(spark, base, operations, buckets)
+    folders = {f"{base}/received/operations": (operations, OPERATIONS),
+               f"{base}/received/charges": (charges, ACTUAL_CHARGES)}
+    touched = sorted({b for folder, (df, schema) in folders.items()
+                      for b in _receive(df, schema, folder, batch, count)})
+    ids = reduce(DataFrame.union, [
+        spark.read.schema(schema).parquet(latest_complete(spark, f"{folder}/batch={batch}"))
+        .select("operation_id") for folder, (_, schema) in folders.items()]).distinct()
+    all_ops, all_charges = [received(spark, folder, schema, touched)
+                            for folder, (_, schema) in folders.items()]
+    merged = control_of_ids(ids, all_ops, rules, all_charges)
     manifest = _manifest(spark, base)
-    earlier = [manifest[b] for b in touched_buckets if b in manifest]
-    merged = fresh.select(*EXPECTED_ACTUAL_COLUMNS)
+    earlier = [manifest[b] for b in touched if b in manifest]
     if earlier:
         kept = (spark.read.schema(EXPECTED_ACTUAL).parquet(*earlier)
-                .join(touched, "operation_id", "left_anti"))
+                .join(ids, "operation_id", "left_anti"))
         merged = kept.select(*EXPECTED_ACTUAL_COLUMNS).unionByName(merged)
     version = f"{base}/control/{run_id()}"
-    (merged.withColumn("bucket", bucket_of(F.col("operation_id"), buckets))
-     .write.partitionBy("bucket").parquet(f"{version}/data"))
-    entries = {b: path for b, path in manifest.items() if b not in touched_buckets}
-    entries.update(_written_buckets(spark, f"{version}/data"))
+    _write_buckets(merged, f"{version}/data", count)
+    entries = manifest | _written_buckets(spark, f"{version}/data")
     (spark.createDataFrame(sorted(entries.items()), "bucket int, path string")
      .coalesce(1).write.parquet(f"{version}/manifest"))
     return current_table(spark, base)
 
 
-__all__ = ["DEFAULT_BUCKETS", "bucket_of", "current_table", "apply_batch"]
+__all__ = ["BUCKET_ROWS", "bucket_of", "current_table", "received", "apply_batch"]

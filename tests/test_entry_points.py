@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from feewatch import cli
-from feewatch.plans.reports import REPORTS
+from feewatch.plans.reports import REPORTS, current_reports
 from feewatch.sources.catalog import check_identifier
 from feewatch.sources.jdbc import read_jdbc_table
 from tests.builders import operation
@@ -30,7 +30,7 @@ def test_cli_report_run(spark):
     folder, out = tempfile.mkdtemp(prefix="in-"), tempfile.mkdtemp(prefix="out-")
     inputs(spark, folder, [operation("OP_1", "2024-02-01")])
     assert cli.main(["report", "--source", "csv", "--input", folder, "--output", out]) == 0
-    assert sorted(n for n in os.listdir(out) if not n.startswith("_")) == sorted(REPORTS)
+    assert set(REPORTS) <= set(os.listdir(current_reports(spark, out)))
 
 
 def test_cli_requires_input_for_csv():

@@ -103,7 +103,7 @@ def test_inferred_read_of_a_plain_file(spark):
     assert sorted(tuple(r) for r in df.collect()) == [(1, "x"), (2, "y")]
 
 
-def test_incremental_merge_rewrites_only_touched_buckets(spark):
+def test_incremental_merge_reads_and_rewrites_only_touched_buckets(spark):
     from feewatch.plans import incremental
     rules = rules_df(spark, [rule("TR_1", "2024-01-01", "2025-12-31", rate="0.01")])
     store = scratch()
@@ -117,3 +117,17 @@ def test_incremental_merge_rewrites_only_touched_buckets(spark):
     changed = {b for b in after if after[b] != before.get(b)}
     assert len(changed) == 1
     assert table.count() == 41
+    read = incremental.received(spark, f"{store}/received/operations", OPERATIONS, sorted(changed))
+    assert {path.split("/bucket=")[1].split("/")[0] for path in read.inputFiles()} == set(map(str, changed))
+    assert 1 < read.count() < 41
+
+
+def test_later_batches_keep_the_number_of_buckets(spark):
+    from feewatch.plans import incremental
+    rules = rules_df(spark, [rule("TR_1", "2024-01-01", "2025-12-31", rate="0.01")])
+    store, ops = scratch(), ops_df(spark, [operation("OP_1", "2024-01-01")])
+    for buckets in (4, 9):
+        table = apply_batch(spark, store, "b1", ops, charges_df(spark, []), rules, buckets=buckets)
+    assert table.count() == 1
+    assert set(incremental._manifest(spark, store)) == {
+        ops.select(incremental.bucket_of(ops.operation_id, 4)).first()[0]}
