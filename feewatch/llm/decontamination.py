@@ -23,6 +23,7 @@ STOPS = (10, 20, 34)
 SLOTS = 1 << 20
 GAP = b"\n" * (STEPS + 1)
 FOLD = bytes(32 if c in b" \t\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
+WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])  # of a word, in UTF-8
 FOUND = "doc_id long, item_id long, start long, length long, edits int"
 
 
@@ -92,11 +93,65 @@ def closest(pattern: bytes, text: bytes) -> tuple[int, int]:
     return best
 
 
+class ShortItems:
+    """Items that count as found only unchanged and as whole words, looked up by rolling hashes."""
+
+    FACTOR = 0x9E3779B97F4A7C15
+    INVERSE = pow(FACTOR, -1, 1 << 64)
+
+    def __init__(self, items: list[tuple[int, bytes]]):
+        self.ids: dict[bytes, list[int]] = {}
+        for item_id, text in items:
+            self.ids.setdefault(text, []).append(item_id)
+        self.texts: dict[int, list[bytes]] = {}
+        for text in self.ids:
+            self.texts.setdefault(len(text), []).append(text)
+        self.keys = {size: np.sort(np.concatenate([
+            self._hashes(np.frombuffer(t, np.uint8), np.zeros(1, int), size) for t in texts]))
+            for size, texts in self.texts.items()}
+
+    def _sums(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Running sums of the bytes times rising powers, and what takes a place's power out."""
+        powers = np.full((2, len(text) + 1), [[self.FACTOR], [self.INVERSE]], np.uint64)
+        powers[:, 0] = 1
+        rising, falling = np.cumprod(powers, axis=1, dtype=np.uint64)
+        sums = np.cumsum((text + np.uint64(1)) * rising[:-1], dtype=np.uint64)
+        return np.concatenate((np.zeros(1, np.uint64), sums)), falling
+
+    def _hashes(self, text: np.ndarray, starts: np.ndarray, size: int, sums=None) -> np.ndarray:
+        total, falling = sums or self._sums(text)
+        return (total[starts + size] - total[starts]) * falling[starts]
+
+    def matches(self, joined: bytes, first: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """``(text number, item id, start, length, 0)``, the first place of each item in a text."""
+        if not self.ids:
+            return
+        text = np.frombuffer(joined, np.uint8)
+        word = WORD[text]
+        edge = np.concatenate(([True], ~(word[1:] & word[:-1]), [True]))
+        sums = self._sums(text)
+        for size, keys in self.keys.items():
+            starts = np.flatnonzero(edge[:-size] & edge[size:])
+            found = self._hashes(text, starts, size, sums)
+            near = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+            hit = np.flatnonzero(keys[near] == found)
+            number = np.searchsorted(first, starts[hit], "right") - 1
+            _, once = np.unique(number * len(keys) + near[hit], return_index=True)
+            for k in once.tolist():
+                at, n = int(starts[hit[k]]), int(number[k])
+                for item_id in self.ids.get(joined[at:at + size], ()):
+                    yield n, item_id, at - int(first[n]), size, 0
+
+
 class ItemIndex:
     """Hashes of all walks over a block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, bytes]], runs: int, sampled: int, most_edits: float):
+        self.short = ShortItems([x for x in items if len(x[1]) < STEPS])
+        items = [x for x in items if len(x[1]) >= STEPS]
         self.items, self.most_edits, self.tables = items, most_edits, []
+        if not items:
+            return
         text = np.frombuffer(GAP + GAP.join(t for _, t in items) + GAP, np.uint8)
         first = np.cumsum([len(GAP)] + [len(t) + len(GAP) for _, t in items])[:-1]
         starts = word_starts(text)
@@ -148,6 +203,7 @@ class ItemIndex:
                 length = closest(pattern[::-1], part[:end][::-1])[1]
             if not old or edits < old[2]:
                 best[number, item] = (low + end - length, length, edits)
+        yield from self.short.matches(joined, first)
         for (number, item), (start, length, edits) in best.items():
             yield number, self.items[item][0], start, length, edits
 
@@ -160,8 +216,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2,
     Texts are compared with A-Z lower-cased and every blank as a space; an item is found where at
     most the share ``most_edits`` of its bytes differs.  ``start`` and ``length`` count UTF-8 bytes.
     The items are a query set against all documents: each ``block`` of them makes one pass, so the
-    index that is sent to the tasks stays bounded.  Items of fewer than 56 bytes are left out, since
-    so short a text also occurs by chance; null texts match nothing.
+    index that is sent to the tasks stays bounded.  Items of fewer than 56 bytes are found only
+    unchanged and as whole words, since something like so short a text also occurs by chance; null
+    and blank texts match nothing.
     """
     items = (benchmark.where(F.col("text").isNotNull())
              .select(F.col("item_id").cast("long"), "text").toLocalIterator())
@@ -183,7 +240,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2,
 
     for row in items:
         text = row.text.encode().translate(FOLD).strip()
-        if len(text) >= STEPS:
+        if text:
             ready.append((row.item_id, text))
         if len(ready) == block:
             found, ready = search(ready) if found is None else found.union(search(ready)), []

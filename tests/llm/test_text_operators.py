@@ -160,11 +160,20 @@ def test_changed_benchmark_items_are_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts + clean)), "doc_id long, text string")
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = decontamination.find_items(docs, bench, block=20).collect()
-    assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(30)}
-    assert all(r.start == 8 and r.edits <= 3 for r in got)
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(30)} | {(62, 32)}
+    assert all(r.start == 8 and r.edits <= 3 for r in got if r.item_id < 30)
     assert decontamination.drop_leaks(docs, bench.limit(0)).count() == docs.count()
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = ["Who wrote it?", "ka lo", "ñan", "no", "no", " "]
+    texts = ['He asked: "who\nWROTE it?"', "(ka lo) and ka lo", "ka lon", "eñan", "a ñan", "No", "know", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = sorted(tuple(r) for r in decontamination.find_items(docs, bench).collect())
+    assert got == [(0, 0, 11, 13, 0), (1, 1, 1, 5, 0), (4, 2, 2, 4, 0), (5, 3, 0, 2, 0), (5, 4, 0, 2, 0)]
+
+
 def test_closest_is_the_edit_distance():
     rng = random.Random(2)
     for _ in range(40):
