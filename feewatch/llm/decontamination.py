@@ -166,15 +166,19 @@ class ItemIndex:
             order = np.argsort(keys, kind="stable")
             self.tables.append((walk, filters, keys[order], owner[order], inside[order]))
 
-    def candidates(self, text: np.ndarray) -> set[tuple[int, int]]:
-        """``(item, supposed start)`` pairs; starts a few bytes apart are one candidate."""
+    def candidates(self, text: np.ndarray, first: np.ndarray) -> set[tuple[int, int, int]]:
+        """``(text number, item, supposed start)``; starts a few bytes apart are one candidate.
+
+        The number is that of the text that holds the matching word, as the item may start before it.
+        """
         starts, found = word_starts(text), set()
         for walk, filters, keys, owner, inside in self.tables:
             key, which, _ = walk.hashes(text, starts, filters)
             low, high = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")
             for k in np.flatnonzero(high > low).tolist():
                 at = int(starts[which[k]])
-                found.update((int(owner[j]), at - int(inside[j]) >> 4 << 4)
+                number = int(np.searchsorted(first, at, "right")) - 1
+                found.update((number, int(owner[j]), at - int(inside[j]) >> 4 << 4)
                              for j in range(low[k], high[k]))
         return found
 
@@ -183,16 +187,15 @@ class ItemIndex:
         joined = GAP + GAP.join(texts) + GAP
         first = np.cumsum([len(GAP)] + [len(t) + len(GAP) for t in texts])[:-1]
         best: dict[tuple[int, int], tuple] = {}
-        for item, at in sorted(self.candidates(np.frombuffer(joined, np.uint8))):
+        for number, item, at in sorted(self.candidates(np.frombuffer(joined, np.uint8), first)):
             item_id, pattern = self.items[item]
             slack = int(self.most_edits * len(pattern))
-            number = max(0, int(np.searchsorted(first, at + 16, "right")) - 1)
             old = best.get((number, item))
             if old and old[2] == 0:
                 continue
             text = texts[number]
             low = max(0, at - int(first[number]) - slack)
-            part = text[low:at - int(first[number]) + 16 + len(pattern) + slack]
+            part = text[low:max(0, at - int(first[number]) + 16 + len(pattern) + slack)]
             place = part.find(pattern)
             if place >= 0:
                 edits, end, length = 0, place + len(pattern), len(pattern)

@@ -174,6 +174,14 @@ def test_short_items_are_found_as_whole_words(spark):
     assert got == [(0, 0, 11, 13, 0), (1, 1, 1, 5, 0), (4, 2, 2, 4, 0), (5, 3, 0, 2, 0), (5, 4, 0, 2, 0)]
 
 
+def test_items_cut_off_by_the_start_of_a_text_are_found():
+    rng = random.Random(8)
+    items = [" ".join(rng.choices(WORDS, k=40)).encode() for _ in range(20)]
+    texts = [t[24:] + b" and more" for t in items]
+    index = decontamination.ItemIndex(list(enumerate(items)), 5, 16, 0.2)
+    assert {(n, i) for n, i, *_ in index.matches(texts)} == {(i, i) for i in range(20)}
+
+
 def test_closest_is_the_edit_distance():
     rng = random.Random(2)
     for _ in range(40):
