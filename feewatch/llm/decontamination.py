@@ -1,16 +1,15 @@
-"""Find benchmark items inside documents, also where a few characters were changed.
-
-A random walk over a string (the embedding of Chakraborty, Goldenberg and Koucky) writes one
-character per step and moves on or stays by a random bit for that step and character.  Strings a
-few edits apart fall into step again, so their walks agree in most places and sampled places make
-a hash for edit distance.  Walks start at every word of an item and at every word of a document;
-runs with new random bits repeat the search until the target recall.  Partial hashes end hopeless
-walks early.  Every candidate is then checked by its exact edit distance.
+"""Find benchmark items inside documents, also where up to a fifth of their bytes were changed.
+
+The search misses nothing within the allowed edits.  An item with ``k`` of them is cut into
+``k // 2 + 1`` groups, so at least one group has one edit or none, and two of its three parts are
+whole.  These pairs of parts are looked up at every byte of the documents.  A place found is then
+checked in growing surroundings, first the group and then runs of three and six groups: runs of
+``n`` groups with ``2n`` edits or more each would exceed ``k`` together, so one of them has fewer,
+and so has a shorter run within it.  What is left is checked by its exact edit distance.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,56 +17,129 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-STEPS = 56
-STOPS = (10, 20, 34)
-SLOTS = 1 << 20
-GAP = b"\n" * (STEPS + 1)
+SHORTEST = 32  # bytes of an item that is also found with changes
+PAD = b"\n" * 192  # more than any check reads beyond a text
+FACTORS = np.array([0x9E3779B1, 0x85EBCA77], np.uint32)
+SPAN = 1 << 17  # bytes of text
+CHUNK = 1 << 13  # rows handled at a time, so that they stay in the processor's cache
 FOLD = bytes(32 if c in b" \t\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])  # of a word, in UTF-8
 FOUND = "doc_id long, item_id long, start long, length long, edits int"
 
 
-def runs_for(recall: float, changed: float, sampled: int) -> int:
-    """Runs needed so that a window with the share ``changed`` of its walk disturbed is found."""
-    hit = (1 - changed) ** sampled
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - hit)))
+class Patterns:
+    """Strings whose edit distance to many places of a text is computed at once.
 
+    Myers' bit-parallel dynamic programming with one machine word per place.  A string fills the
+    upper bits of its word; the bits below match everything.  Only the lower five bits of a byte are
+    compared, which tells all letters apart and can only lessen the distance.
+    """
 
-class Walk:
-    """One run: random moves per step and byte, and the steps whose bytes make the hash."""
-
-    def __init__(self, seed: int, sampled: int):
-        rng = np.random.default_rng(seed)
-        self.moves = rng.integers(0, 2, (STEPS, 256), dtype=np.int32)
-        self.sampled = set(rng.choice(STEPS, sampled, replace=False).tolist())
-
-    def hashes(self, text: np.ndarray, starts: np.ndarray, filters: dict | None = None):
-        """Hashes of the walks from ``starts`` and which starts they belong to.
+    def __init__(self, strings: list[bytes], edits: list[int], word: type):
+        self.word, self.bits = word, np.dtype(word).itemsize * 8
+        strings = [s[:self.bits] for s in strings]
+        self.edits = np.array(edits, np.int8)
+        self.sizes = np.array([len(s) for s in strings], np.int8)
+        self.steps = int((self.sizes + 2 * self.edits.astype(int)).max())
+        free = np.array([(1 << self.bits - len(s)) - 1 for s in strings], np.uint64)
+        self.ups = (~free).astype(word)
+        table = np.repeat(free[:, None], 32, axis=1)
+        owner = np.repeat(np.arange(len(strings)), self.sizes)
+        place = np.concatenate([np.arange(self.bits - len(s), self.bits) for s in strings])
+        classes = np.frombuffer(b"".join(strings), np.uint8) & 31
+        np.bitwise_or.at(table, (owner, classes), np.uint64(1) << place.astype(np.uint64))
+        self.table = table.astype(word).ravel()
+
+    def near(self, which: np.ndarray, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Rows whose string stands about ``starts`` with no more than its edits.
+
+        ``text`` holds the lower five bits of each byte.
+        """
+        kept = [np.zeros(0, int)]
+        for low in range(0, len(which), CHUNK):
+            some = which[low:low + CHUNK]
+            kept.append(low + np.flatnonzero(self._least(some, text, starts[low:low + CHUNK])
+                                             <= self.edits[some]))
+        return np.concatenate(kept)
+
+    def _least(self, which: np.ndarray, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        windows = np.lib.stride_tricks.sliding_window_view(text, self.steps)
+        seen = np.ascontiguousarray(windows[starts - self.edits[which]].T)
+        row = which.astype(np.int64) * 32
+        up, score = self.ups[which], self.sizes[which]
+        down, best, top = np.zeros_like(up), score.copy(), self.word(self.bits - 1)
+        one = self.word(1)
+        for step in range(self.steps):
+            same = self.table.take(row + seen[step], mode="clip")
+            flat = same | down
+            across = (((same & up) + up) ^ up) | same
+            more, less = down | ~(across | up), up & across
+            score += (more >> top).astype(np.int8) - (less >> top).astype(np.int8)
+            np.minimum(best, score, out=best)
+            more, less = more << one, less << one
+            up, down = less | ~(flat | more), more & flat
+        return best
+
+
+class Pairs:
+    """Places in strings, looked up by two whole parts that lie a fixed distance apart.
+
+    Each entry is ``(first part, second part, group, place in the group, next bytes, their
+    distance)``.  The next bytes are three that adjoin a whole part; those before it are reversed and
+    have a negative distance.  Where fewer adjoin, the part itself is named, which always fits.
+    """
 
-        ``filters`` holds a table of wanted partial hashes per stop; without it, such tables are
-        made and returned as third value.
+    def __init__(self, distance: int, sizes: tuple[int, int], entries: list[tuple]):
+        self.distance, self.sizes = distance, sizes
+        self.shift = np.uint32(32 - min(26, max(16, len(entries).bit_length() + 4)))
+        first, second, following = (np.array([int.from_bytes(e[i], "little") for e in entries],
+                                             np.uint32) for i in (0, 1, 4))
+        slots = (first * FACTORS[0] ^ second * FACTORS[1]) >> self.shift
+        order = np.argsort(slots, kind="stable")
+        self.group, self.inside, self.beyond = (np.array([e[i] for e in entries])[order]
+                                                for i in (2, 3, 5))
+        self.following = following[order]
+        times = np.bincount(slots, minlength=1 << 32 - int(self.shift))
+        self.bounds = np.concatenate(([0], np.cumsum(times)))
+        self.used = np.zeros(len(times), bool)
+        self.used[slots] = True
+
+    def places(self, fours: np.ndarray, low: int,
+               mixed: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Group, its supposed start and the place that matched, for ``SPAN`` places from ``low``.
+
+        ``fours`` has the 4 bytes from each place; ``mixed`` keeps what other pairs can use again.
         """
-        at, which = starts.astype(np.int32), np.arange(len(starts), dtype=np.int32)
-        key, made = np.zeros(len(starts), np.uint64), {}
-        for step in range(STEPS):
-            if step in STOPS:
-                slot = (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int32)
-                if filters is None:
-                    made[step] = np.zeros(SLOTS, bool)
-                    made[step][slot] = True
-                else:
-                    keep = np.flatnonzero(filters[step][slot])
-                    at, which, key = at[keep], which[keep], key[keep]
-            seen = text[at]
-            if step in self.sampled:
-                key = key * np.uint64(0x100000001B3) + seen + np.uint64(1)
-            at += self.moves[step][seen]
-        return key, which, made
-
-
-def word_starts(text: np.ndarray) -> np.ndarray:
-    blank = text <= 32
-    return np.flatnonzero(~blank & np.concatenate(([True], blank[:-1])))
+        for key in enumerate(self.sizes):
+            if key not in mixed:
+                mixed[key] = (fours[low:low + SPAN + 16] & np.uint32((1 << 8 * key[1]) - 1)
+                              ) * FACTORS[key[0]]
+        first, second = (mixed[key] for key in enumerate(self.sizes))
+        slots = (first[:-self.distance] ^ second[self.distance:])[:SPAN] >> self.shift
+        slots = slots.astype(np.intp)
+        at = np.flatnonzero(self.used[slots])
+        slots = slots[at]
+        begins = self.bounds[slots]
+        times = self.bounds[slots + 1] - begins
+        row = np.repeat(np.arange(len(at)), times)
+        entry = (begins - np.cumsum(times) + times)[row] + np.arange(len(row))
+        at = at[row] + low
+        beyond = self.beyond[entry]
+        text = fours[at + beyond]
+        text = np.where(beyond < 0, text.byteswap(), text)
+        keep = np.flatnonzero(_one_edit(self.following[entry], text))
+        at, entry = at[keep], entry[keep]
+        return self.group[entry], at - self.inside[entry], at
+
+
+def _one_edit(three: np.ndarray, four: np.ndarray) -> np.ndarray:
+    """Whether three bytes can begin four others with one edit or none; it may err towards yes."""
+    low, byte = np.uint32(0xFFFF), np.uint32(8)
+    apart, late = three ^ four, three >> byte
+    return ((apart & low == 0) | (apart & np.uint32(0xFF00FF) == 0)  # the last or middle one changed
+            | (apart & np.uint32(0xFFFF00) == 0) | ((late ^ four) & low == 0)  # the first one
+            | ((late ^ four >> np.uint32(16)) & low == 0)  # one more byte in the text
+            | (((late ^ four) & np.uint32(0xFF00) | apart & np.uint32(0xFF)) == 0))  # middle missing
 
 
 def closest(pattern: bytes, text: bytes) -> tuple[int, int]:
@@ -143,93 +215,135 @@ class ShortItems:
                     yield n, item_id, at - int(first[n]), size, 0
 
 
-class ItemIndex:
-    """Hashes of all walks over a block of benchmark items."""
+def _runs(start: int, stop: int, most: int) -> list[tuple[int, int]]:
+    """Cut a range into even runs of at most ``most``."""
+    count = -(-(stop - start) // most)
+    cuts = [start + (stop - start) * i // count for i in range(count + 1)]
+    return list(zip(cuts, cuts[1:]))
 
-    def __init__(self, items: list[tuple[int, bytes]], runs: int, sampled: int, most_edits: float):
-        self.short = ShortItems([x for x in items if len(x[1]) < STEPS])
-        items = [x for x in items if len(x[1]) >= STEPS]
-        self.items, self.most_edits, self.tables = items, most_edits, []
-        if not items:
-            return
-        text = np.frombuffer(GAP + GAP.join(t for _, t in items) + GAP, np.uint8)
-        first = np.cumsum([len(GAP)] + [len(t) + len(GAP) for _, t in items])[:-1]
-        starts = word_starts(text)
-        owner = np.searchsorted(first, starts, "right") - 1
-        inside = starts - first[owner]
-        room = np.array([len(t) for _, t in items])[owner] - inside
-        use = room >= STEPS  # a walk must end within its item
-        starts, owner, inside = starts[use], owner[use], inside[use]
-        for run in range(runs):
-            walk = Walk(run, sampled)
-            keys, _, filters = walk.hashes(text, starts)
-            order = np.argsort(keys, kind="stable")
-            self.tables.append((walk, filters, keys[order], owner[order], inside[order]))
-
-    def candidates(self, text: np.ndarray, first: np.ndarray) -> set[tuple[int, int, int]]:
-        """``(text number, item, supposed start)``; starts a few bytes apart are one candidate.
-
-        The number is that of the text that holds the matching word, as the item may start before it.
+
+class ItemIndex:
+    """A block of benchmark items, prepared for the search in texts."""
+
+    def __init__(self, items: list[tuple[int, bytes]], most_edits: float):
+        self.short = ShortItems([x for x in items if len(x[1]) < SHORTEST])
+        self.items = [x for x in items if len(x[1]) >= SHORTEST]
+        self.most_edits = most_edits
+        groups, threes, sixes = [], [], []  # item, start, end, groups and the run around it
+        for item, (_, text) in enumerate(self.items):
+            count = int(most_edits * len(text)) // 2 + 1
+            cuts = [len(text) * i // count for i in range(count + 1)]
+            for six in _runs(0, count, 6):
+                sixes.append((item, cuts[six[0]], cuts[six[1]], six[1] - six[0], 0))
+                for three in _runs(*six, 3):
+                    threes.append((item, cuts[three[0]], cuts[three[1]], three[1] - three[0],
+                                   len(sixes) - 1))
+                    groups += [(item, cuts[i], cuts[i + 1], 1, len(threes) - 1)
+                               for i in range(*three)]
+        self.levels = []
+        for runs, word in ((groups, np.uint16), (threes, np.uint32), (sixes, np.uint64)):
+            if runs:
+                item, start, _, _, outer = np.array(runs).T
+                strings = [self.items[i][1][a:b] for i, a, b, _, _ in runs]
+                self.levels.append((Patterns(strings, [2 * r[3] - 1 for r in runs], word),
+                                    item, start, outer))
+        self.pairs = self._pairs(groups)
+
+    def _pairs(self, groups: list[tuple]) -> list[Pairs]:
+        found: dict[tuple[int, int], list] = {}
+        for number, (item, start, end, _, _) in enumerate(groups):
+            text = self.items[item][1][start:min(end, start + 10)]
+            side = min(3, (len(text) + 1) // 3)
+            left, middle, right = text[:side], text[side:-side], text[-side:]
+            add = found.setdefault
+            for part, inside in ((left + middle, 0), (middle + right, side)):  # an end was changed
+                half = len(part) // 2
+                beyond = (left[::-1], -4) if inside else (right, len(part))
+                beyond = beyond if side == 3 else (part[:3], 0)
+                add((half, half, len(part) - half), []).append(
+                    (part[:half], part[half:], number, inside, *beyond))
+            beyond = (middle[:3], side) if len(middle) >= 3 else (left, 0)
+            for moved in (-1, 0, 1):  # the middle was changed
+                add((len(text) - side + moved, side, side), []).append(
+                    (left, right, number, 0, *beyond))
+        return [Pairs(key[0], key[1:], entries) for key, entries in found.items()]
+
+    def candidates(self, text: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], list[int]]:
+        """The sorted supposed starts by text number and item.
+
+        The number is that of the text that holds the matching part, as the item may start before it.
         """
-        starts, found = word_starts(text), set()
-        for walk, filters, keys, owner, inside in self.tables:
-            key, which, _ = walk.hashes(text, starts, filters)
-            low, high = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")
-            for k in np.flatnonzero(high > low).tolist():
-                at = int(starts[which[k]])
-                number = int(np.searchsorted(first, at, "right")) - 1
-                found.update((number, int(owner[j]), at - int(inside[j]) >> 4 << 4)
-                             for j in range(low[k], high[k]))
+        wide, classes, found = text.astype(np.uint32), text & 31, {}
+        pairwise = wide[:-1] | wide[1:] << np.uint32(8)
+        fours = pairwise[:-2] | pairwise[2:] << np.uint32(16)
+        if not self.items:
+            return found
+        rows = []
+        for low in range(0, len(fours) - 16, SPAN):
+            mixed = {}
+            for pairs in self.pairs:
+                rows.append(pairs.places(fours, low, mixed))
+        which, start, at = map(np.concatenate, zip(*rows))
+        keep = self.levels[0][0].near(which, classes, start)
+        which, start, at = which[keep], start[keep], at[keep]
+        start = start - self.levels[0][2][which]  # from here on that of the whole item
+        which = self.levels[0][3][which]
+        for patterns, item, inside, outer in self.levels[1:]:
+            _, once = np.unique(which * (len(text) + len(PAD) << 1) + start + len(text),
+                                return_index=True)
+            which, start, at = which[once], start[once], at[once]
+            keep = patterns.near(which, classes, start + inside[which])
+            which, start, at = which[keep], start[keep], at[keep]
+            owner, which = item[which], outer[which]
+        number = np.searchsorted(first, at, "right") - 1
+        for n, i, a in sorted(set(zip(number.tolist(), owner.tolist(), start.tolist()))):
+            found.setdefault((n, i), []).append(a - int(first[n]))
         return found
 
     def matches(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int, int]]:
         """``(text number, item id, start, length, edits)``, the closest place of each item."""
-        joined = GAP + GAP.join(texts) + GAP
-        first = np.cumsum([len(GAP)] + [len(t) + len(GAP) for t in texts])[:-1]
-        best: dict[tuple[int, int], tuple] = {}
-        for number, item, at in sorted(self.candidates(np.frombuffer(joined, np.uint8), first)):
+        joined = PAD + b"\n".join(texts) + PAD
+        first = np.cumsum([len(PAD)] + [len(t) + 1 for t in texts])[:-1]
+        yield from self.short.matches(joined, first)
+        for (number, item), starts in self.candidates(np.frombuffer(joined, np.uint8), first).items():
             item_id, pattern = self.items[item]
-            slack = int(self.most_edits * len(pattern))
-            old = best.get((number, item))
-            if old and old[2] == 0:
-                continue
-            text = texts[number]
-            low = max(0, at - int(first[number]) - slack)
-            part = text[low:max(0, at - int(first[number]) + 16 + len(pattern) + slack)]
-            place = part.find(pattern)
+            slack, text, best = int(self.most_edits * len(pattern)), texts[number], None
+            place = text.find(pattern)
             if place >= 0:
-                edits, end, length = 0, place + len(pattern), len(pattern)
-            else:
+                yield number, item_id, place, len(pattern), 0
+                continue
+            breaks = [i for i in range(1, len(starts)) if starts[i] - starts[i - 1] > len(pattern)]
+            for a, b in zip([0, *breaks], [*breaks, len(starts)]):
+                low = max(0, starts[a] - slack)
+                part = text[low:max(0, starts[b - 1] + len(pattern) + slack)]
                 edits, end = closest(pattern, part)
-                if edits > slack:
-                    continue
-                length = closest(pattern[::-1], part[:end][::-1])[1]
-            if not old or edits < old[2]:
-                best[number, item] = (low + end - length, length, edits)
-        yield from self.short.matches(joined, first)
-        for (number, item), (start, length, edits) in best.items():
-            yield number, self.items[item][0], start, length, edits
+                if edits <= slack and (best is None or edits < best[2]):
+                    length = closest(pattern[::-1], part[:end][::-1])[1]
+                    best = low + end - length, length, edits
+            if best:
+                yield number, item_id, *best
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2,
-               recall: float = 0.95, changed: float = 0.04, sampled: int = 16,
                block: int = 20_000) -> DataFrame:
     """``doc_id, item_id, start, length, edits``: a row per document and item found in it.
 
     Texts are compared with A-Z lower-cased and every blank as a space; an item is found where at
-    most the share ``most_edits`` of its bytes differs.  ``start`` and ``length`` count UTF-8 bytes.
+    most the share ``most_edits`` (up to 0.3) of its bytes differs, wherever that is.  ``start`` and ``length`` count UTF-8 bytes.
     The items are a query set against all documents: each ``block`` of them makes one pass, so the
-    index that is sent to the tasks stays bounded.  Items of fewer than 56 bytes are found only
+    index that is sent to the tasks stays bounded.  Items of fewer than 32 bytes are found only
     unchanged and as whole words, since something like so short a text also occurs by chance; null
     and blank texts match nothing.
     """
+    if not 0 <= most_edits <= 0.3:
+        raise ValueError("most_edits must be between 0 and 0.3")
     items = (benchmark.where(F.col("text").isNotNull())
              .select(F.col("item_id").cast("long"), "text").toLocalIterator())
-    runs, found, ready = runs_for(recall, changed, sampled), None, []
+    found, ready = None, []
 
     def search(some: list[tuple[int, bytes]]) -> DataFrame:
         def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            index = ItemIndex(some, runs, sampled, most_edits)
+            index = ItemIndex(some, most_edits)
             for batch in batches:
                 for at in range(0, len(batch), 200):
                     ids = batch["doc_id"].iloc[at:at + 200].astype("Int64").tolist()

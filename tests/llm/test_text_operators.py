@@ -178,10 +178,31 @@ def test_items_cut_off_by_the_start_of_a_text_are_found():
     rng = random.Random(8)
     items = [" ".join(rng.choices(WORDS, k=40)).encode() for _ in range(20)]
     texts = [t[24:] + b" and more" for t in items]
-    index = decontamination.ItemIndex(list(enumerate(items)), 5, 16, 0.2)
+    index = decontamination.ItemIndex(list(enumerate(items)), 0.2)
     assert {(n, i) for n, i, *_ in index.matches(texts)} == {(i, i) for i in range(20)}
 
 
+@pytest.mark.parametrize("most_edits", [0.1, 0.2, 0.3])
+def test_no_item_within_the_allowed_edits_is_missed(most_edits):
+    """Made-up items of 32 to 400 bytes with all allowed edits, at random or evenly spread."""
+    rng = random.Random(7)
+    items = [" ".join(rng.choices(WORDS, k=140))[:size].strip().ljust(size, "x").encode()
+             for size in [*range(32, 132), *range(132, 400, 9)]]
+
+    def changed(text, even):
+        edits, text = int(most_edits * len(text)), bytearray(text)
+        for i in range(edits):
+            at = (i * len(text) + len(text) // 2) // edits if even else rng.randrange(len(text))
+            kind = 0 if even else rng.randrange(3)
+            text[at:at + (kind < 2)] = b"#" * (kind != 1)
+        return bytes(text)
+    index = decontamination.ItemIndex(list(enumerate(items)), most_edits)
+    for even in (True, False):
+        texts = [b"before " + changed(t, even) + b" after" for t in items]
+        found = {(n, i): edits for n, i, _, _, edits in index.matches(texts)}
+        assert all(found[i, i] == decontamination.closest(t, texts[i])[0] for i, t in enumerate(items))
+
+
 def test_closest_is_the_edit_distance():
     rng = random.Random(2)
     for _ in range(40):
