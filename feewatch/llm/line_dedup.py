@@ -1,9 +1,10 @@
 """Remove lines that many documents share, with a store of line counts that grows by batches.
 
 The store keeps *runs*: Parquet folders of line keys with the number of documents that hold them,
-range-partitioned and sorted by key hash.  Each batch of documents adds one small run; when a level
-holds ``fanout`` runs they are merged into one run of the next level, so a lookup meets few runs
-and every count is rewritten only once per level.  Later batches join the runs on the sorted key.
+partitioned by key hash and sorted within each file.  Each batch of documents adds one small run;
+when a level holds ``fanout`` runs they are merged into one run of the next level, so a lookup meets
+few runs and every count is rewritten only once per level.  A line may become frequent only with the
+last batch, so the counts of all runs are summed before any document loses a line.
 """
 
 from __future__ import annotations
