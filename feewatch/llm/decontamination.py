@@ -64,7 +64,7 @@ class Patterns:
 
     def _least(self, which: np.ndarray, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
         windows = np.lib.stride_tricks.sliding_window_view(text, self.steps)
-        seen = np.ascontiguousarray(windows[starts - self.edits[which]].T)
+        seen = np.ascontiguousarray(windows[np.maximum(starts - self.edits[which], 0)].T)
         row = which.astype(np.int64) * 32
         up, score = self.ups[which], self.sizes[which]
         down, best, top = np.zeros_like(up), score.copy(), self.word(self.bits - 1)
@@ -288,8 +288,9 @@ class ItemIndex:
         which, start, at = which[keep], start[keep], at[keep]
         start = start - self.levels[0][2][which]  # from here on that of the whole item
         which = self.levels[0][3][which]
+        width = len(text) + max(len(t) for _, t in self.items)  # no start lies further off
         for patterns, item, inside, outer in self.levels[1:]:
-            _, once = np.unique(which * (len(text) + len(PAD) << 1) + start + len(text),
+            _, once = np.unique(which * (2 * width) + start + width,
                                 return_index=True)
             which, start, at = which[once], start[once], at[once]
             keep = patterns.near(which, classes, start + inside[which])
@@ -329,7 +330,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2,
     """``doc_id, item_id, start, length, edits``: a row per document and item found in it.
 
     Texts are compared with A-Z lower-cased and every blank as a space; an item is found where at
-    most the share ``most_edits`` (up to 0.3) of its bytes differs, wherever that is.  ``start`` and ``length`` count UTF-8 bytes.
+    most the share ``most_edits`` (up to 0.3) of its bytes differs, wherever that is.
+    ``start`` and ``length`` count UTF-8 bytes.
     The items are a query set against all documents: each ``block`` of them makes one pass, so the
     index that is sent to the tasks stays bounded.  Items of fewer than 32 bytes are found only
     unchanged and as whole words, since something like so short a text also occurs by chance; null

@@ -203,6 +203,15 @@ def test_no_item_within_the_allowed_edits_is_missed(most_edits):
         assert all(found[i, i] == decontamination.closest(t, texts[i])[0] for i, t in enumerate(items))
 
 
+def test_items_far_longer_than_the_texts_do_no_harm():
+    rng = random.Random(3)
+    long = " ".join(rng.choices(WORDS, k=3000)).encode()
+    items = [(1, long), (2, long[-60:])]
+    for most_edits in (0.0, 0.01, 0.2):
+        found = decontamination.ItemIndex(items, most_edits).matches([long[-60:]])
+        assert [r[:2] for r in found] == [(0, 2)]
+
+
 def test_closest_is_the_edit_distance():
     rng = random.Random(2)
     for _ in range(40):
