@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feewatch.llm.alignment import align_tokenizers
 from feewatch.llm.decontamination import find_items
 from feewatch.llm.jaccard_join import near_copies
 from feewatch.llm.line_dedup import drop_shared_lines
@@ -21,6 +22,8 @@ from feewatch.llm.token_counts import count_tokens
 from feewatch.llm.token_store import read_tokens, write_tokens
 from feewatch.llm.toxicity import ToxicityModel, score_toxicity
 from feewatch.llm.url_filter import UrlModel, judge_urls
+from feewatch.llm.warc import read_warc, resolve_revisits, write_warc
+from feewatch.llm.whitening import whiten
 from feewatch.session import fresh_dir
 from feewatch.sources.tables import read_table, read_tables
 
@@ -116,3 +119,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality; a third of them is held out from learning."""
     return _scored(spark, folder, "quality", 3, 1, AttentionModel.fit, score_quality)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, read the archives back and give a digest of each page."""
+    path = fresh_dir(spark, "warc")
+    write_warc(read_table(spark, folder, "pages"), path)
+    page = F.regexp_extract("record_id", "^<urn:page:([^:]*):", 1)
+    first = F.regexp_extract("refers_to", "^<urn:page:([^:]*):", 1)
+    return resolve_revisits(read_warc(spark, path)).select(
+        page.try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        first.try_cast("long").alias("refers_to"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All usable embeddings on the 32 main axes of their covariance, scaled to variance 1."""
+    return whiten(read_table(spark, folder, "embeddings"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return align_tokenizers(read_table(spark, folder, "documents"),
+                            tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
