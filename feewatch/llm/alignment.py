@@ -4,133 +4,123 @@ Copies of a text are handled once: the documents are shuffled by their full text
 is tokenized and aligned, and its pairs of ids count as often as the text occurs.  What was measured
 for a text then joins the ids of all its documents.
 
-Both tokenizers start anew at a space or line end after a visible character, so each task remembers
-the alignment of the words it has met.
+Both tokenizers cover every byte once, so where their tokens end decides everything.  Between two
+neighbouring ends lies part of one token of each, and that is one link.  Tasks work this out for many
+texts at once on arrays.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
+import json
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from feewatch.llm.encoding import BYTE_CHARS, PRINTED
 from feewatch.sources.tables import stored
 
-# A space or line end that follows a visible character starts a new word; other white space does not.
-WORD = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
-MOST_WORDS = 300_000
+# How byte-level tokenizers of this kind split a text before merging.
+BYTE_LEVEL_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 MOST_PAIRS = 4_000_000
-BATCH_TEXTS, BATCH_CHARS = 1000, 4 << 20
+BATCH_TEXTS, BATCH_CHARS = 500, 2 << 20
+ID_BITS = 20
+B_MASK = (1 << ID_BITS) - 1
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 ALIGNED = ("text_key string, copies long, n_a long, n_b long, n_groups long, n_links long, "
-           "groups_sha256 string, pairs array<long>, times array<long>")
+           "groups_sha256 string, pairs array<long>, times array<int>")
 
 
-def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Two cuts of the same bytes, given by where their tokens end.
+def byte_level_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a tokenizers file, without special tokens.
 
-    Returns the pairs of tokens that overlap, and after each group how many tokens of both it ends.
+    Its ids must follow the order of its merges, as ids that are given while learning do.
     """
-    links, groups, i, j = [], [], 0, 0
-    while i < len(ends_a):
-        links.append((i, j))
-        a, b = ends_a[i], ends_b[j]
-        i, j = i + (a <= b), j + (b <= a)
-        if a == b:
-            groups.append((i, j))
-    return links, groups
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    byte_of = {chr(c): b for b, c in BYTE_CHARS.items()} | {chr(b): b for b in PRINTED}
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    if ids != sorted(ids):
+        raise ValueError(f"the ids of {path} do not follow its merges")
+    ranks = {bytes([b]): model["vocab"][c] for c, b in byte_of.items()}
+    ranks |= {bytes(map(byte_of.__getitem__, token)): i for token, i in zip(merged, ids)}
+    return tiktoken.Encoding(path, pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-class WordAligner:
-    """Alignments of words, remembered.  Tokenizer A sees a space before the text; B adds its own."""
+def _written(count: int, *ends: str) -> np.ndarray:
+    """The decimal ids below ``count``, each followed by one of ``ends``: entry ``id * 2 + which``."""
+    return np.array([f"{i}{end}".encode() for i in range(count) for end in ends], dtype=object)
+
+
+class Aligner:
+    """Both tokenizers.  A sees a space before the text; B adds its own."""
 
     def __init__(self, path_a: str, path_b: str):
-        self.a, self.b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        byte_of = {chr(c): b for b, c in BYTE_CHARS.items()} | {chr(b): b for b in PRINTED}
-        self.bytes_a = [self._bytes_a(self.a.id_to_token(i), byte_of) for i in range(self.a.get_vocab_size())]
+        self.a, self.b = byte_level_encoding(path_a), SentencePieceProcessor(model_file=path_b)
+        tokens = {self.a.encode_single_token(t): len(t) for t in self.a.token_byte_values()}
+        self.length_a = np.array([tokens.get(i, 0) for i in range(max(tokens) + 1)])
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i)
                         else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        # Words stand alone only if no piece runs on into the next one.
-        self.cut = not any(re.search("[^▁]▁|\n", p) for p in pieces)
-        # A line end before each word keeps B from adding its own space there.
-        self.before = "\n"
-        self.skip = len(self.b.encode(self.before)) if self.cut else 0
-        self.forget()
-
-    @staticmethod
-    def _bytes_a(token: str, byte_of: dict[str, int]) -> bytes:
-        known = all(c in byte_of for c in token)
-        return bytes(byte_of[c] for c in token) if known else token.encode()
-
-    def forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.valid, self.groups, self.pairs = [], [], []
-        self.sizes = np.zeros((0, len(MEASURES)), dtype=np.int64)
-
-    def words(self, text: str) -> list[str]:
-        return WORD.findall(" " + text) if self.cut else [" " + text]
-
-    def learn(self, words: set[str]) -> None:
-        new, sizes = [w for w in words if w not in self.number], []
-        if not new:
-            return
-        ids_a = [e.ids for e in self.a.encode_batch(new, add_special_tokens=False)]
-        ids_b = self.b.encode([self.before + w if self.cut else w[1:] for w in new], num_threads=1)
-        for word, a, b in zip(new, ids_a, ids_b):
-            b = b[self.skip:]
-            self.number[word] = len(self.number)
-            raw = word.encode()
-            valid = (b"".join(map(self.bytes_a.__getitem__, a)) == raw
-                     == b"".join(map(self.bytes_b.__getitem__, b)))
-            links, ends = align(*(np.cumsum([len(table[i]) for i in ids]).tolist()
-                                  for table, ids in ((self.bytes_a, a), (self.bytes_b, b)))
-                                ) if valid else ([], [])
-            starts = [(0, 0), *ends]
-            self.valid.append(valid)
-            self.groups.append(";".join(
-                ",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m]))
-                for (i, j), (k, m) in zip(starts, ends)))
-            self.pairs.append(np.array([a[i] << 32 | b[j] for i, j in links], dtype=np.int64))
-            sizes.append((len(a), len(b), len(ends), len(links)))
-        self.sizes = np.vstack([self.sizes, np.array(sizes, dtype=np.int64)])
-
-    def measure(self, texts: list[str]) -> Iterator[tuple]:
+        self.length_b = np.array([len(p) for p in self.bytes_b])
+        self.written_a = _written(len(self.length_a), ",", "|")
+        self.written_b = _written(len(pieces), ",", ";")
+
+    def measure(self, texts: list[str]) -> list[tuple]:
         """For each text ``n_a, n_b, n_groups, n_links, groups_sha256, pairs, times``."""
-        found = [self.words(text) for text in texts]
-        if len(self.number) > MOST_WORDS:
-            self.forget()
-        self.learn(set(chain.from_iterable(found)))
-        for words in found:
-            at = [self.number[w] for w in words]
-            if not all(map(self.valid.__getitem__, at)):
-                yield 0, 0, 0, 0, "", [], []
-                continue
-            groups = ";".join(map(self.groups.__getitem__, at))
-            distinct, times = np.unique(at, return_counts=True)
-            parts = [self.pairs[i] for i in distinct]
-            pairs, where = np.unique(np.concatenate(parts), return_inverse=True)
-            links = np.zeros(len(pairs), dtype=np.int64)
-            np.add.at(links, where, np.repeat(times, [len(p) for p in parts]))
-            yield (*(self.sizes[distinct] * times[:, None]).sum(axis=0).tolist(),
-                   hashlib.sha256(groups.encode()).hexdigest(), pairs, links)
+        cuts_b, found = self.b.encode(texts, num_threads=1), [(0, 0, 0, 0, "", [], [])] * len(texts)
+        # A restores every text, for it merges the text's own bytes.
+        kept = [i for i, (text, cut) in enumerate(zip(texts, cuts_b))
+                if b"".join(map(self.bytes_b.__getitem__, cut)) == b" " + text.encode()]
+        if not kept:
+            return found
+        cuts = [[self.a.encode_ordinary(" " + texts[i]) for i in kept], [cuts_b[i] for i in kept]]
+        a, b = (np.fromiter(chain.from_iterable(cut), np.int64) for cut in cuts)
+        ends_a, ends_b = self.length_a[a].cumsum(), self.length_b[b].cumsum()
+        mark = np.zeros(ends_a[-1] + 1, dtype=np.int8)
+        mark[ends_a] += 1
+        mark[ends_b] += 2
+        where = np.flatnonzero(mark)  # one link ends at each of these bytes
+        ends = mark[where]
+        last_a, last_b = mark[ends_a] == 3, mark[ends_b] == 3
+        at_a, at_b = (np.cumsum(ends & bit != 0) - (ends & bit != 0) for bit in (1, 2))
+
+        # Each group is written as its A tokens, then its B tokens.
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        upto_a, upto_b = (np.append(0, np.flatnonzero(last) + 1) for last in (last_a, last_b))
+        written = np.empty(len(a) + len(b), dtype=object)
+        written[np.arange(len(a)) + upto_b[group_a]] = self.written_a[a * 2 + last_a]
+        written[np.arange(len(b)) + upto_a[group_b + 1]] = self.written_b[b * 2 + last_b]
+
+        sizes = np.array([[len(cut) for cut in part] for part in cuts])
+        stop_a, stop_b = sizes.cumsum(axis=1)
+        stop = np.searchsorted(where, ends_a[stop_a - 1], side="right")
+        n_links = np.diff(stop, prepend=0)
+        n_groups = np.diff(np.cumsum(ends == 3)[stop - 1], prepend=0)
+        text = np.repeat(np.arange(len(kept)), n_links)
+        keys, times = np.unique(text << 2 * ID_BITS | a[at_a] << ID_BITS | b[at_b], return_counts=True)
+        cut = np.searchsorted(keys, np.arange(len(kept) + 1) << 2 * ID_BITS)
+        pairs = keys & (1 << 2 * ID_BITS) - 1
+        for k, i in enumerate(kept):
+            first = stop_a[k] + stop_b[k] - sizes[0, k] - sizes[1, k]
+            groups = b"".join(written[first:stop_a[k] + stop_b[k]].tolist())[:-1]
+            found[i] = (*sizes[:, k].tolist(), n_groups[k], n_links[k], hashlib.sha256(groups).hexdigest(),
+                        pairs[cut[k]:cut[k + 1]], times[cut[k]:cut[k + 1]])
+        return found
 
 
 @lru_cache(maxsize=1)
-def word_aligner(path_a: str, path_b: str) -> WordAligner:
+def aligner_of(path_a: str, path_b: str) -> Aligner:
     """The worker process's aligner for two tokenizer files."""
-    return WordAligner(path_a, path_b)
+    return Aligner(path_a, path_b)
 
 
 def _portions(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -147,7 +137,7 @@ def align_texts(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     columns = [c.split()[0] for c in ALIGNED.split(", ")]
 
     def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = word_aligner(path_a, path_b)
+        aligner = aligner_of(path_a, path_b)
         for part in chain.from_iterable(map(_portions, batches)):
             rows = zip(part["text_key"], part["copies"], aligner.measure(part["text"].tolist()))
             yield pd.DataFrame([(key, copies, *found) for key, copies, found in rows], columns=columns)
@@ -177,7 +167,7 @@ def _score_links(aligned: DataFrame, table: pd.DataFrame) -> DataFrame:
     ``table`` holds all pairs of its B ids, so it also tells each B id's highest count.
     """
     table = table.sort_values("pair")
-    partner = table["pair"] & 0xFFFFFFFF
+    partner = table["pair"] & B_MASK
     best = (table["links"] == table["links"].groupby(partner).transform("max")).to_numpy()
     shared = aligned.sparkSession.sparkContext.broadcast(
         (table["pair"].to_numpy(), table["links"].to_numpy(), best))
@@ -211,7 +201,7 @@ def align_tokenizers(docs: DataFrame, path_a: str, path_b: str, most_pairs: int
     aligned = align_texts(docs, path_a, path_b)
     counts = count_pairs(aligned)
     blocks = -(-counts.count() // most_pairs)
-    block = F.pmod(F.hash(F.col("pair").bitwiseAND(0xFFFFFFFF)), F.lit(max(blocks, 1)))
+    block = F.pmod(F.hash(F.col("pair").bitwiseAND(B_MASK)), F.lit(max(blocks, 1)))
     measures = aligned.drop("copies", "pairs", "times")
     if blocks:
         scores = reduce(DataFrame.unionByName, [
