@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feewatch import ledgers, models
 from feewatch.operators import (analytics, causes, control, impact, quality, reviews, schedule,
                                summaries, tariffs)
-from feewatch.plans import guarded, reports
+from feewatch.plans import guarded, reports, stored_control
 from feewatch.schemas import OPERATIONS, RAW_TABLES
 from feewatch.session import fresh_dir
 from feewatch.sources import catalog, files
@@ -303,6 +303,17 @@ def tariff_schedule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
                                           expand_tariff_schedule(spark, data_dir))
 
 
+def tariff_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a stored control from the published schedule to the stored rules; list what it reprices."""
+    ops, rules, charges = control_inputs(spark, data_dir)
+    store = fresh_dir(spark, "stores", "restated")
+    stored_control.store_control(spark, store, ops, expand_tariff_schedule(spark, data_dir), charges)
+    changes = stored_control.restate_tariff(spark, store, rules)
+    return stored_control.repriced_operations(ops, changes).select(
+        "operation_id", "operation_date", "old_rule_id", "new_rule_id", "old_expected_fee",
+        "new_expected_fee", "fee_change")
+
+
 def overlapping_tariff_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.overlapping_tariff_rules(read_table(spark, data_dir, "tariff_rules"))
 

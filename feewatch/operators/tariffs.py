@@ -23,9 +23,13 @@ from pyspark.sql import functions as F
 
 from feewatch.functions.dates import VERSION_CUTOVER, calculation_version, tariff_version
 from feewatch.functions.fees import zero_money, calculate_fee_of, check_semantics, is_posted
-from feewatch.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_bounded
+from feewatch.operators.sizing import (BROADCAST_ROW_LIMIT, broadcast_if_bounded,
+                                       broadcast_if_small)
 from feewatch.schemas import RULE_ATTRIBUTES, RULE_KEYS
 
+# What decides the fee of an operation: a rule may keep its id and change the rest.
+RULE_TERMS = ["tariff_rule_id", "fee_type", "rate", "fixed_fee", "min_fee", "max_fee"]
+
 _SEG_FROM = "_segment_from"
 _SEG_TO = "_segment_to"
 
@@ -115,6 +119,43 @@ def attach_tariff_rules(operations: DataFrame, rules: DataFrame, semantics: str
     return joined.select(*operations.columns, *RULE_ATTRIBUTES)
 
 
+def tariff_changes(old_rules: DataFrame, new_rules: DataFrame) -> DataFrame:
+    """For which keys and days another rule, or the same with other terms, is in force.
+
+    Both tariffs' timelines are cut wherever either changes, so each row has one winner of each:
+    ``old_rule`` and ``new_rule``, null where none is in force.  Rows with equal winners are left out.
+    """
+    timelines = {"old_rule": tariff_timeline(old_rules), "new_rule": tariff_timeline(new_rules)}
+    starts = None
+    for timeline in timelines.values():
+        days = timeline.select(*RULE_KEYS, F.explode(F.array(
+            F.unix_date(_SEG_FROM), F.unix_date(_SEG_TO) + 1)).alias("_start"))
+        starts = days if starts is None else starts.union(days)
+    by_key = Window.partitionBy(*RULE_KEYS).orderBy("_start")
+    cut = (starts.distinct().withColumn("_end", F.lead("_start").over(by_key) - 1)
+           .where(F.col("_end").isNotNull())
+           .select(*RULE_KEYS, F.date_from_unix_date("_start").alias("_start"),
+                   F.date_from_unix_date("_end").alias("_end")))
+    for name, timeline in timelines.items():
+        side = timeline.select(*_rule_key_prefix("_rule_"), _SEG_FROM, _SEG_TO,
+                               F.struct(*RULE_TERMS).alias(name))
+        cut = cut.join(side, _match_condition("_start"), "left").select(*cut.columns, name)
+    return (cut.where(~F.col("old_rule").eqNullSafe(F.col("new_rule")))
+            .select(*_rule_key_prefix("_rule_"), F.col("_start").alias(_SEG_FROM),
+                    F.col("_end").alias(_SEG_TO), "old_rule", "new_rule"))
+
+
+def attach_tariff_changes(operations: DataFrame, changes: DataFrame, how: str = "inner") -> DataFrame:
+    """Rows that a change covers, with ``old_rule`` and ``new_rule``; with ``how="left"`` all rows.
+
+    ``is_changed`` tells covered rows from others.
+    """
+    changes = changes.withColumn("is_changed", F.lit(True))
+    joined = operations.join(broadcast_if_small(changes), _match_condition(), how)
+    return joined.select(*operations.columns, "old_rule", "new_rule",
+                         F.coalesce("is_changed", F.lit(False)).alias("is_changed"))
+
+
 def operations_without_tariff(operations: DataFrame, rules: DataFrame,
                               broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Operation rows that no rule covers on their date (anti join); nulls are always listed."""
@@ -262,7 +303,7 @@ def count_unrated(rated: DataFrame) -> int:
 
 __all__ = [
     "valid_rules", "tariff_timeline", "timeline_for_join", "attach_tariff_rules",
-    "operations_without_tariff",
+    "tariff_changes", "attach_tariff_changes", "operations_without_tariff",
     "latest_rule_per_operation", "union_unmatched", "version_stamp", "rules_by_version",
     "attach_rule_by_version", "rate_by_version", "stamp_rule_mismatch", "applied_rule_mismatch",
     "count_unrated",

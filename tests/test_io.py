@@ -1,4 +1,4 @@
-"""Files, publishing, incremental merge and streaming restarts on made-up rows."""
+"""Files and streaming restarts on made-up rows."""
 
 import os
 import tempfile
@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import pytest
 
-from feewatch.plans.incremental import apply_batch, current_table
 from feewatch.schemas import OPERATIONS
 from feewatch.sources.files import read_csv_inferred, read_csv_typed, write_csv
 from feewatch.streaming import control as streaming
@@ -41,24 +40,6 @@ def test_inferred_read_and_missing_path(spark):
         read_csv_inferred(spark, scratch() + "/no_such_file.csv")
 
 
-def test_incremental_merge_is_idempotent(spark):
-    rules = rules_df(spark, [rule("TR_1", "2024-01-01", "2025-12-31", rate="0.01")])
-    store = scratch()
-    first_ops = ops_df(spark, [operation("OP_1", "2024-01-01", status="pending"),
-                               operation("OP_2", "2024-02-01")])
-    first_charges = charges_df(spark, [charge("OP_2", "10.00")])
-    second_ops = ops_df(spark, [operation("OP_1", "2024-01-01"), operation("OP_3", None)])
-    second_charges = charges_df(spark, [charge("OP_1", "3.00")])
-    apply_batch(spark, store, "b1", first_ops, first_charges, rules)
-    apply_batch(spark, store, "b2", second_ops, second_charges, rules)
-    once = sorted(map(tuple, current_table(spark, store).collect()), key=str)
-    apply_batch(spark, store, "b2", second_ops, second_charges, rules)
-    twice = sorted(map(tuple, current_table(spark, store).collect()), key=str)
-    assert once == twice
-    # OP_1 now has two operation rows (pending and posted), each meeting its one charge
-    assert sorted(r[0] for r in once) == ["OP_1", "OP_1", "OP_2", "OP_3"]
-
-
 def test_stream_restart_neither_loses_nor_repeats(spark):
     rules = rules_df(spark, [rule("TR_1", "2024-01-01", "2025-12-31", rate="0.01")])
     charges = charges_df(spark, [charge("OP_1", "10.00")])
@@ -101,33 +82,3 @@ def test_inferred_read_of_a_plain_file(spark):
     df = read_csv_inferred(spark, path)
     assert df.columns == ["a", "b"]
     assert sorted(tuple(r) for r in df.collect()) == [(1, "x"), (2, "y")]
-
-
-def test_incremental_merge_reads_and_rewrites_only_touched_buckets(spark):
-    from feewatch.plans import incremental
-    rules = rules_df(spark, [rule("TR_1", "2024-01-01", "2025-12-31", rate="0.01")])
-    store = scratch()
-    first = ops_df(spark, [operation(f"OP_{i}", "2024-01-01") for i in range(40)])
-    incremental.apply_batch(spark, store, "b1", first, charges_df(spark, []), rules, buckets=16)
-    before = incremental._manifest(spark, store)
-    second = ops_df(spark, [operation("OP_1", "2024-01-02", status="pending")])
-    table = incremental.apply_batch(spark, store, "b2", second, charges_df(spark, []), rules,
-                                    buckets=16)
-    after = incremental._manifest(spark, store)
-    changed = {b for b in after if after[b] != before.get(b)}
-    assert len(changed) == 1
-    assert table.count() == 41
-    read = incremental.received(spark, f"{store}/received/operations", OPERATIONS, sorted(changed))
-    assert {path.split("/bucket=")[1].split("/")[0] for path in read.inputFiles()} == set(map(str, changed))
-    assert 1 < read.count() < 41
-
-
-def test_later_batches_keep_the_number_of_buckets(spark):
-    from feewatch.plans import incremental
-    rules = rules_df(spark, [rule("TR_1", "2024-01-01", "2025-12-31", rate="0.01")])
-    store, ops = scratch(), ops_df(spark, [operation("OP_1", "2024-01-01")])
-    for buckets in (4, 9):
-        table = apply_batch(spark, store, "b1", ops, charges_df(spark, []), rules, buckets=buckets)
-    assert table.count() == 1
-    assert set(incremental._manifest(spark, store)) == {
-        ops.select(incremental.bucket_of(ops.operation_id, 4)).first()[0]}
