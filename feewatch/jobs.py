@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feewatch import ledgers, models
-from feewatch.operators import (analytics, causes, control, impact, quality, reviews, schedule,
-                               summaries, tariffs)
-from feewatch.plans import guarded, reports, stored_control
-from feewatch.schemas import OPERATIONS, RAW_TABLES
+from feewatch.operators import (analytics, causes, control, drivers, impact, quality, reviews,
+                               schedule, summaries, tariffs)
+from feewatch.plans import guarded, reports, running_summaries, stored_control
+from feewatch.schemas import ACTUAL_CHARGES, OPERATIONS, RAW_TABLES
 from feewatch.session import fresh_dir
 from feewatch.sources import catalog, files
 from feewatch.sources.tables import control_inputs, read_table, table_path
 from feewatch.streaming import control as streaming
+from feewatch.streaming import late_charges
 
 
 log = logging.getLogger(__name__)
@@ -155,11 +156,27 @@ def fee_deviation_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fee_deviation_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.grouping_sets_summary(control_table(spark, data_dir))
+    # Summed first: the grouping sets then copy a few rows instead of every control row.
+    summed = summaries.summed_rows(control_table(spark, data_dir), running_summaries.GROUPS)
+    return summaries.grouping_sets_summary(summed, rows=F.sum("_rows"))
+
+
+def summaries_kept_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard summaries after the operations, the first engine's and all other charges came in."""
+    ops, rules, charges = control_inputs(spark, data_dir)
+    store = fresh_dir(spark, "stores", "summaries")
+    first = F.col("calculation_version").eqNullSafe("engine_v1")
+    running_summaries.start_summaries(spark, store, ops, rules)
+    running_summaries.add_charges(spark, store, 2, charges.where(first))
+    running_summaries.add_charges(spark, store, 3, charges.where(~first))
+    after = [running_summaries.summaries_after(spark, store, batch).select(F.lit(batch).alias("batch"), "*")
+             for batch in (1, 2, 3)]
+    return after[0].unionByName(after[1]).unionByName(after[2])
 
 
 def fee_deviation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.rollup_summary(control_table(spark, data_dir))
+    summed = summaries.summed_rows(control_table(spark, data_dir), ["product_type", "channel"])
+    return summaries.rollup_summary(summed, rows=F.sum("_rows"))
 
 
 def summary_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,6 +433,16 @@ def streaming_deviation_summary(spark: SparkSession, data_dir: str) -> DataFrame
     return streaming.product_summary(streaming.current_totals(spark, folder + "/totals"))
 
 
+def streaming_late_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the control while operations and charges both stream in; return the corrected table."""
+    folder = fresh_dir(spark, "streams", "late_charges")
+    ops = streaming.table_stream(spark, table_path(data_dir, "operations"))
+    charges = streaming.table_stream(spark, table_path(data_dir, "actual_charges"), ACTUAL_CHARGES)
+    late_charges.start_late_charges(ops, charges, read_table(spark, data_dir, "tariff_rules"),
+                                    folder + "/table", folder + "/checkpoint").awaitTermination()
+    return late_charges.corrected_control(spark, folder + "/table")
+
+
 def streaming_weekly_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_dir(spark, "streams", "weekly_loss")
     streaming.start_weekly_loss(*_stream_inputs(spark, data_dir), folder + "/totals",
@@ -470,6 +497,10 @@ def loss_cause_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return causes.loss_cause_attribution(*control_inputs(spark, data_dir))
 
 
+def loss_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.loss_drivers(control_table(spark, data_dir))
+
+
 def net_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return causes.net_leakage(control_table(spark, data_dir),
                               read_table(spark, data_dir, "manual_adjustments"),

@@ -17,6 +17,11 @@ from feewatch.operators.positions import small_positions, with_positions
 from feewatch.schemas import EXPECTED_ACTUAL_COLUMNS, MONEY_SUM, SUMMARY_MEASURES
 
 
+# The control columns that summaries add up.
+SUMMED = ["is_deviation", "amount", "expected_fee", "actual_fee", "fee_diff", "abs_fee_diff",
+          "potential_loss", "overcharge_amount"]
+
+
 def _sum_money(col: str) -> Column:
     return F.sum(col).cast(MONEY_SUM)
 
@@ -51,6 +56,17 @@ def deviation_summary(expected_actual: DataFrame, group_cols: list[str | Column]
     return expected_actual.groupBy(*group_cols).agg(*summary_measures())
 
 
+def summed_rows(expected_actual: DataFrame, group_cols: list[str], sign: str | None = None) -> DataFrame:
+    """Per group the number of rows as ``_rows`` and the sum of every measured column.
+
+    Sums of sums give any coarser summary.  Rows whose column ``sign`` is -1 are taken away.
+    """
+    factor = F.col(sign) if sign else F.lit(1)
+    return expected_actual.groupBy(*group_cols).agg(
+        F.sum(factor.cast("long")).alias("_rows"),
+        *[F.sum(F.col(c) * factor if sign else c).alias(c) for c in SUMMED])
+
+
 def summary_by_lookup(expected_actual: DataFrame, lookup: DataFrame, key: str, group_col: str
                       ) -> DataFrame:
     """The ten measures per ``group_col`` of ``lookup``, which is found by ``key``.
@@ -58,10 +74,7 @@ def summary_by_lookup(expected_actual: DataFrame, lookup: DataFrame, key: str, g
     The rows are summed per key before the join, so a key with many rows crosses it as one row.
     Keys that the lookup lacks form the null group.
     """
-    summed = ["is_deviation", "amount", "expected_fee", "actual_fee", "fee_diff", "abs_fee_diff",
-              "potential_loss", "overcharge_amount"]
-    per_key = expected_actual.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"),
-                                               *[F.sum(c).alias(c) for c in summed])
+    per_key = summed_rows(expected_actual, [key])
     return (per_key.join(lookup.select(key, group_col), key, "left").groupBy(group_col)
             .agg(*summary_measures(F.sum("_rows"))))
 
@@ -79,12 +92,12 @@ STANDARD_GROUPINGS = {
 }
 
 
-def grouping_sets_summary(expected_actual: DataFrame,
-                          groupings: dict[str, list[str]] | None = None) -> DataFrame:
+def grouping_sets_summary(expected_actual: DataFrame, groupings: dict[str, list[str]] | None = None,
+                          rows: Column | None = None) -> DataFrame:
     """Several summaries in one aggregation pass (GROUPING SETS), labelled by ``grouping_name``.
 
     The control table is computed once and expanded per grouping inside the aggregate, instead of
-    being recomputed for each summary.
+    being recomputed for each summary.  Over ``summed_rows``, ``rows`` gives the number of rows.
     """
     groupings = groupings or STANDARD_GROUPINGS
     columns = []
@@ -94,7 +107,7 @@ def grouping_sets_summary(expected_actual: DataFrame,
                 columns.append(c)
     sets = [[F.col(c) for c in cols] for cols in groupings.values()]
     agg = (expected_actual.groupingSets(sets, *columns)
-           .agg(F.grouping_id(*columns).alias("_gid"), *summary_measures()))
+           .agg(F.grouping_id(*columns).alias("_gid"), *summary_measures(rows)))
     # grouping_id sets bit (n-1-i) for each column i left out of the set.
     name = None
     for label, cols in groupings.items():
@@ -104,15 +117,16 @@ def grouping_sets_summary(expected_actual: DataFrame,
     return agg.select(name.alias("grouping_name"), *columns, *SUMMARY_MEASURES)
 
 
-def rollup_summary(expected_actual: DataFrame, outer: str = "product_type",
-                   inner: str = "channel") -> DataFrame:
+def rollup_summary(expected_actual: DataFrame, outer: str = "product_type", inner: str = "channel",
+                   rows: Column | None = None) -> DataFrame:
     """Measures per (outer, inner) with outer subtotals and a grand total, one pass (ROLLUP).
 
     ``level`` is 2 for pairs, 1 for subtotals, 0 for the grand total; a null in a grouped column is
-    a real null group.  Ratios are recomputed from the rows of each level.
+    a real null group.  Ratios are recomputed from the rows of each level.  Over ``summed_rows``,
+    ``rows`` gives the number of rows.
     """
     agg = expected_actual.rollup(outer, inner).agg(F.grouping_id(outer, inner).alias("_gid"),
-                                                   *summary_measures())
+                                                   *summary_measures(rows))
     level = (F.when(F.col("_gid") == 0, F.lit(2)).when(F.col("_gid") == 1, F.lit(1))
              .otherwise(F.lit(0)))
     return agg.select(level.alias("level"), outer, inner, *SUMMARY_MEASURES)

@@ -9,9 +9,8 @@ rules and charges are reference tables.  Each micro-batch is handled as a small
 * the control of the micro-batch is the batch control over its rows and their charges.
 
 Exactly once.  Progress (offsets) is checkpointed by Structured Streaming in a folder on shared
-storage.  The control rows of micro-batch ``n`` are written as a new attempt under
-``table/batch=<n>``; readers take the latest committed attempt of each batch, so a replayed batch
-neither loses nor repeats rows and nothing is overwritten.  Running totals are kept as versions
+storage.  The control table is partitioned by micro-batch, and a batch that is replayed after a stop
+replaces its own partition, so it neither loses nor repeats rows.  Running totals are kept as versions
 ``totals/<n>-<attempt>``: version ``n`` is the last committed version of an earlier batch plus the
 micro-batch's partial sums, so a replayed batch rebuilds the same totals.  State stays one row per
 group (product, week), so late rows count however late they arrive and nothing has to be dropped
@@ -24,6 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feewatch.functions.dates import week_start
@@ -31,34 +31,36 @@ from feewatch.operators.control import build_expected_actual
 from feewatch.operators.sizing import broadcast_if_small
 from feewatch.schemas import EXPECTED_ACTUAL, MONEY_SUM, OPERATIONS, SUMMARY_MEASURES
 from feewatch.session import run_id
-from feewatch.sources.publish import latest_complete, read_committed, write_attempt
+from feewatch.sources.partitioned import PartitionedTable
+from feewatch.sources.publish import latest_complete
 
 _BATCH_NAME_WIDTH = 12
 
 
 def operations_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                      files_per_batch: int = 1) -> DataFrame:
-    """Operations read as a stream of the Parquet files in ``folder`` whose names match
-    ``file_glob``, in arrival order, ``files_per_batch`` files per micro-batch."""
-    return (spark.readStream.schema(OPERATIONS).option("maxFilesPerTrigger", files_per_batch)
+                      batch_bytes: int = 1 << 30, schema: T.StructType = OPERATIONS) -> DataFrame:
+    """Operations, or rows of another ``schema``, read as a stream of the Parquet files in ``folder``
+    whose names match ``file_glob``, in arrival order, about ``batch_bytes`` per micro-batch."""
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
             .option("pathGlobFilter", file_glob).parquet(folder))
 
 
-def table_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Operations of one stored table as a stream: a folder of part files or a single file.
+def table_stream(spark: SparkSession, path: str, schema: T.StructType = OPERATIONS,
+                 batch_bytes: int = 1 << 30) -> DataFrame:
+    """Rows of one stored table as a stream: a folder of part files or a single file.
 
     A path without files fails here instead of giving an empty stream.
     """
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
-        raise FileNotFoundError(f"no operations to stream: {path}")
+        raise FileNotFoundError(f"nothing to stream: {path}")
     if fs.isFile(jvm_path):
         folder, name = path.rsplit("/", 1)
-        return operations_stream(spark, folder, name)
+        return operations_stream(spark, folder, name, batch_bytes, schema)
     if not any(f.getPath().getName().endswith(".parquet") for f in fs.listStatus(jvm_path)):
         raise FileNotFoundError(f"no part files to stream: {path}")
-    return operations_stream(spark, path)
+    return operations_stream(spark, path, batch_bytes=batch_bytes, schema=schema)
 
 
 def control_of_batch(operations: DataFrame, rules: DataFrame, charges: DataFrame) -> DataFrame:
@@ -68,13 +70,20 @@ def control_of_batch(operations: DataFrame, rules: DataFrame, charges: DataFrame
     return build_expected_actual(operations, rules, relevant)
 
 
+def batch_table(spark: SparkSession, folder: str) -> PartitionedTable:
+    """A control table with one partition per micro-batch."""
+    schema = T.StructType([*EXPECTED_ACTUAL.fields, T.StructField("batch", T.LongType())])
+    return PartitionedTable(spark, folder, schema, "batch")
+
+
 def _batch_name(batch_id: int) -> str:
     return str(batch_id).zfill(_BATCH_NAME_WIDTH)
 
 
-def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
-         available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+def run_stream(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
+               available_now: bool, mode: str = "append") -> StreamingQuery:
+    """Hand every micro-batch to ``handle``, keeping progress in the folder ``checkpoint``."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -87,15 +96,16 @@ def start_control_sink(operations: DataFrame, rules: DataFrame, charges: DataFra
         # for the length of the handler; a lost executor simply re-reads its source files.
         batch = batch.persist()
         try:
-            write_attempt(control_of_batch(batch, rules, charges), sink, _batch_name(batch_id))
+            batch_table(batch.sparkSession, sink).replace(
+                control_of_batch(batch, rules, charges).withColumn("batch", F.lit(batch_id)), [batch_id])
         finally:
             batch.unpersist()
-    return _run(operations, checkpoint, handle, available_now)
+    return run_stream(operations, checkpoint, handle, available_now)
 
 
 def read_control_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """The control rows a control sink holds: the latest committed attempt of every batch."""
-    return read_committed(spark, sink, EXPECTED_ACTUAL)
+    """The control rows that a control sink holds."""
+    return batch_table(spark, sink).read().drop("batch")
 
 
 def _partial_sums(control: DataFrame, group: F.Column, name: str) -> DataFrame:
@@ -146,7 +156,7 @@ def start_totals_sink(operations: DataFrame, rules: DataFrame, charges: DataFram
                           _partial_sums(control, group, name), name)
         finally:
             batch.unpersist()
-    return _run(operations, checkpoint, handle, available_now)
+    return run_stream(operations, checkpoint, handle, available_now)
 
 
 def current_totals(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -186,7 +196,7 @@ def start_weekly_loss(operations: DataFrame, rules: DataFrame, charges: DataFram
                              available_now=available_now)
 
 
-__all__ = ["operations_stream", "table_stream", "control_of_batch", "start_control_sink", "read_control_sink",
+__all__ = ["operations_stream", "table_stream", "control_of_batch", "batch_table", "run_stream", "start_control_sink", "read_control_sink",
            "start_totals_sink",
            "current_totals", "product_summary", "weekly_loss", "start_product_summary",
            "start_weekly_loss"]
