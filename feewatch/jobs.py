@@ -161,19 +161,6 @@ def fee_deviation_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame
     return summaries.grouping_sets_summary(summed, rows=F.sum("_rows"))
 
 
-def summaries_kept_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard summaries after the operations, the first engine's and all other charges came in."""
-    ops, rules, charges = control_inputs(spark, data_dir)
-    store = fresh_dir(spark, "stores", "summaries")
-    first = F.col("calculation_version").eqNullSafe("engine_v1")
-    running_summaries.start_summaries(spark, store, ops, rules)
-    running_summaries.add_charges(spark, store, 2, charges.where(first))
-    running_summaries.add_charges(spark, store, 3, charges.where(~first))
-    after = [running_summaries.summaries_after(spark, store, batch).select(F.lit(batch).alias("batch"), "*")
-             for batch in (1, 2, 3)]
-    return after[0].unionByName(after[1]).unionByName(after[2])
-
-
 def fee_deviation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     summed = summaries.summed_rows(control_table(spark, data_dir), ["product_type", "channel"])
     return summaries.rollup_summary(summed, rows=F.sum("_rows"))

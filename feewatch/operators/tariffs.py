@@ -21,7 +21,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feewatch.functions.dates import VERSION_CUTOVER, calculation_version, tariff_version
+from feewatch.functions.dates import (VERSION_CUTOVER, calculation_version, month_start,
+                                      tariff_version)
 from feewatch.functions.fees import zero_money, calculate_fee_of, check_semantics, is_posted
 from feewatch.operators.sizing import (BROADCAST_ROW_LIMIT, broadcast_if_bounded,
                                        broadcast_if_small)
@@ -34,14 +35,14 @@ _SEG_FROM = "_segment_from"
 _SEG_TO = "_segment_to"
 
 
-def _rule_key_prefix(prefix: str) -> list[Column]:
-    return [F.col(k).alias(prefix + k) for k in RULE_KEYS]
+def _rule_key_prefix(prefix: str, keys: list[str] = RULE_KEYS) -> list[Column]:
+    return [F.col(k).alias(prefix + k) for k in keys]
 
 
-def valid_rules(rules: DataFrame) -> DataFrame:
+def valid_rules(rules: DataFrame, keys: list[str] = RULE_KEYS) -> DataFrame:
     """Rules that can apply to something: non-null keys and dates, and a non-reversed range."""
     cond = F.col("effective_from") <= F.col("effective_to")
-    for k in RULE_KEYS:
+    for k in keys:
         cond = cond & F.col(k).isNotNull()
     return rules.where(cond)
 
@@ -52,29 +53,29 @@ def _winner_order(semantics: str) -> list[Column]:
     return [F.desc("effective_from"), rule_id]
 
 
-def tariff_timeline(rules: DataFrame, semantics: str = "sql") -> DataFrame:
+def tariff_timeline(rules: DataFrame, semantics: str = "sql", keys: list[str] = RULE_KEYS) -> DataFrame:
     """Resolve overlapping rules into non-overlapping segments per key with their winning rule.
 
-    Output: the four keys, ``_segment_from``/``_segment_to`` (DATE, both inclusive) and the nine rule
+    Output: the keys, ``_segment_from``/``_segment_to`` (DATE, both inclusive) and the nine rule
     attributes of the winner.  Days covered by no rule have no segment.  The row count is below
     twice the number of rules, which bounds the broadcast.
     """
-    rules = valid_rules(rules).select(*RULE_KEYS, *RULE_ATTRIBUTES)
+    rules = valid_rules(rules, keys).select(*keys, *RULE_ATTRIBUTES)
     # Day numbers keep "effective_to + 1" representable even for 9999-12-31.
-    starts = rules.select(*RULE_KEYS, F.explode(F.array(
+    starts = rules.select(*keys, F.explode(F.array(
         F.unix_date("effective_from"), F.unix_date("effective_to") + 1)).alias("start_day"))
-    by_key = Window.partitionBy(*RULE_KEYS).orderBy("start_day")
+    by_key = Window.partitionBy(*keys).orderBy("start_day")
     segments = (starts.distinct()
                 .withColumn("end_day", F.lead("start_day").over(by_key) - 1)
                 .where(F.col("end_day").isNotNull()))
     # A rule covers a whole segment exactly when it covers the segment's first day, because every
     # rule's range starts and ends on segment boundaries.
-    candidates = segments.join(rules, RULE_KEYS).where(
+    candidates = segments.join(rules, keys).where(
         (F.unix_date("effective_from") <= F.col("start_day"))
         & (F.col("start_day") <= F.unix_date("effective_to")))
-    best = Window.partitionBy(*RULE_KEYS, "start_day").orderBy(*_winner_order(semantics))
+    best = Window.partitionBy(*keys, "start_day").orderBy(*_winner_order(semantics))
     return (candidates.withColumn("_rank", F.row_number().over(best)).where("_rank = 1")
-            .select(*RULE_KEYS,
+            .select(*keys,
                     F.date_from_unix_date("start_day").alias(_SEG_FROM),
                     F.date_from_unix_date("end_day").alias(_SEG_TO),
                     *RULE_ATTRIBUTES))
@@ -92,14 +93,14 @@ def timeline_for_join(rules: DataFrame, semantics: str = "sql",
     return broadcast_if_bounded(keyed, 2 * rules.count(), broadcast_limit)
 
 
-def _match_condition(date_col: str = "operation_date") -> Column:
+def _match_condition(date_col: str = "operation_date", keys: list[str] = RULE_KEYS) -> Column:
     """Equal keys and the date inside the rule's segment.
 
     Columns are named, not bound to a DataFrame: the rule side's names all carry a prefix, so the
     same timeline can serve several lookups in one plan without ambiguous references.
     """
     cond = None
-    for k in RULE_KEYS:
+    for k in keys:
         part = F.col(k) == F.col("_rule_" + k)
         cond = part if cond is None else cond & part
     return (cond & (F.col(date_col) >= F.col(_SEG_FROM))
@@ -113,12 +114,45 @@ def attach_tariff_rules(operations: DataFrame, rules: DataFrame, semantics: str
 
     One output row per input row, repeats kept.  Extra input columns are carried along.
     """
+    if timeline is None and 2 * rules.count() > broadcast_limit:
+        return _attach_by_month(operations, tariff_timeline(rules, semantics))
     if timeline is None:
         timeline = timeline_for_join(rules, semantics, broadcast_limit)
     joined = operations.join(timeline, _match_condition(), "left")
     return joined.select(*operations.columns, *RULE_ATTRIBUTES)
 
 
+def _attach_by_month(operations: DataFrame, timeline: DataFrame) -> DataFrame:
+    """The lookup with more rules than can be broadcast, which leaves a shuffle join.
+
+    The four keys have few values, so the month joins them: segments are listed once for each month of
+    the operations that they touch, and no task gets all operations of a key.
+    """
+    first, last = operations.agg(F.min("operation_date"), F.max("operation_date")).first()
+    begin = F.greatest(F.col(_SEG_FROM), F.lit(first).cast("date"))
+    end = F.least(F.col(_SEG_TO), F.lit(last).cast("date"))
+    months = timeline.where(begin <= end).select(
+        *_rule_key_prefix("_rule_"), _SEG_FROM, _SEG_TO, *RULE_ATTRIBUTES,
+        F.explode(F.sequence(month_start(begin), month_start(end), F.expr("interval 1 month"))).alias("_rule_month"))
+    same_month = month_start(F.col("operation_date")) == F.col("_rule_month")
+    return (operations.join(months, _match_condition() & same_month, "left")
+            .select(*operations.columns, *RULE_ATTRIBUTES))
+
+
+def attach_agreements(operations: DataFrame, agreements: DataFrame) -> DataFrame:
+    """Every operation row with the customer's own agreement in force, as rule columns or nulls.
+
+    Agreements are rules with a ``customer_id``; the same preference decides between them.  There may be
+    far more than can be broadcast.  They are resolved into a timeline per customer and key first, so an
+    operation meets at most one, and adaptive execution may split the operations of a large customer.
+    """
+    keys = ["customer_id", *RULE_KEYS]
+    timeline = tariff_timeline(agreements, keys=keys).select(
+        *_rule_key_prefix("_rule_", keys), _SEG_FROM, _SEG_TO, *RULE_ATTRIBUTES)
+    return (operations.join(timeline, _match_condition(keys=keys), "left")
+            .select(*operations.columns, *RULE_ATTRIBUTES))
+
+
 def tariff_changes(old_rules: DataFrame, new_rules: DataFrame) -> DataFrame:
     """For which keys and days another rule, or the same with other terms, is in force.
 
@@ -194,6 +228,24 @@ def latest_rule_per_operation(operations: DataFrame, rules: DataFrame, semantics
             .select("operation_id", "_best.tariff_rule_id", "_best.effective_from"))
 
 
+def negotiated_fees(operations: DataFrame, rules: DataFrame, agreements: DataFrame) -> DataFrame:
+    """Each operation's fee by the customer's agreement, or by the general tariff where none applies.
+
+    ``general_fee`` is what the general tariff asks; both are null without any rule.
+    """
+    def priced(df: DataFrame, name: str) -> DataFrame:
+        fee = F.when(F.col("tariff_rule_id").isNotNull(), calculate_fee_of())
+        return df.withColumn(name, F.struct("tariff_rule_id", fee.alias("fee"))).drop(*RULE_ATTRIBUTES)
+
+    ops = operations.select("operation_id", "operation_date", "customer_id", *RULE_KEYS, "amount")
+    both = priced(attach_agreements(priced(attach_tariff_rules(ops, rules), "_general"), agreements), "_own")
+    negotiated = F.col("_own.tariff_rule_id").isNotNull()
+    chosen = F.when(negotiated, F.col("_own")).otherwise(F.col("_general"))
+    return both.select("operation_id", "operation_date", negotiated.alias("negotiated"),
+                       chosen["tariff_rule_id"].alias("tariff_rule_id"), chosen["fee"].alias("fee"),
+                       F.col("_general.fee").alias("general_fee"))
+
+
 def union_unmatched(operations: DataFrame, rules: DataFrame, semantics: str = "sql",
                     broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """The rule attachment rebuilt as matched rows plus unmatched rows padded with nulls."""
@@ -303,8 +355,8 @@ def count_unrated(rated: DataFrame) -> int:
 
 __all__ = [
     "valid_rules", "tariff_timeline", "timeline_for_join", "attach_tariff_rules",
-    "tariff_changes", "attach_tariff_changes", "operations_without_tariff",
-    "latest_rule_per_operation", "union_unmatched", "version_stamp", "rules_by_version",
+    "attach_agreements", "tariff_changes", "attach_tariff_changes", "operations_without_tariff",
+    "latest_rule_per_operation", "negotiated_fees", "union_unmatched", "version_stamp", "rules_by_version",
     "attach_rule_by_version", "rate_by_version", "stamp_rule_mismatch", "applied_rule_mismatch",
     "count_unrated",
 ]
