@@ -72,8 +72,7 @@ def expected_fee(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     ops, rules = read_table(spark, data_dir, "operations"), read_table(spark, data_dir, "tariff_rules")
-    rated = tariffs.rate_by_version(ops, rules)
-    log.info("operations without a rule of their version: %d", tariffs.count_unrated(rated))
+    rated, _ = tariffs.observe_unrated(tariffs.rate_by_version(ops, rules))
     return rated
 
 
@@ -289,6 +288,12 @@ def incident_loss_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
         issues, control.control_of_ids(issues, *control_inputs(spark, data_dir)))
 
 
+def review_yield_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    incidents = read_table(spark, data_dir, "confirmed_incidents")
+    return reviews.review_yield_curve(
+        incidents, control.control_of_ids(incidents, *control_inputs(spark, data_dir)))
+
+
 def control_vs_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     incidents = read_table(spark, data_dir, "confirmed_incidents")
     return reviews.control_vs_incidents(

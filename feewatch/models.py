@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feewatch.operators.reviews import latest_reviews
 from feewatch.operators.skew import join_on_hot_keys
 from feewatch.sources.tables import stored
 
@@ -61,9 +62,9 @@ def _log1p(column: str) -> F.Column:
 
 
 def review_labels(incidents: DataFrame) -> DataFrame:
-    """One label per reviewed operation: 1 when any review confirmed a real issue."""
-    return incidents.groupBy("operation_id").agg(
-        F.max("real_issue").cast("double").alias("label"))
+    """One label per operation: whether its latest review found a real issue; open ones have none."""
+    return latest_reviews(incidents.where(F.col("real_issue").isNotNull())).select(
+        "operation_id", F.col("real_issue").cast("double").alias("label"))
 
 
 def risk_pipeline(reg_param: float = 0.01) -> Pipeline:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feewatch.functions.fees import calculate_fee
 from feewatch.operators.control import DEFAULT_TOLERANCE, control_of_ids
 from feewatch.operators.sizing import broadcast_if_bounded
+from feewatch.operators.reviews import latest_reviews
 from feewatch.operators.tariffs import attach_tariff_rules, timeline_for_join
 from feewatch.schemas import MONEY_SUM, TARIFF_RULES
 
@@ -69,8 +70,7 @@ def net_leakage(expected_actual: DataFrame, adjustments: DataFrame, incidents: D
 
     Reviews and adjustments are reduced to one row per operation first, so no loss counts twice.
     """
-    reviews = incidents.groupBy("operation_id").agg(
-        F.max_by("real_issue", F.struct("review_date", "case_id")).alias("_real"))
+    reviews = latest_reviews(incidents).select("operation_id", F.col("real_issue").alias("_real"))
     approvals = adjustments.where("approved_flag = 1").select(
         "operation_id", F.lit(True).alias("_approved")).distinct()
     outcome = (F.when(F.col("_real") == 1, "confirmed").when(F.col("_approved"), "approved")

@@ -24,15 +24,15 @@ from feewatch.vocabularies import CHECKED_COLUMNS
 def duplicate_operations(operations: DataFrame) -> DataFrame:
     """Operation ids delivered more than once: rows, distinct versions and statuses seen.
 
-    Two partial aggregations: identical rows collapse first (nulls equal), then versions are
-    counted per id, so no id's rows are gathered whole.
+    Ids are counted first, so whole rows are only shuffled for the few that repeat.  Identical ones
+    collapse (nulls equal) before versions are counted, so no id's rows are gathered whole.
     """
-    versions = operations.groupBy(*operations.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = operations.groupBy("operation_id").count().where("count > 1").select("operation_id")
+    versions = operations.join(repeated, "operation_id", "left_semi").groupBy(*operations.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (versions.groupBy("operation_id")
             .agg(F.sum("_copies").alias("row_count"),
                  F.count(F.lit(1)).alias("versions"),
-                 F.array_sort(F.collect_set("operation_status")).alias("statuses"))
-            .where(F.col("row_count") > 1))
+                 F.array_sort(F.collect_set("operation_status")).alias("statuses")))
 
 
 def duplicate_charges(charges: DataFrame) -> DataFrame:

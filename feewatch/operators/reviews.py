@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feewatch.operators.control import DEFAULT_TOLERANCE, deviations_only
+from feewatch.operators.positions import with_positions
 from feewatch.schemas import MONEY, MONEY_SUM
 
 
@@ -35,6 +36,39 @@ def real_issues(incidents: DataFrame) -> DataFrame:
     return incidents.where(F.col("real_issue") == 1)
 
 
+def latest_reviews(incidents: DataFrame) -> DataFrame:
+    """The outcome of each operation's latest review; of two on one day, the one with the later case id."""
+    latest = F.max_by(F.struct("real_issue", "confirmed_loss"), F.struct("review_date", "case_id"))
+    return incidents.groupBy("operation_id").agg(latest.alias("_latest")).select("operation_id", "_latest.*")
+
+
+def review_yield_curve(incidents: DataFrame, control: DataFrame) -> DataFrame:
+    """What reviewers find in the most urgent 1, 2, ... 100 percent of the reviewed cases.
+
+    Cases are ranked by the most money at stake in their deviating rows, then by operation id.
+    Reviews of operations that the control lacks are left out; without cases there are no rows.
+    """
+    at_stake = F.max(F.when(F.col("is_deviation") == 1, F.col("priority_amount")))
+    cases = control.groupBy("operation_id").agg(F.coalesce(at_stake, F.lit(0).cast(MONEY)).alias("priority"))
+    ranked = with_positions(cases.join(latest_reviews(incidents), "operation_id"),
+                            [F.desc("priority"), F.asc("operation_id")])
+    total = ranked.agg(F.count(F.lit(1)).alias("n"), F.sum("confirmed_loss").alias("loss"))
+    # The case at position p is first covered by the percent after 100 * (p - 1) / n.
+    percent = F.floor(100 * (F.col("position") - 1) / total.select("n").scalar()).cast("int") + 1
+    steps = ranked.groupBy(percent.alias("percent")).agg(
+        F.count(F.lit(1)).alias("cases"), F.sum("real_issue").alias("real_issues"),
+        F.sum("confirmed_loss").alias("confirmed_loss"), F.min("priority").alias("min_priority"))
+    so_far = Window.orderBy("percent").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # 100 rows
+    found = (incidents.sparkSession.range(1, 101).select(F.col("id").cast("int").alias("percent"))
+             .join(steps, "percent", "left"))
+    loss = F.sum("confirmed_loss").over(so_far)
+    return found.select(
+        "percent", *[F.sum(c).over(so_far).cast("long").alias(c) for c in ("cases", "real_issues")],
+        loss.cast(MONEY_SUM).alias("confirmed_loss"),
+        F.try_divide(loss.cast("double"), total.select("loss").scalar().cast("double")).alias("loss_share"),
+        F.min("min_priority").over(so_far).alias("min_priority")).where("cases > 0")
+
+
 def incident_rate_by_issue_type(incidents: DataFrame) -> DataFrame:
     """Cases, distinct operations, confirmed issues, issue rate and confirmed loss per issue type."""
     return incidents.groupBy("issue_type").agg(

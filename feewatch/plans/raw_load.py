@@ -23,10 +23,12 @@ class ConstraintViolation(RuntimeError):
 
 
 def load_raw_tables(spark: SparkSession, csv_dir: str, namespace: str = "raw",
-                    strict: bool = False, analyze: bool = True) -> DataFrame:
+                    strict: bool = False, analyze: bool = True, buckets: int = 0) -> DataFrame:
     """Replace ``namespace.<table>`` for the six raw tables from ``csv_dir/<table>.csv``.
 
-    Returns one row per table: rows loaded and the sum of its constraint violations.
+    Returns one row per table: rows loaded and the sum of its constraint violations.  With ``buckets``,
+    operations and charges are stored in as many buckets of their operation id, which saves every later
+    control its largest shuffle.
     """
     ensure_checkpoint_dir(spark)
     base = csv_dir.rstrip("/")
@@ -41,7 +43,8 @@ def load_raw_tables(spark: SparkSession, csv_dir: str, namespace: str = "raw",
         raise ConstraintViolation(f"constraint violations in the inputs: {broken}")
     rows = []
     for name, df in parsed.items():
-        stored = materialize_table(spark, df, namespace, name)
+        stored = materialize_table(spark, df, namespace, name, bucket_by="operation_id",
+                                   buckets=buckets if name in ("operations", "actual_charges") else 0)
         if analyze:
             analyze_table(spark, f"{namespace}.{name}")
         rows.append((name, stored.count(), int(violations.get(name, 0))))

@@ -27,16 +27,22 @@ def check_identifier(name: str) -> str:
 
 
 def materialize_table(spark: SparkSession, df: DataFrame, namespace: str, table: str,
-                      fmt: str = "parquet") -> DataFrame:
+                      fmt: str = "parquet", bucket_by: str | None = None, buckets: int = 0) -> DataFrame:
     """Store ``df`` as ``namespace.table``, dropping any earlier table of that name; return it
-    read back from the catalog."""
+    read back from the catalog.
+
+    Tables in equally many buckets of the same column are joined on it without a shuffle.
+    """
     check_identifier(namespace)
     check_identifier(table)
     full = f"{namespace}.{table}"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     location = fresh_dir(spark, "tables", namespace, table)
-    df.write.format(fmt).option("path", location).saveAsTable(full)
+    if buckets:
+        df = df.repartition(buckets, bucket_by)  # one file for each bucket, not one for each task and bucket
+    writer = df.write.format(fmt).option("path", location)
+    (writer.bucketBy(buckets, bucket_by).sortBy(bucket_by) if buckets else writer).saveAsTable(full)
     return spark.table(full)
 
 

@@ -28,19 +28,6 @@ FEE_TYPES = ["fixed", "free", "rate_min_max"]
 # Billing outcomes of a charge.
 CHARGE_STATUSES = ["charged", "not_charged"]
 
-# Control statuses, in the order they are tested.
-CONTROL_STATUSES = ["missing_tariff_rule", "excluded_non_posted", "matched",
-                    "undercharged_potential_loss", "overcharged_customer_impact", "review"]
-
-# Issue types reviewers assign to incidents.
-ISSUE_TYPES = ["undercharged_fee", "outdated_tariff_after_change", "wrong_segment_tariff",
-               "manual_fee_waiver_without_reason", "channel_mapping_error", "approved_exception",
-               "no_issue"]
-
-# Reasons recorded on manual adjustments.
-ADJUSTMENT_REASONS = ["manual_waiver", "approved_promo", "pricing_correction",
-                      "manual_adjustment", "exception_case"]
-
 # (table, column) -> vocabulary, for the columns the control matches or filters on.
 CHECKED_COLUMNS = {
     ("operations", "product_type"): PRODUCT_TYPES,

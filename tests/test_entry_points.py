@@ -4,12 +4,13 @@ import os
 import tempfile
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from feewatch import cli
 from feewatch.plans.reports import REPORTS, current_reports
-from feewatch.sources.catalog import check_identifier
+from feewatch.sources.catalog import check_identifier, materialize_table
 from feewatch.sources.jdbc import read_jdbc_table
-from tests.builders import operation
+from tests.builders import charges_df, operation, ops_df, rules_df
 from tests.test_plans import inputs
 
 
@@ -33,6 +34,30 @@ def test_cli_report_run(spark):
     assert set(REPORTS) <= set(os.listdir(current_reports(spark, out)))
 
 
+def test_cli_lenient_run_goes_on_past_bad_dates(spark, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    inputs(spark, folder, [operation("OP_1", "2024-02-01"), operation("OP_2", "2024-02-01")])
+    part = next((tmp_path / "in" / "operations.csv").glob("part-*.csv"))
+    # a date made unusable for this test
+    part.with_name("part-1.csv").write_text(part.read_text().replace("2024-02-01", "01/02/2024", 1))
+    part.unlink()
+    strict = ["report", "--input", folder, "--output", out]
+    with pytest.raises(Py4JJavaError, match="could not be parsed"):
+        cli.main(strict)
+    assert cli.main([*strict, "--lenient"]) == 0
+    control = spark.read.option("header", True).csv(f"{current_reports(spark, out)}/{REPORTS[0]}")
+    assert {r.operation_id: r.control_status == "missing_tariff_rule" for r in control.collect()} == {
+        "OP_1": True, "OP_2": False}
+
+
+def test_cli_builds_the_mart_from_loaded_tables(spark):
+    for name, df in (("operations", ops_df(spark, [operation("OP_1", "2024-02-01")])),
+                     ("tariff_rules", rules_df(spark, [])), ("actual_charges", charges_df(spark, []))):
+        materialize_table(spark, df, "raw_cli", name)
+    assert cli.main(["mart", "--tables", "raw_cli", "--namespace", "mart_cli"]) == 0
+    assert spark.table(f"mart_cli.{REPORTS[0]}").count() == 1
+
+
 def test_cli_requires_input_for_csv():
     with pytest.raises(SystemExit):
         cli.main(["report", "--source", "csv", "--output", tempfile.mkdtemp(prefix="out-")])

@@ -3,6 +3,9 @@
 import pytest
 
 from feewatch import jobs
+from feewatch.operators.control import build_expected_actual
+from feewatch.sources import catalog, files
+from feewatch.sources.tables import read_table
 
 
 def formatted(spark, df) -> str:
@@ -65,3 +68,34 @@ def test_micro_batch_cuts_charges_with_a_broadcast_id_set(spark, sf001):
                           read_table(spark, sf001, "actual_charges"))
     plan = formatted(spark, df)
     assert "LeftSemi" in plan and "BroadcastExchange" in plan
+
+
+def test_bucketed_tables_meet_without_a_shuffle(spark, sf001):
+    ops, charges = [catalog.materialize_table(spark, read_table(spark, sf001, name), "bucketed", name,
+                                              bucket_by="operation_id", buckets=4)
+                    for name in ("operations", "actual_charges")]
+    rules = read_table(spark, sf001, "tariff_rules")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        control = build_expected_actual(ops, rules, charges)
+        plan = spark._jvm.PythonSQLUtils.explainString(control._jdf.queryExecution(), "simple")
+        # the only exchanges left belong to the tariff timeline, whose keys are no operation ids
+        assert "SortMergeJoin [operation_id" in plan
+        assert "hashpartitioning(operation_id" not in plan and "hashpartitioning(_charge_operation_id" not in plan
+        assert control.count() == jobs.expected_actual(spark, sf001).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_plain_csv_files_are_split(spark, sf001, tmp_path):
+    path = str(tmp_path / "ops")
+    files.write_csv(read_table(spark, sf001, "operations"), path, single_file=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        parts, whole = [files.read_csv_inferred(spark, path, line_breaks=breaks) for breaks in (False, True)]
+        assert parts.rdd.getNumPartitions() > 2 > whole.rdd.getNumPartitions()
+        assert parts.count() == whole.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
