@@ -3,7 +3,8 @@
 Both kinds of tokenizer used here never merge across the start of a word, so the ids of a text are
 the ids of its words in a row.  Each worker process keeps the ids of the words it has met (up to a
 fixed number) and asks the tokenizer only for new ones, many at a time.  Texts whose white space
-makes words ambiguous go to the tokenizer whole, so the ids are the same in every case.
+makes words ambiguous, and those that hold the name of a special token, go to the tokenizer whole, so the
+ids are those of the plain call in every case.
 """
 
 from __future__ import annotations
@@ -37,7 +38,9 @@ class WordEncoder:
 
     def __init__(self, path: str, spaced: bool):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # A special token may begin or end inside a word.
+        self.special = re.compile("|".join(special) or "(?!)", re.IGNORECASE)
         self.spaced, self.known = spaced, {}
         self.mark = self._ids("0")
         self.marks = {m: self._ids(m) for m in ".,"}
@@ -47,6 +50,8 @@ class WordEncoder:
         return np.array(ids, dtype="<u4").tobytes()
 
     def _words(self, text: str) -> list[str] | None:
+        if self.special.search(text):
+            return None
         if not self.spaced:
             return None if ODD_SPACE.search(text) else text.split()
         if RUN_OF_SPACE.search(text):

@@ -185,7 +185,7 @@ def judge_quality(docs: DataFrame, rules: list[Rule], least_words: int = 20,
 
 def drop_poor(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """The rows of ``docs`` that are kept, with their own columns."""
-    carried = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    carried = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc_id"), "text")
     # The row number keeps Spark from copying the statistics into the filter, where it would
     # compute them anew for every word.
     judged = judge_quality(carried, rules).select("doc_id", "kept",

@@ -14,28 +14,43 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Made-up hosts that show what to block and what to keep; all get the same paths, so that only the
-# words in them teach the model.
-POOR_HOSTS = [
-    "casino-royal.example", "www.online-casino.example", "m.casino-slots.example",
-    "win-jackpot.example", "bets-today.example", "m.sport-bets.example", "free-spins.example",
-    "blog.free-bets.example", "cheap-meds.example", "diet-pills.example", "www.pills-shop.example",
-    "adult-cams.example", "m.adult-video.example", "www.x-adult.example", "ads-server.example",
-    "click-track.example", "www.banner-ads.example", "spam-links.example", "link-farm.example",
-    "m.spam-offers.example", "free-gifts.example", "cheap-loans.example",
-]
-GOOD_HOSTS = [
-    "news.example", "www.northern-times.example", "weather.example", "theatre.example",
-    "blog.gardening.example", "nation.example", "www.history-notes.example", "m.tribune.example",
-    "library.example", "other-things.example", "station.example", "www.thermal-bath.example",
-    "blog.mathematics.example", "university.example", "m.recipes.example", "www.together.example",
-    "edition.example", "another-hand.example", "museum.example", "blog.shore-lines.example",
-    "m.thunder.example", "rehearsal.example", "brother.example", "the-river.example",
-    "www.heritage.example", "m.relation.example", "blog.orchestra.example", "answers.example",
-    "www.this-and-that.example", "inland.example", "mention.example", "www.stone-bridge.example",
-    "m.threads.example", "wheat-field.example", "blog.thirst.example", "ocean.example",
-]
-PATHS = ["/", "/en/1204", "/de/77.html", "/fr/310/"]
+# Addresses that show what to block and what to keep, from many fields.  The unwanted ones are made up.
+# Both kinds get the same paths and share their endings, so that only the words in them teach the model.
+POOR_HOSTS = """
+    casino-royal.com www.online-casino.net m.casinoslots.com win-jackpot.org jackpotcity-bonus.com
+    bets-today.com m.sportbets.net www.betting-tips.info freespins.com free-bets.co.uk poker-room.com
+    www.pokerstar-bonus.net slot-machines.org luckyslots.info cheap-meds.com diet-pills.net
+    www.pills-shop.com buy-viagra.org cialis-online.com weightloss-pills.info no-prescription-drugs.com
+    adult-cams.com m.adult-video.net www.xxx-adult.com freeporn.net porn-tube.org sexchat.com
+    www.hotsex-videos.com nude-cams.info escorts-city.com sex-dating.net ads-server.com adclick.net
+    click-track.org www.banner-ads.com popunder-ads.net spam-links.com link-farm.org m.spam-offers.info
+    free-gifts.com free-iphone-winner.com prize-winner.net claim-prize.org cheap-loans.com
+    payday-loans.net www.fast-cash-loans.info easy-credit-now.com get-rich-quick.com earn-money-fast.net
+    crypto-doubler.com bitcoin-profit-bonus.info cheap-replica-watches.com fake-watches.net
+    replica-handbags.org torrent-movies.net free-movie-downloads.com warez-cracks.org keygen-cracked.com
+    serial-keys-crack.info essay-writing-cheap.com buy-followers.net cheap-seo-links.com
+""".split()
+GOOD_HOSTS = """
+    www.nytimes.com www.theguardian.com edition.cnn.com www.reuters.com www.lemonde.fr www.spiegel.de
+    elpais.com www.washingtonpost.com apnews.com www.aljazeera.com www.nature.com www.science.org
+    pubmed.ncbi.nlm.nih.gov www.nasa.gov www.who.int europa.eu www.un.org www.gov.uk www.census.gov
+    www.weather.gov www.mit.edu www.stanford.edu www.ox.ac.uk www.ethz.ch www.tum.de www.sorbonne.fr
+    docs.python.org developer.mozilla.org stackoverflow.com github.com kernel.org www.debian.org
+    www.postgresql.org spark.apache.org www.w3.org de.wiktionary.org fr.wikisource.org commons.wikimedia.org
+    archive.org www.loc.gov www.britannica.com www.merriam-webster.com www.oed.com www.imdb.com
+    www.goodreads.com www.allrecipes.com www.seriouseats.com cooking-at-home.com garden-notes.org
+    www.nationalgeographic.com www.smithsonianmag.com www.metmuseum.org www.louvre.fr www.tate.org.uk
+    www.amazon.com www.ebay.co.uk www.ikea.com www.bosch.de www.toyota.com www.siemens.com www.nokia.com
+    www.bahn.de www.sncf.com www.lonelyplanet.com www.booking.com www.airfrance.fr maps.openstreetmap.org
+    www.fifa.com www.olympics.com www.uefa.com www.chess.com www.strava.com www.mayoclinic.org www.nhs.uk
+    www.webmd.com www.redcross.org www.amnesty.org www.greenpeace.org www.worldbank.org www.imf.org
+    www.ft.com www.economist.com www.bloomberg.com medium.com blog.wordpress.com www.reddit.com
+    www.linkedin.com vimeo.com www.spotify.com soundcloud.com www.ted.com www.khanacademy.org
+    www.coursera.org blog.history-notes.com m.tribune.net theatre.org the-river.com brother-and-sister.net
+    www.northern-times.com orchestra.org stone-bridge.net answers.com m.threads.com together.org
+    mathematics-blog.com weather-station.net village-library.org another-hand.com the-other-thing.net
+""".split()
+PATHS = ["/", "/en/1204", "/de/77.html", "/fr/310/", "/index.html", "/2021/05/a-day-in-may", "/wiki/Main_Page"]
 LABELLED_URLS = [("http://" + host + PATHS[i % len(PATHS)], label)
                  for label, hosts in ((1, POOR_HOSTS), (0, GOOD_HOSTS))
                  for i, host in enumerate(hosts)]

@@ -27,7 +27,8 @@ def made_up(seed, count=60):
     rng = random.Random(seed)
     texts = [" ".join(rng.choices(WORDS, k=rng.randrange(8, 80))) for _ in range(count)]
     texts += texts[:5] + [t + " end" for t in texts[:20]] + ["Shared LINE \n" + t for t in texts[:12]]
-    texts += [None, "", "  \n\t ", "one", "\x1codd\x00 space", "a  b\n\nc", "ßéñ 12½ İx", "x " * 3000]
+    texts += [None, "", "  \n\t ", "one", "\x1codd\x00 space", "a  b\n\nc", "ßéñ 12½ İx", "x " * 3000,
+              "the <|endoftext|> name,<|ENDOFTEXT|>x <|startoftext|> y"]
     return [(i, t, "kept") for i, t in enumerate(texts)] + [(None, "no id", "kept"), (3, texts[3], "kept")]
 
 
@@ -48,6 +49,25 @@ def test_url_parts_and_rules(spark):
     assert all(got[i][:3] == ("", "", None) for i in (2, 3, 4))
 
 
+# Ordinary sites, and made-up unwanted ones, that the training table does not hold
+ORDINARY = """en.wikipedia.org www.bbc.co.uk arxiv.org www.gutenberg.org www.harvard.edu www.lego.com www.wired.com
+    www.npr.org www.rijksmuseum.nl www.cambridge.org www.mozilla.org www.nyc.gov www.zeit.de www.latimes.com
+    www.penguin.co.uk www.astronomy.com my-knitting-blog.com www.cern.ch www.tennis.com www.yale.edu""".split()
+UNWANTED = """www.vegas-casino777.com mega-jackpot-slots.net best-poker-bonus.com www.xxx-videos-free.com
+    live-sex-cams.net viagra-pharmacy.net cheap-pills-online.org payday-cash-now.com replica-rolex-watches.com
+    free-torrent-movies.org cracked-keygen.net hot-adult-chat.com sportsbetting-bonus.com win-free-prize.com
+    banner-adclick.com porn-videos.org instant-loans-online.com buy-cheap-followers.com online-slots-bonus.co.uk
+    spam-offers-today.com""".split()
+
+
+def test_unseen_sites_are_told_apart(spark):
+    pages = spark.createDataFrame([(i, f"https://{host}/en/page", label) for i, (host, label) in enumerate(
+        [(h, "allow") for h in ORDINARY] + [(h, "block") for h in UNWANTED])], "page_id long, url string, want string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, [], url_filter.UrlModel.fit(spark)).collect()}
+    wrong = [(r.url, got[r.page_id]) for r in pages.collect() if got[r.page_id] != r.want]
+    assert len(wrong) <= 0.1 * len(got), wrong
+
+
 def test_quality_statistics_match_brute_force(docs):
     got = {r.doc_id: r for r in quality_rules.judge_quality(docs, []).collect()}
     for doc_id, text, _ in made_up(1):
@@ -78,7 +98,6 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     path = tokenizer("word_bpe_49k.json")
     token_store.write_tokens(docs, str(tmp_path / "t"), path, end_id=1)
     direct = Tokenizer.from_file(path)
-    direct.encode_special_tokens = True
     want = sorted(np.array(direct.encode(t or "", add_special_tokens=False).ids + [1], "<u4").tobytes()
                   for _, t, _ in made_up(1))
     got = token_store.read_tokens(spark, str(tmp_path / "t")).orderBy("start").collect()
@@ -90,11 +109,17 @@ def test_token_files_round_trip(spark, docs, tmp_path):
 def test_packing_is_gapless_and_whole(docs):
     path = tokenizer("byte_bpe_50k.json")
     direct = Tokenizer.from_file(path)
-    direct.encode_special_tokens = True
     got = packing.pack_documents(docs, path, 0, size=128).collect()
     ids = Counter(i for r in got for i in np.frombuffer(r.ids, "<u4").tolist())
     assert ids == Counter(i for _, t, _ in made_up(1)
                           for i in direct.encode(t or "", add_special_tokens=False).ids + [0])
+    texts = {i: t for i, t, _ in made_up(1) if i not in (None, 3)}
+    for doc_id, text in texts.items():
+        pieces = sorted((r.piece, r.start, r.length, bytes(r.ids)) for r in got if r.doc_id == doc_id)
+        whole = direct.encode(text or "", add_special_tokens=False).ids + [0]
+        assert np.frombuffer(b"".join(p[3] for p in pieces), "<u4").tolist() == whole
+        assert [p[0] for p in pieces] == list(range(len(pieces)))
+        assert [p[1] for p in pieces] == [0, *np.cumsum([p[2] for p in pieces])[:-1].tolist()]
     places = {}
     for r in got:
         places.setdefault(r.sequence_id, []).append((r.offset, r.length))
