@@ -22,7 +22,7 @@ from feewatch.sources.tables import read_table
 
 def _apart(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, with the whole row in one column so that no names can clash."""
-    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("_doc"))
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
