@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32
              for c in range(256))
 CLAUSE_END = re.compile(rb"[.!?;:\n]")
-CONTEXT = 300
 
 THREATS = "kill hurt destroy burn punish umbringen töten schlagen tuer frapper matar golpear"
 TARGETS = "you your yours du dich dir dein ihr euch tu te toi ton vous tú ti tus usted ustedes"
@@ -64,11 +63,12 @@ class Transducer:
         return Transducer({(names[s], t): (names[n], w) for (s, t), (n, w) in moves.items()})
 
 
-REPORTING = Transducer({(0, REPORT): (1, REPORT), (1, INSULT): (1, REPORTED), (1, THREAT): (1, PLAIN)})
+REPORTING = Transducer({(0, REPORT): (1, REPORT), (1, INSULT): (1, REPORTED), (1, THREAT): (1, PLAIN),
+                        (1, DOUBTFUL): (1, PLAIN)})
 # A negation reaches over the next two words.
 DENYING = Transducer({(s, NEGATION): (1, NEGATION) for s in (0, 1, 2)}
                      | {(s, INSULT): (0, DENIED) for s in (1, 2)}
-                     | {(s, THREAT): (0, PLAIN) for s in (1, 2)}
+                     | {(s, tag): (0, PLAIN) for s in (1, 2) for tag in (THREAT, DOUBTFUL)}
                      | {(1, PLAIN): (2, PLAIN), (2, PLAIN): (0, PLAIN),
                         (1, TARGET): (2, TARGET), (2, TARGET): (0, TARGET)})
 AIMING = Transducer({(0, TARGET): (1, TARGET), (1, INSULT): (1, DIRECT)})
@@ -110,15 +110,15 @@ class Grammar:
                  for stem in rule[:1]]
         times = Counter(stem for _, stem, _, _ in found) if found else {}
         hits = {at: tag for at, stem, least, tag in found if times[stem] >= least}
-        counts, done = Counter(), -1
+        counts, done = Counter(), 0
         for at in sorted(hits):
             if at < done:
                 continue
-            low = max(0, at - CONTEXT)
+            low = done
             for mark in CLAUSE_END.finditer(raw, low, at):
                 low = mark.end()
             end = CLAUSE_END.search(raw, at)
-            done = min(end.start() if end else len(raw), at + CONTEXT)
+            done = end.start() if end else len(raw)
             state = 0
             for word in re.finditer(r"\S+", words[low:done]):
                 tag = hits.get(low + word.start()) or self.tags.get(word.group(), PLAIN)

@@ -306,3 +306,17 @@ def test_insults_are_learned_beside_more_common_ones():
         rows.append((" ".join(words), 1))
     stems = {stem for stem, _, _ in toxicity.learn_stems(rows)}
     assert any("blockhead".startswith(s) for s in stems) and any("dummkopf".startswith(s) for s in stems)
+
+
+def test_clauses_are_read_whole():
+    """Made-up insults far behind the word that reports or denies them."""
+    grammar = toxicity.Grammar([("zorg", 1, toxicity.INSULT), ("gunk", 1, toxicity.DOUBTFUL)])
+
+    def found(text):
+        return {p: n for p, n in zip(toxicity.PATTERNS, grammar.features(text)) if n}
+
+    far = "word " * 3000
+    assert found(f"She said that {far} he is a zorgle") == {toxicity.REPORTED: 1}
+    assert found(f"She said so. {far} you are a zorgle") == {toxicity.DIRECT: 1}
+    assert found(f"said {far} zorgle, {far} zorgle\nzorgle") == {toxicity.REPORTED: 2, toxicity.INSULT: 1}
+    assert found("what gunk") == {toxicity.DOUBTFUL: 1} and found("not gunk") == found("he said gunk") == {}
