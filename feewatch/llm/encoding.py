@@ -38,9 +38,8 @@ class WordEncoder:
 
     def __init__(self, path: str, spaced: bool):
         self.tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        # A special token may begin or end inside a word.
-        self.special = re.compile("|".join(special) or "(?!)", re.IGNORECASE)
+        # Special tokens may begin or end inside a word.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.spaced, self.known = spaced, {}
         self.mark = self._ids("0")
         self.marks = {m: self._ids(m) for m in ".,"}
@@ -50,7 +49,7 @@ class WordEncoder:
         return np.array(ids, dtype="<u4").tobytes()
 
     def _words(self, text: str) -> list[str] | None:
-        if self.special.search(text):
+        if any(name in text for name in self.special):
             return None
         if not self.spaced:
             return None if ODD_SPACE.search(text) else text.split()
