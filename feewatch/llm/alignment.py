@@ -12,23 +12,19 @@ texts at once on arrays.
 from __future__ import annotations
 
 import hashlib
-import json
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from feewatch.llm.encoding import BYTE_CHARS, PRINTED
+from feewatch.llm.encoding import byte_level_encoding
 from feewatch.sources.tables import stored
 
-# How byte-level tokenizers of this kind split a text before merging.
-BYTE_LEVEL_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 MOST_PAIRS = 4_000_000
 BATCH_TEXTS, BATCH_CHARS = 500, 2 << 20
 ID_BITS = 20
@@ -38,23 +34,6 @@ ALIGNED = ("text_key string, copies long, n_a long, n_b long, n_groups long, n_l
            "groups_sha256 string, pairs array<long>, times array<int>")
 
 
-def byte_level_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a tokenizers file, without special tokens.
-
-    Its ids must follow the order of its merges, as ids that are given while learning do.
-    """
-    with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
-    byte_of = {chr(c): b for b, c in BYTE_CHARS.items()} | {chr(b): b for b in PRINTED}
-    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-    ids = [model["vocab"][token] for token in merged]
-    if ids != sorted(ids):
-        raise ValueError(f"the ids of {path} do not follow its merges")
-    ranks = {bytes([b]): model["vocab"][c] for c, b in byte_of.items()}
-    ranks |= {bytes(map(byte_of.__getitem__, token)): i for token, i in zip(merged, ids)}
-    return tiktoken.Encoding(path, pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
 def _written(count: int, *ends: str) -> np.ndarray:
     """The decimal ids below ``count``, each followed by one of ``ends``: entry ``id * 2 + which``."""
     return np.array([f"{i}{end}".encode() for i in range(count) for end in ends], dtype=object)
