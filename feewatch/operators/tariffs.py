@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feewatch.functions.dates import (VERSION_CUTOVER, calculation_version, month_start,
@@ -348,14 +348,9 @@ def applied_rule_mismatch(operations: DataFrame, rules: DataFrame, charges: Data
                     "actual_fee"))
 
 
-def observe_unrated(rated: DataFrame) -> tuple[DataFrame, Observation]:
-    """A ``rate_by_version`` result that also counts its rows without a rule of their version.
-
-    The count, ``without_rule``, can be read from the observation after the rows have been used once.
-    """
-    seen = Observation("rate_by_version")
-    without = F.count_if(F.col("expected_tariff_rule_id").isNull()).alias("without_rule")
-    return rated.observe(seen, without), seen
+def count_unrated(rated: DataFrame) -> int:
+    """Rows of a ``rate_by_version`` result that found no rule of their version; a job of its own."""
+    return rated.where(F.col("expected_tariff_rule_id").isNull()).count()
 
 
 __all__ = [
@@ -363,5 +358,5 @@ __all__ = [
     "attach_agreements", "tariff_changes", "attach_tariff_changes", "operations_without_tariff",
     "latest_rule_per_operation", "negotiated_fees", "union_unmatched", "version_stamp", "rules_by_version",
     "attach_rule_by_version", "rate_by_version", "stamp_rule_mismatch", "applied_rule_mismatch",
-    "observe_unrated",
+    "count_unrated",
 ]
