@@ -94,6 +94,47 @@ def test_shared_lines_go_in_all_batches(docs):
     assert {r.text for r in got if r.doc_id == 0} == {made_up(1)[0][1]}
 
 
+def without_shared_lines(texts, least_docs):
+    """Each text without the lines that so many texts hold, found by counting every line."""
+    blanks = " \t\n\x0b\x0c\r"
+    lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
+    lines = [(t or "").split("\n") for t in texts]
+    counts = Counter(k for some in lines for k in {x.strip(blanks).translate(lower) for x in some} if k)
+    return [(t, "\n".join(x for x in some if counts[x.strip(blanks).translate(lower)] < least_docs))
+            for t, some in zip(texts, lines)]
+
+
+@pytest.mark.parametrize("batches", [1, 3, 7])
+def test_line_removal_equals_counting_every_line(spark, batches):
+    rng = random.Random(batches)
+    pool = [f"{rng.choice('  AaBb')}{w} {i % 40}{rng.choice(' ' * 3 + chr(9))}" for i in range(60) for w in WORDS[:4]]
+    texts = ["\n".join(rng.choices(pool, k=rng.randrange(1, 12))) for _ in range(200)] + [None, "", "\n\n", "İ\nß"]
+    rows = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, _row long").cache()
+    parts = [rows.where(f"doc_id % {batches} = {i}") for i in range(batches)]
+    got = line_dedup.drop_shared_lines(rows, parts, least_docs=6).orderBy("doc_id").collect()
+    expected = without_shared_lines(texts, 6)
+    assert [r.text for r in got] == [kept for _, kept in expected]
+    assert any(t != kept for t, kept in expected[:200]) and any(kept for _, kept in expected)
+    assert [r["_row"] for r in got] == list(range(len(texts)))
+
+
+def test_settled_lines_are_not_counted_again(spark, monkeypatch):
+    batch = spark.createDataFrame([(i, f"common\nrare {i}") for i in range(12)], "doc_id long, text string")
+    runs = line_dedup.LineRuns(spark, fanout=3)
+    runs.add(batch)
+    assert runs.unsettled(batch).count() == 12  # the rare lines alone
+    plan = runs.unsettled(batch)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 1  # the runs are not shuffled
+    monkeypatch.setattr(line_dedup, "HEAVY", 12)
+    assert runs.unsettled(batch).count() == 13  # very common lines are counted on
+    runs.add(batch)
+    assert "Exchange" not in runs._merged(0)._jdf.queryExecution().executedPlan().toString()
+    runs.add(batch)
+    assert [level["runs"] for level in runs.levels] == [0, 1]
+    assert [r.docs for r in runs.frequent().collect()] == [36]
+    runs.close()
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     path = tokenizer("word_bpe_49k.json")
     token_store.write_tokens(docs, str(tmp_path / "t"), path, end_id=1)
