@@ -28,6 +28,7 @@ from feewatch.llm.components import components, stored
 
 VALUES = 128
 BLOCK = 500
+SHARES = 1000
 DEPTH = 3
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 2**31, VALUES, dtype=np.uint32) * 2 + 1
 _MASKS = np.random.default_rng(6).integers(0, 2**32, VALUES, dtype=np.uint32)
@@ -202,17 +203,31 @@ def _shingle_sets(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(rows, "loose long, vertex long, copies long, tokens binary")
 
 
+def _join_common(rows: DataFrame, unique: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` left-joined with ``unique``, which has one row per key and its number of rows as ``size``.
+
+    Keys with more than a thousandth of all rows are broadcast, and there are fewer than ``SHARES`` of
+    them.  So no task gets all rows of a common key.
+    """
+    share = (unique.agg(F.sum(size)).first()[0] or 0) // SHARES
+    common = F.broadcast(unique.where(F.col(size) > share).drop(size))
+    others = rows.join(common.select(key), key, "left_anti")
+    return rows.join(common, key).unionByName(
+        others.join(unique.where(F.col(size) <= share).drop(size), key, "left"))
+
+
 def near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
-    """``_row, doc_id, class, n_links`` for every row of ``docs``.
+    """``_row, doc_id, class, class_id, n_links`` for every row of ``docs``.
 
-    ``class`` names the connected group of near copies and ``n_links`` counts the other rows at
-    ``similarity`` or more.  Equal sets of shingles are always linked.  Texts without words are
+    ``class`` names the connected group of near copies, ``class_id`` is the least ``doc_id`` in it and
+    ``n_links`` counts the other rows at ``similarity`` or more.  Equal sets of shingles are always linked.  Texts without words are
     linked to nothing.  ``_row`` is a hash of id and text.
     """
     docs = docs.select(F.xxhash64("doc_id", "text").alias("_row"), "doc_id", "text")
     rows = stored(_embedded(docs, runs_for(recall, similarity)), "embedded")
     vertices = (rows.where(F.col("sketch").isNotNull()).groupBy("vertex")
                 .agg(F.count(F.lit(1)).alias("copies"), F.min("_row").alias("_row"),
+                     F.min("doc_id").alias("first_id"),
                      F.first("sketch").alias("sketch"), F.first("buckets").alias("buckets")))
     vertices = stored(vertices, "vertices")
 
@@ -232,13 +247,19 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99)
                             partial(_by_shingles, similarity)), "links")
     classes = components(exact.select(F.col("vertex").alias("a"), F.col("other").alias("b")))
     links = exact.groupBy("vertex").agg(F.sum("links").alias("links"))
-    placed = (vertices.select("vertex", "copies").join(classes, "vertex", "left")
-              .join(links, "vertex", "left")
-              .select("vertex", F.coalesce("component", "vertex").alias("class"),
-                      (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
-    return rows.select("_row", "doc_id", "vertex").join(placed, "vertex", "left").select(
-        "_row", "doc_id", F.coalesce("class", "vertex").alias("class"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    placed = stored(
+        vertices.select("vertex", "copies", "first_id").join(classes, "vertex", "left")
+        .join(links, "vertex", "left")
+        .select("vertex", "copies", "first_id", F.coalesce("component", "vertex").alias("class"),
+                (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")), "placed")
+    sizes = placed.groupBy("class").agg(F.count(F.lit(1)).alias("_size"),
+                                        F.min("first_id").alias("class_id"))
+    named = stored(_join_common(placed.drop("first_id"), sizes, "class", "_size"), "named")
+    found = _join_common(rows.select("_row", "doc_id", "vertex"), named, "vertex", "copies")
+    alone = F.col("class").isNull()  # a text without words
+    return found.select("_row", "doc_id", F.coalesce("class", "vertex").alias("class"),
+                        F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+                        F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def drop_near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

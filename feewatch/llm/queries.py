@@ -95,9 +95,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the least id of its group of near copies and its number of links."""
-    found = near_copies(read_table(spark, folder, "documents"))
-    first = found.groupBy("class").agg(F.min("doc_id").alias("class_id"))
-    return found.join(first, "class").select("doc_id", "class_id", "n_links")
+    return near_copies(read_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
 
 
 def _scored(spark: SparkSession, folder: str, label: str, folds: int, fold: int, fit,

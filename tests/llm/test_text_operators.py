@@ -195,16 +195,25 @@ def test_near_copies_match_all_pairs(docs):
     sets = [set(jaccard_join.shingles(t or "").tolist()) for _, t, _ in rows]
     links = [sum(i != j and bool(a) and len(a & b) >= 0.8 * len(a | b) for j, b in enumerate(sets))
              for i, a in enumerate(sets)]
-    got = Counter((r.doc_id, r.n_links) for r in jaccard_join.near_copies(docs).collect())
-    assert got == Counter((i, n) for (i, _, _), n in zip(rows, links))
+    near = [[j for j, b in enumerate(sets) if i == j or a and len(a & b) >= 0.8 * len(a | b)]
+            for i, a in enumerate(sets)]
+    firsts = [i for i, _, _ in rows]  # the least id among all linked rows, directly or not
+    for _ in rows:
+        firsts = [min((firsts[j] for j in some), key=lambda n: (n is None, n)) for some in near]
+    got = Counter((r.doc_id, r.class_id, r.n_links) for r in jaccard_join.near_copies(docs).collect())
+    assert got == Counter((i, first, n) for (i, _, _), first, n in zip(rows, firsts, links))
     left = jaccard_join.drop_near_copies(docs)
     assert left.columns == docs.columns and left.where("text is null").count() == 1
 
 
 def test_large_groups_are_compared_in_blocks(monkeypatch, docs):
-    before = sorted(map(str, jaccard_join.near_copies(docs).select("doc_id", "n_links").collect()))
+    def found():
+        return sorted(map(str, jaccard_join.near_copies(docs).select("doc_id", "class_id", "n_links").collect()))
+
+    before = found()
     monkeypatch.setattr(jaccard_join, "BLOCK", 3)
-    assert before == sorted(map(str, jaccard_join.near_copies(docs).select("doc_id", "n_links").collect()))
+    monkeypatch.setattr(jaccard_join, "SHARES", 30)  # some texts are common, others are not
+    assert before == found()
 
 
 def test_token_counts_equal_the_unigram_model(docs):
