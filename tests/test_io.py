@@ -29,6 +29,20 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
+@pytest.mark.parametrize("operation_id, tasks", [("OP_1", "many"), ("OP_1\nline", "one"), ("OP_1\rline", "one")])
+def test_large_files_are_shared_unless_fields_hold_line_breaks(spark, operation_id, tasks):
+    df = ops_df(spark, [operation(operation_id, "2024-01-01")] * 200)
+    folder = scratch() + "/ops"
+    write_csv(df, folder, single_file=True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        for back in (read_csv_typed(spark, folder, OPERATIONS), read_csv_inferred(spark, folder)):
+            assert (back.rdd.getNumPartitions() > 1) == (tasks == "many")
+            assert {r.operation_id for r in back.collect()} == {operation_id} and back.count() == 200
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_inferred_read_and_missing_path(spark):
     df = ops_df(spark, [operation("OP_1", "2024-01-01", amount="12.50")])
     folder = scratch() + "/ops"
