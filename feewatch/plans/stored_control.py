@@ -19,6 +19,7 @@ from feewatch.functions.dates import month_start
 from feewatch.functions.fees import calculate_fee, is_posted, zero_money
 from feewatch.operators.control import (add_control_status, add_fee_variance, build_expected_actual,
                                         control_of_ids)
+from feewatch.operators.sizing import broadcast_if_small
 from feewatch.operators.tariffs import attach_tariff_changes, tariff_changes
 from feewatch.schemas import (ACTUAL_CHARGES, EXPECTED_ACTUAL, EXPECTED_ACTUAL_COLUMNS, OPERATIONS,
                               TARIFF_RULES)
@@ -100,7 +101,7 @@ def restate_tariff(spark: SparkSession, store: str, rules: DataFrame) -> DataFra
             "tariff_rule_id": F.when(F.col("is_changed"), F.col("new_rule.tariff_rule_id"))
             .otherwise(F.col("tariff_rule_id")),
             "expected_fee": F.when(F.col("is_changed"), fee).otherwise(F.col("expected_fee"))})
-        table.replace(add_control_status(add_fee_variance(rows)))
+        table.replace(add_control_status(add_fee_variance(rows)), gathered=True)
     _store_tariff(rules, store)
     return changes
 
@@ -135,13 +136,17 @@ def apply_batch(spark: SparkSession, store: str, batch_id: str, operations: Data
     ids = stored(ids.distinct(), "touched_ids")
     all_ops, all_charges = [old.where(~this).unionByName(new).drop("batch")
                             for old, new in zip(earlier, delivered)]
-    fresh = stored(_with_month(control_of_ids(ids, all_ops, rules, all_charges)), "merged")
+    fresh = _with_month(control_of_ids(ids, all_ops, rules, all_charges))
     table = control_store(spark, store)
-    months = {*_months(fresh), *_months(table.read().join(ids, "operation_id", "left_semi"))}
-    kept = table.read().where(among(F.col(MONTH), list(months))).join(ids, "operation_id", "left_anti")
+    # Few ids of a batch are stored already; earlier operations of these lie in the months found here.
+    replaced = stored(table.read().select("operation_id", MONTH).join(ids, "operation_id", "left_semi").distinct(),
+                      "replaced")
+    months = {*_months(replaced), *_months(_with_month(delivered[0].where(F.col("operation_id").isNotNull())))}
+    kept = table.read().where(among(F.col(MONTH), list(months))).join(
+        broadcast_if_small(replaced.select("operation_id").distinct()), "operation_id", "left_anti")
     table.replace(kept.unionByName(fresh), list(months))
     for received, rows in zip(tables, delivered):
-        received.replace(rows, [batch_id])
+        received.replace(rows, [batch_id], gathered=True)
     return current_control(spark, store)
 
 

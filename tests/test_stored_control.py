@@ -120,3 +120,16 @@ def test_stopped_batch_is_repeated(spark, tmp_path, monkeypatch, stopped_at):
     monkeypatch.undo()
     got = plan.apply_batch(spark, store, "b2", first.limit(0), late, rules)
     assert rows(got) == rows(build_expected_actual(first, rules, late))
+
+
+def test_replaced_partitions_are_written_once(spark, store):
+    """Partitions are put in place by moving them, so no row is written a second time."""
+    table = plan.control_store(spark, store)
+    written = []
+    put = partitioned.PartitionedTable._put_in_place
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(partitioned.PartitionedTable, "_put_in_place", lambda self, waiting: (
+            written.extend(f for _, _, names in os.walk(waiting) for f in names if f.endswith(".parquet")),
+            put(self, waiting)))
+        table.replace(table.read())
+    assert written and sorted(written) == sorted(f for names in files(store).values() for f in names)
