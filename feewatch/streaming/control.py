@@ -3,9 +3,8 @@
 Operations are read with the file source under their fixed schema, in arrival (file) order; tariff
 rules and charges are reference tables.  Each micro-batch is handled as a small batch job:
 
-* its operation ids are collected into a set that is broadcast once its size is checked, and the
-  charges are cut to those ids by a semi join while they are scanned, so a micro-batch never
-  shuffles the whole charge table;
+* unless it is large, its operation ids are broadcast, and the charges are cut to those ids by a semi join
+  while they are scanned, so a small micro-batch never shuffles the whole charge table;
 * the control of the micro-batch is the batch control over its rows and their charges.
 
 Exactly once.  Progress (offsets) is checkpointed by Structured Streaming in a folder on shared
@@ -28,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feewatch.functions.dates import week_start
 from feewatch.operators.control import build_expected_actual
-from feewatch.operators.sizing import broadcast_if_small
+from feewatch.operators.sizing import BROADCAST_ROW_LIMIT
 from feewatch.schemas import EXPECTED_ACTUAL, MONEY_SUM, OPERATIONS, SUMMARY_MEASURES
 from feewatch.session import run_id
 from feewatch.sources.partitioned import PartitionedTable
@@ -63,11 +62,17 @@ def table_stream(spark: SparkSession, path: str, schema: T.StructType = OPERATIO
     return operations_stream(spark, path, batch_bytes=batch_bytes, schema=schema)
 
 
+def charges_of(operations: DataFrame, charges: DataFrame) -> DataFrame:
+    """``charges`` cut to the ids of ``operations``, if these can be broadcast; else all of them."""
+    if operations.count() > BROADCAST_ROW_LIMIT:
+        return charges  # the join with the operations drops the others in the same shuffle
+    ids = F.broadcast(operations.select("operation_id").distinct())
+    return charges.join(ids, "operation_id", "left_semi")
+
+
 def control_of_batch(operations: DataFrame, rules: DataFrame, charges: DataFrame) -> DataFrame:
-    """The control of one micro-batch: its charges are cut to its operation ids first."""
-    ids = broadcast_if_small(operations.select("operation_id").distinct())
-    relevant = charges.join(ids, "operation_id", "left_semi")
-    return build_expected_actual(operations, rules, relevant)
+    """The control of one micro-batch."""
+    return build_expected_actual(operations, rules, charges_of(operations, charges))
 
 
 def batch_table(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -81,9 +86,9 @@ def _batch_name(batch_id: int) -> str:
 
 
 def run_stream(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
-               available_now: bool, mode: str = "append") -> StreamingQuery:
+               available_now: bool) -> StreamingQuery:
     """Hand every micro-batch to ``handle``, keeping progress in the folder ``checkpoint``."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).foreachBatch(handle)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -196,7 +201,7 @@ def start_weekly_loss(operations: DataFrame, rules: DataFrame, charges: DataFram
                              available_now=available_now)
 
 
-__all__ = ["operations_stream", "table_stream", "control_of_batch", "batch_table", "run_stream", "start_control_sink", "read_control_sink",
+__all__ = ["operations_stream", "table_stream", "charges_of", "control_of_batch", "batch_table", "run_stream", "start_control_sink", "read_control_sink",
            "start_totals_sink",
            "current_totals", "product_summary", "weekly_loss", "start_product_summary",
            "start_weekly_loss"]

@@ -53,6 +53,7 @@ def test_charges_correct_published_operations(spark, tmp_path):
             landing.deliver("charges", charges_df(spark, new_charges))
             charges = charges.union(charges_df(spark, new_charges))
         assert landing.run() == rows(build_expected_actual(ops, rules, charges))
+    assert not (tmp_path / "checkpoint" / "state").exists()  # executors keep nothing in memory between batches
 
 
 @pytest.mark.parametrize("charges_first", [False, True])
