@@ -97,14 +97,8 @@ def start_control_sink(operations: DataFrame, rules: DataFrame, charges: DataFra
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append the control rows of every micro-batch to the Parquet table at ``sink``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is read three times (id count, charge cut, control): keep it cached
-        # for the length of the handler; a lost executor simply re-reads its source files.
-        batch = batch.persist()
-        try:
-            batch_table(batch.sparkSession, sink).replace(
-                control_of_batch(batch, rules, charges).withColumn("batch", F.lit(batch_id)), [batch_id])
-        finally:
-            batch.unpersist()
+        batch_table(batch.sparkSession, sink).replace(
+            control_of_batch(batch, rules, charges).withColumn("batch", F.lit(batch_id)), [batch_id], gathered=True)
     return run_stream(operations, checkpoint, handle, available_now)
 
 
