@@ -36,8 +36,11 @@ def duplicate_operations(operations: DataFrame) -> DataFrame:
 
 
 def duplicate_charges(charges: DataFrame) -> DataFrame:
-    """Operations with more than one charge row: repeats and re-bills with other fees."""
-    return (charges.groupBy("operation_id")
+    """Operations with more than one charge row: repeats and re-bills with other fees.
+
+    Nearly every id has one row, so counting before the shuffle would only fill memory.
+    """
+    return (charges.select("operation_id", "actual_fee").repartition("operation_id").groupBy("operation_id")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.count_distinct("actual_fee").alias("distinct_fees"),
                  F.min("actual_fee").alias("min_fee"),
