@@ -60,7 +60,7 @@ def add_charges(spark: SparkSession, store: str, batch: int, charges: DataFrame)
     not_charged = priced.join(earlier, "operation_id", "left_anti")
     taken = control_of_priced(not_charged, charges.limit(0)).withColumn("_sign", F.lit(-1))
     _store_sums(sums, added.unionByName(taken), batch)
-    billed.replace(ids.withColumn("batch", F.lit(batch)), [batch])
+    billed.replace(ids.withColumn("batch", F.lit(batch)), [batch], gathered=True)
 
 
 def summaries_after(spark: SparkSession, store: str, batch: int) -> DataFrame:
