@@ -48,7 +48,7 @@ def update_register(spark: SparkSession, store: str, run: int, control: DataFram
                          [F.asc_nulls_last("first_date"), F.asc("operation_id")], "number").select(
         (F.col("number") + last).alias("number"), "operation_id", F.lit(run).alias("opened_run"),
         F.lit(True).alias("is_open"), "priority_amount")
-    table.replace(kept.unionByName(new).withColumn("run", F.lit(run)), [run])
+    table.replace(kept.unionByName(new).withColumn("run", F.lit(run)), [run], gathered=True)
     return register_after(spark, store, run)
 
 
