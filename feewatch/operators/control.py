@@ -120,6 +120,17 @@ def build_expected_actual(operations: DataFrame, rules: DataFrame, charges: Data
     return control_of_priced(priced, charges, tolerance)
 
 
+def build_whole_control(operations: DataFrame, rules: DataFrame, charges: DataFrame) -> DataFrame:
+    """``build_expected_actual`` for those who store every column of it.
+
+    Operations meet their charges before they are priced, so the rule and the fee needn't cross the
+    shuffle.  Summaries are better off with prices first: they then drop the columns that decide the rule.
+    """
+    charged = attach_charges(operations.select(*EXPECTED_ACTUAL_COLUMNS[:11]), charges)
+    checked = add_control_status(add_fee_variance(price_operations(charged, rules)))
+    return checked.select(*EXPECTED_ACTUAL_COLUMNS)
+
+
 def control_of_priced(priced: DataFrame, charges: DataFrame, tolerance=DEFAULT_TOLERANCE) -> DataFrame:
     """The control table from operations that carry their rule and ``expected_fee``."""
     priced = priced.select(*[c for c in EXPECTED_ACTUAL_COLUMNS[:12]], "expected_fee")
@@ -144,5 +155,5 @@ def deviations_only(expected_actual: DataFrame) -> DataFrame:
 __all__ = [
     "DEFAULT_TOLERANCE", "coerce_fee", "coerce_inputs", "expected_fee_column", "price_operations",
     "attach_charges", "add_fee_variance", "add_control_status", "build_expected_actual",
-    "control_of_priced", "control_of_ids", "deviations_only",
+    "build_whole_control", "control_of_priced", "control_of_ids", "deviations_only",
 ]

@@ -9,18 +9,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feewatch.operators.control import build_expected_actual
+from feewatch.operators.control import build_whole_control
 from feewatch.plans.reports import OPERATION_LEVEL, derived_reports
 from feewatch.session import run_id
 from feewatch.sources.catalog import check_identifier
-from feewatch.sources.tables import stored
 
 
-def publish_tables(spark: SparkSession, folder: str, namespace: str, tables: dict[str, DataFrame]) -> None:
-    """Write all ``tables`` as a new version under ``folder`` and show it as views ``namespace.<name>``."""
-    base, version = folder.rstrip("/"), run_id()
+def store_table(df: DataFrame, folder: str, name: str, version: str) -> DataFrame:
+    """Write ``df`` as the table ``name`` of a version that no reader sees yet, and return it read back."""
+    path = f"{folder.rstrip('/')}/{check_identifier(name)}/version={version}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def publish_tables(spark: SparkSession, folder: str, namespace: str, tables: dict[str, DataFrame],
+                   version: str | None = None) -> None:
+    """Write all ``tables`` as a new version under ``folder`` and show it as views ``namespace.<name>``.
+
+    With ``version``, the operation-level table is stored under it already and is not written again.
+    """
+    base = folder.rstrip("/")
+    written = {OPERATION_LEVEL} if version else set()
+    version = version or run_id()
     for name, df in tables.items():
-        df.write.parquet(f"{base}/{check_identifier(name)}/version={version}")
+        if name not in written:
+            store_table(df, base, name, version)
     # One file, put in place by one renaming: this is the step that readers see.
     (spark.createDataFrame([(version,)], "version string").coalesce(1)
      .write.mode("append").parquet(f"{base}/published"))
@@ -34,8 +47,9 @@ def publish_tables(spark: SparkSession, folder: str, namespace: str, tables: dic
 def refresh_mart(spark: SparkSession, folder: str, operations: DataFrame, rules: DataFrame,
                  charges: DataFrame, namespace: str = "live_mart", top_n: int = 100) -> None:
     """Work out the six mart tables anew and replace them for all readers in one step."""
-    control = stored(build_expected_actual(operations, rules, charges), OPERATION_LEVEL)
-    publish_tables(spark, folder, namespace, derived_reports(control, top_n))
+    version = run_id()
+    control = store_table(build_whole_control(operations, rules, charges), folder, OPERATION_LEVEL, version)
+    publish_tables(spark, folder, namespace, derived_reports(control, top_n), version)
 
 
-__all__ = ["publish_tables", "refresh_mart"]
+__all__ = ["store_table", "publish_tables", "refresh_mart"]

@@ -2,12 +2,13 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feewatch.operators.control import build_expected_actual
 from feewatch.plans.case_register import register_after, update_register
 from feewatch.plans.live_mart import publish_tables, refresh_mart
-from feewatch.plans.reports import REPORTS, derived_reports
+from feewatch.plans.reports import OPERATION_LEVEL, REPORTS, derived_reports
 from tests.builders import charge, charges_df, operation, ops_df, rule, rules_df
 
 
@@ -47,3 +48,14 @@ def test_views_switch_together_and_survive_a_stop(spark, tmp_path):
     assert counts() == [1] * 6
     refresh_mart(spark, folder, ops_df(spark, ops), rules, charges, "live_test")
     assert counts() == [2, 1, 1, 1, 1, 2]
+
+
+def test_a_refresh_writes_the_operation_level_table_once(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, real=DataFrameWriter.parquet: (
+        written.append(path), real(self, path))[1])
+    refresh_mart(spark, str(tmp_path), ops_df(spark, [operation("A", "2024-02-01")]),
+                 rules_df(spark, [rule("TR_1", "2024-01-01", "2024-12-31")]), charges_df(spark, [charge("A", "1")]),
+                 "live_once")
+    assert len([path for path in written if OPERATION_LEVEL in path]) == 1
+    assert spark.table(f"live_once.{OPERATION_LEVEL}").count() == 1
