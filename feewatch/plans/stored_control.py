@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from feewatch.functions.dates import month_start
 from feewatch.functions.fees import calculate_fee, is_posted, zero_money
-from feewatch.operators.control import (add_control_status, add_fee_variance, build_expected_actual,
+from feewatch.operators.control import (add_control_status, add_fee_variance, build_whole_control,
                                         control_of_ids)
 from feewatch.operators.sizing import broadcast_if_small
 from feewatch.operators.tariffs import attach_tariff_changes, tariff_changes
@@ -73,8 +73,12 @@ def repriced_operations(operations: DataFrame, changes: DataFrame) -> DataFrame:
 
 def store_control(spark: SparkSession, store: str, operations: DataFrame, rules: DataFrame,
                   charges: DataFrame) -> None:
-    """Begin a store: the whole control, and the tariff that it was priced under."""
-    control_store(spark, store).replace(_with_month(build_expected_actual(operations, rules, charges)))
+    """Begin a store: the whole control, and the tariff that it was priced under.
+
+    Each task writes its part of every month: a second shuffle, by month, would move the whole table again.
+    """
+    control = _with_month(build_whole_control(operations, rules, charges))
+    control_store(spark, store).replace(control, gathered=True)
     _store_tariff(rules, store)
 
 

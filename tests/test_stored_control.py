@@ -4,6 +4,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrame
 
 from feewatch import jobs
 from feewatch.operators.control import build_expected_actual
@@ -133,3 +134,13 @@ def test_replaced_partitions_are_written_once(spark, store):
             put(self, waiting)))
         table.replace(table.read())
     assert written and sorted(written) == sorted(f for names in files(store).values() for f in names)
+
+
+def test_a_new_store_is_not_shuffled_by_month_too(spark, tmp_path, monkeypatch):
+    hints = []
+    monkeypatch.setattr(DataFrame, "hint", lambda self, name, *args, real=DataFrame.hint: (
+        hints.append(name), real(self, name, *args))[1])
+    plan.store_control(spark, str(tmp_path), ops_df(spark, OPS), rules_df(spark, OLD), charges_df(spark, CHARGES))
+    assert "rebalance" not in hints
+    want = build_expected_actual(ops_df(spark, OPS), rules_df(spark, OLD), charges_df(spark, CHARGES))
+    assert rows(plan.current_control(spark, str(tmp_path))) == rows(want)
