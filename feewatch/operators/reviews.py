@@ -152,10 +152,12 @@ def review_lag_by_issue_type(incidents: DataFrame, operations: DataFrame) -> Dat
     """Days from operation to review per issue type: median and 90th percentile of the cases.
 
     Repeated operations count with their earliest date.  Percentiles are lags that occur; Spark
-    merges counts per lag, so no issue type is gathered in one task.
+    merges counts per lag, so no issue type is gathered in one task.  Tasks hold the few reviewed ids and
+    let the operations pass by, instead of sorting all operations to find them.
     """
+    reviewed = incidents.select("operation_id").distinct().hint("shuffle_hash")
     dates = (operations.where(F.col("operation_date").isNotNull())
-             .join(incidents.select("operation_id").distinct(), "operation_id", "left_semi")
+             .join(reviewed, "operation_id", "left_semi")
              .groupBy("operation_id").agg(F.min("operation_date").alias("_date")))
     lags = incidents.join(dates, "operation_id").select(
         "issue_type", F.datediff("review_date", "_date").alias("_lag"))

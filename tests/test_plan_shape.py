@@ -53,6 +53,11 @@ def test_agreements_are_read_and_shuffled_once(spark, tmp_path):
     assert plan.count("FileScan") == 2 and plan.count("Exchange hashpartitioning") == 2
 
 
+def test_review_lags_never_sort_all_operations(spark, sf001):
+    plan = formatted(spark, jobs.review_lag_by_issue_type(spark, sf001))
+    assert re.search(r"ShuffledHashJoin LeftSemi", plan)
+
+
 def test_top_n_per_group_limits_before_the_shuffle(spark, sf001):
     plan = formatted(spark, jobs.top_cases_per_product(spark, sf001))
     assert "WindowGroupLimit" in plan
